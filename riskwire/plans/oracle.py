@@ -1,4 +1,213 @@
-"""DuckDB SQL stating what some queries return, over tables registered as
-views under their own names. Tests compare the Spark queries with these."""
+"""DuckDB SQL stating what some queries return.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement runs over the tables registered as views under their own
+names (``txn_records``, ``card_txns``, ``risk_scores``, ``offset_commits``).
+Tests compare the Spark queries with these results.
+"""
+
+# Per country: rows, flagged rows, mean score over integer thousandths
+# rounded half up.
+FRAUD_BY_COUNTRY_SQL = """
+SELECT country, count(*) AS total,
+       count(*) FILTER (WHERE fraud_detected) AS fraud_count,
+       ((2 * sum(CAST(round(risk_score * 1000) AS BIGINT)) + count(*)) // (2 * count(*))) / 1000.0 AS avg_risk
+FROM risk_scores GROUP BY country
+"""
+
+ACCOUNT_RISK_PROFILE_SQL = """
+SELECT account_id, count(*) AS total_txns,
+       count(*) FILTER (WHERE fraud_detected) AS fraud_txns, max(risk_score) AS peak_risk
+FROM risk_scores GROUP BY account_id HAVING count(*) FILTER (WHERE fraud_detected) > 0
+"""
+
+RECENT_FRAUD_SQL = """
+SELECT transaction_id, account_id, amount, country, risk_score, fraud_reasons, detection_ts
+FROM risk_scores WHERE fraud_detected
+ORDER BY detection_ts DESC, transaction_id ASC LIMIT 20
+"""
+
+TOP_RISKY_ACCOUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY peak_risk DESC, fraud_txns DESC, account_id) AS INTEGER) AS rank,
+       account_id, peak_risk, fraud_txns, total_txns
+FROM (SELECT account_id, max(risk_score) AS peak_risk,
+             count(*) FILTER (WHERE fraud_detected) AS fraud_txns, count(*) AS total_txns
+      FROM risk_scores GROUP BY account_id)
+ORDER BY rank LIMIT 20
+"""
+
+CONFUSION_MATRIX_SQL = """
+SELECT l.is_fraud, l.fraud_detected, count(s.transaction_id) AS rows
+FROM (VALUES (true, true), (true, false), (false, true), (false, false)) AS l(is_fraud, fraud_detected)
+LEFT JOIN risk_scores s ON s.is_fraud = l.is_fraud AND s.fraud_detected = l.fraud_detected
+GROUP BY l.is_fraud, l.fraud_detected
+"""
+
+PATTERN_COUNTS_SQL = """
+SELECT fraud_pattern, count(*) AS rows FROM card_txns WHERE is_fraud GROUP BY fraud_pattern
+"""
+
+STORED_DETECTION_BY_PATTERN_SQL = """
+SELECT fraud_pattern, count(*) AS labelled, count(*) FILTER (WHERE fraud_detected) AS flagged,
+       count(*) FILTER (WHERE fraud_detected) / count(*) AS recall
+FROM risk_scores WHERE is_fraud GROUP BY fraud_pattern
+"""
+
+REASON_PRECISION_SQL = """
+WITH codes AS (
+  SELECT DISTINCT rid, is_fraud, split_part(reason, ':', 1) AS code
+  FROM (SELECT row_number() OVER () AS rid, is_fraud, unnest(fraud_reasons) AS reason FROM risk_scores)
+)
+SELECT code, count(*) AS rows, count(*) FILTER (WHERE is_fraud) AS fraud_rows,
+       count(*) FILTER (WHERE is_fraud) / count(*) AS precision
+FROM codes GROUP BY code
+"""
+
+COUNTRY_PAIR_FLAGS_SQL = """
+WITH r AS (SELECT unnest(fraud_reasons) AS reason FROM risk_scores),
+     f AS (SELECT split_part(reason, ':', 1) AS kind,
+                  substr(reason, strpos(reason, ':') + 1) AS rest
+           FROM r WHERE starts_with(reason, 'GEO_VELOCITY:') OR starts_with(reason, 'CROSS_BORDER_RISK:'))
+SELECT kind, split_part(rest, '->', 1) AS from_country,
+       split_part(substr(rest, strpos(rest, '->') + 2), ' ', 1) AS to_country,
+       count(*) AS flags
+FROM f GROUP BY ALL
+"""
+
+ALERT_THRESHOLD_CURVE_SQL = """
+WITH k AS (SELECT range AS k FROM range(1, 51)),
+     s AS (SELECT CAST(round(risk_score * 1000) AS BIGINT) AS milli, is_fraud FROM risk_scores)
+SELECT k / 20.0 AS threshold,
+       count(s.milli) AS flagged,
+       count(s.milli) FILTER (WHERE s.is_fraud) AS true_pos,
+       CASE WHEN count(s.milli) = 0 THEN NULL
+            ELSE count(s.milli) FILTER (WHERE s.is_fraud) / count(s.milli) END AS precision,
+       CASE WHEN (SELECT count(*) FROM risk_scores WHERE is_fraud) = 0 THEN NULL
+            ELSE count(s.milli) FILTER (WHERE s.is_fraud) / (SELECT count(*) FROM risk_scores WHERE is_fraud) END AS recall
+FROM k LEFT JOIN s ON s.milli >= 50 * k.k
+GROUP BY k ORDER BY k
+"""
+
+MERGE_SCORES_TABLE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY detection_ts DESC, risk_score DESC) AS rn
+  FROM risk_scores) WHERE rn = 1
+"""
+
+DEDUPE_TRANSACTIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY seq) AS rn FROM card_txns) WHERE rn = 1
+"""
+
+FLATTEN_LOCATION_SQL = """
+SELECT * EXCLUDE (location), location.country AS country, location.city AS city,
+       location.latitude AS latitude, location.longitude AS longitude
+FROM card_txns
+"""
+
+WITH_EVENT_TIME_SQL = """
+SELECT seq, timestamp_ms, make_timestamp(coalesce(timestamp_ms, 0) * 1000) AS event_ts,
+       strftime(make_timestamp(coalesce(timestamp_ms, 0) * 1000), '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN coalesce(timestamp_ms, 0) % 1000 <> 0
+               THEN '.' || lpad(CAST(coalesce(timestamp_ms, 0) % 1000 AS VARCHAR), 3, '0') || '000' ELSE '' END
+       || '+00:00' AS event_time_iso
+FROM card_txns
+"""
+
+# Scoreable rows of the transaction table, stored copies once.
+_SCOREABLE = """
+scoreable AS (
+  SELECT DISTINCT seq, account_id, amount, location.country AS country, location.latitude AS latitude,
+         location.longitude AS longitude, timestamp_ms
+  FROM card_txns
+  WHERE location.country IS NOT NULL AND location.latitude IS NOT NULL AND location.longitude IS NOT NULL)
+"""
+
+LIFETIME_COUNT_SQL = f"""
+WITH {_SCOREABLE}
+SELECT seq, account_id,
+       row_number() OVER (PARTITION BY account_id ORDER BY timestamp_ms, seq) AS txn_count_lifetime
+FROM scoreable
+"""
+
+PREVIOUS_LOCATION_SQL = f"""
+WITH {_SCOREABLE}
+SELECT seq, account_id,
+       lag(country) OVER w AS prev_country, lag(latitude) OVER w AS prev_latitude,
+       lag(longitude) OVER w AS prev_longitude, lag(timestamp_ms) OVER w AS prev_timestamp_ms
+FROM scoreable WINDOW w AS (PARTITION BY account_id ORDER BY timestamp_ms, seq)
+"""
+
+TRAILING_COUNT_SQL = f"""
+WITH {_SCOREABLE}
+SELECT a.seq, CAST(least(50, count(b.seq)) AS INTEGER) AS velocity
+FROM scoreable a LEFT JOIN scoreable b
+  ON b.account_id = a.account_id AND b.timestamp_ms >= a.timestamp_ms - 300000
+ AND (b.timestamp_ms < a.timestamp_ms OR (b.timestamp_ms = a.timestamp_ms AND b.seq < a.seq))
+GROUP BY a.seq
+"""
+
+READ_SCORES_SNAPSHOT_SQL = "SELECT * FROM risk_scores"
+
+SCORED_VIEW_SQL = "SELECT * FROM risk_scores"
+
+ALERT_COUNTS_PER_MINUTE_SQL = """
+SELECT make_timestamp((timestamp_ms // 60000) * 60000 * 1000) AS window_start,
+       count(*) AS scored, count(*) FILTER (WHERE fraud_detected) AS alerts
+FROM risk_scores GROUP BY timestamp_ms // 60000
+"""
+
+_POSITIONS = """
+positions AS (
+  SELECT group_id, "partition",
+         arg_max(committed_offset, (commit_ts, committed_offset)) AS position
+  FROM offset_commits GROUP BY group_id, "partition"),
+records AS (SELECT DISTINCT "partition", "offset", "key", "value", "timestamp" FROM txn_records)
+"""
+
+RESTART_BACKLOG_RECORDS_SQL = f"""
+WITH {_POSITIONS}
+SELECT r."partition", r."offset", r."key", r."value", r."timestamp"
+FROM records r LEFT JOIN (SELECT * FROM positions WHERE group_id = 'risk-scorer') p USING ("partition")
+WHERE p.position IS NULL OR r."offset" >= p.position
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {_POSITIONS},
+groups AS (SELECT DISTINCT group_id FROM offset_commits),
+parts AS (SELECT DISTINCT "partition" FROM records),
+grid AS (SELECT g.group_id, p."partition", pos.position
+         FROM groups g, parts p
+         LEFT JOIN positions pos ON pos.group_id = g.group_id AND pos."partition" = p."partition"),
+behind AS (SELECT grid.group_id, grid."partition", count(r."offset") AS n
+           FROM grid LEFT JOIN records r
+             ON r."partition" = grid."partition" AND (grid.position IS NULL OR r."offset" >= grid.position)
+           GROUP BY grid.group_id, grid."partition")
+SELECT group_id, CAST(sum(n) AS BIGINT) AS lag, CAST(count(*) FILTER (WHERE n > 0) AS INTEGER) AS partitions_behind,
+       CASE WHEN sum(n) <= 1000 THEN 'PASS' WHEN sum(n) <= 10000 THEN 'WARN' ELSE 'FAIL' END AS status
+FROM behind GROUP BY group_id
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "fraud_by_country": FRAUD_BY_COUNTRY_SQL,
+    "account_risk_profile": ACCOUNT_RISK_PROFILE_SQL,
+    "recent_fraud": RECENT_FRAUD_SQL,
+    "top_risky_accounts": TOP_RISKY_ACCOUNTS_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "pattern_counts": PATTERN_COUNTS_SQL,
+    "stored_detection_by_pattern": STORED_DETECTION_BY_PATTERN_SQL,
+    "reason_precision": REASON_PRECISION_SQL,
+    "country_pair_flags": COUNTRY_PAIR_FLAGS_SQL,
+    "alert_threshold_curve": ALERT_THRESHOLD_CURVE_SQL,
+    "merge_scores_table": MERGE_SCORES_TABLE_SQL,
+    "dedupe_transactions": DEDUPE_TRANSACTIONS_SQL,
+    "flatten_location": FLATTEN_LOCATION_SQL,
+    "with_event_time": WITH_EVENT_TIME_SQL,
+    "lifetime_count": LIFETIME_COUNT_SQL,
+    "previous_location": PREVIOUS_LOCATION_SQL,
+    "trailing_count": TRAILING_COUNT_SQL,
+    "read_scores_snapshot": READ_SCORES_SNAPSHOT_SQL,
+    "scored_view_sql": SCORED_VIEW_SQL,
+    "alert_counts_per_minute": ALERT_COUNTS_PER_MINUTE_SQL,
+    "restart_backlog_records": RESTART_BACKLOG_RECORDS_SQL,
+    "consumer_lag": CONSUMER_LAG_SQL,
+}

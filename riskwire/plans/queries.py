@@ -36,7 +36,8 @@ from . import jobs
 
 # Detection time used where a query's output would otherwise depend on the
 # wall clock; scoring jobs that write tables keep the real clock.
-FIXED_CLOCK = F.lit(0).cast("long")
+def fixed_clock():
+    return F.lit(0).cast("long")
 
 
 def _raw(spark, d):
@@ -103,7 +104,7 @@ def scored_view_sql(spark: SparkSession, d: str) -> DataFrame:
 
 def conform_scored(spark: SparkSession, d: str) -> DataFrame:
     """Scored raw records conformed to the 24 table columns."""
-    return conform(score_records(rec.parse_transactions(_raw(spark, d)), clock=FIXED_CLOCK))
+    return conform(score_records(rec.parse_transactions(_raw(spark, d)), clock=fixed_clock()))
 
 
 # --- features ---------------------------------------------------------------
@@ -325,7 +326,7 @@ def inject_attacks(spark: SparkSession, d: str) -> DataFrame:
 
 def detection_check(spark: SparkSession, d: str) -> DataFrame:
     txns = _txns(spark, d)
-    return backtest.detection_check(txns, alert_rows(score_arrival(txns, clock=FIXED_CLOCK)))
+    return backtest.detection_check(txns, alert_rows(score_arrival(txns, clock=fixed_clock())))
 
 
 def rule_variant_backtest(spark: SparkSession, d: str) -> DataFrame:
@@ -333,7 +334,7 @@ def rule_variant_backtest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rescore_drift(spark: SparkSession, d: str) -> DataFrame:
-    rescored = score_records(rec.parse_transactions(_raw(spark, d)), clock=FIXED_CLOCK)
+    rescored = score_records(rec.parse_transactions(_raw(spark, d)), clock=fixed_clock())
     return backtest.rescore_drift(_scores(spark, d), rescored)
 
 
