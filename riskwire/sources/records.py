@@ -7,8 +7,8 @@ field is typed by the fixed 20-field schema (wrong JSON type gives null, never
 a coerced value). Records that fail go to dead letters with key and value
 intact, so every distinct record lands in exactly one of the two outputs.
 
-JSON is parsed once into Spark's VARIANT type, which keeps the JSON type of
-every field; all checks are JVM-side column expressions.
+Each field is parsed into Spark's VARIANT type, which keeps its JSON type;
+all checks are JVM-side column expressions.
 """
 
 from __future__ import annotations
@@ -79,14 +79,36 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.select(*RECORD_COLUMNS).distinct()
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+_CORRUPT = "_corrupt_record"
 
 
-def _kind(v: Column, name: str) -> Column:
-    """JSON type of a field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN,
+def _variant_struct() -> str:
+    """Every known field as a VARIANT, so each keeps its own JSON type, plus
+    the text of values that are not a JSON object."""
+    fields = [f"`{n}`: variant" for n, _ in RAW_FIELDS] + [f"`{_CORRUPT}`: string"]
+    return "struct<" + ", ".join(fields) + ">"
+
+
+def parse_fields(value: Column) -> Column:
+    """Parse a JSON value into a struct of per-field VARIANTs."""
+    return F.from_json(value, _variant_struct(), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def with_parsed(records: DataFrame) -> DataFrame:
+    """Add ``_f``, the parsed value, computed exactly once per record.
+
+    The parse is produced by a one-row generator, so it is its own plan node:
+    filters on its fields cannot be pushed beneath it (which would inline and
+    repeat the parse in every branch of the checks) and the optimizer cannot
+    split it into one single-field parse per field.
+    """
+    return records.select("*", F.explode(F.array(parse_fields(F.col("value")))).alias("_f"))
+
+
+def _kind(fields: Column, name: str) -> Column:
+    """JSON type of one field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN,
     VOID (JSON null), OBJECT<...>, ARRAY<...>; SQL null when absent."""
-    return F.schema_of_variant(_field(v, name))
+    return F.schema_of_variant(fields.getField(name))
 
 
 def _is_number(kind: Column) -> Column:
@@ -97,59 +119,56 @@ def _is_integer(kind: Column) -> Column:
     return kind.isin(*_INTEGER_TYPES) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def _typed(v: Column, name: str, dtype: T.DataType) -> Column:
-    kind = _kind(v, name)
-    sub = _field(v, name)
-    if isinstance(dtype, T.StringType):
-        ok = kind == "STRING"
-    elif isinstance(dtype, T.DoubleType):
-        ok = _is_number(kind)
-    elif isinstance(dtype, T.LongType):
-        ok = _is_integer(kind)
-    elif isinstance(dtype, T.BooleanType):
-        ok = kind == "BOOLEAN"
-    else:
-        raise TypeError(f"unsupported field type {dtype}")
-    return F.when(ok, F.try_variant_get(sub, "$", dtype.simpleString())).alias(name)
-
-
-def _required_ok(v: Column, name: str, dtype: T.DataType) -> Column:
-    kind = _kind(v, name)
+def _type_ok(kind: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return kind == "STRING"
     if isinstance(dtype, T.DoubleType):
         return _is_number(kind)
-    return _is_integer(kind) & F.try_variant_get(_field(v, name), "$", "bigint").isNotNull()
+    if isinstance(dtype, T.LongType):
+        return _is_integer(kind)
+    if isinstance(dtype, T.BooleanType):
+        return kind == "BOOLEAN"
+    raise TypeError(f"unsupported field type {dtype}")
+
+
+def _typed(fields: Column, name: str, dtype: T.DataType) -> Column:
+    value = F.try_variant_get(fields.getField(name), "$", dtype.simpleString())
+    return F.when(_type_ok(_kind(fields, name), dtype), value).alias(name)
 
 
 def with_validation(records: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed VARIANT) and ``error_kind`` to raw records.
+    """Add ``_f`` (the value's fields as VARIANTs) and ``error_kind``/``error``.
 
     ``error_kind`` is null for a valid value, else the first failing check:
     ``empty``, ``malformed``, ``missing_field`` or ``bad_type``. ``error`` names
-    the check and the fields involved.
+    the check and the fields involved. The value is parsed once (see
+    ``parse_fields``); a value that is not a JSON object, or has text after
+    its closing brace, is malformed.
     """
     value = F.col("value")
-    v = F.try_parse_json(value)
-    df = records.withColumn("_v", v)
-    v = F.col("_v")
+    df = with_parsed(records)
+    f = F.col("_f")
     types = dict(RAW_FIELDS)
+    kinds = {n: _kind(f, n) for n in REQUIRED_FIELDS}
     missing = F.array_compact(
-        F.array(*[F.when(_kind(v, n).isNull() | (_kind(v, n) == "VOID"), F.lit(n)) for n in REQUIRED_FIELDS])
+        F.array(*[F.when(kinds[n].isNull() | (kinds[n] == "VOID"), F.lit(n)) for n in REQUIRED_FIELDS])
     )
     bad = F.array_compact(
-        F.array(*[F.when(~_required_ok(v, n, types[n]), F.lit(n)) for n in REQUIRED_FIELDS])
+        F.array(*[F.when(~_type_ok(kinds[n], types[n]), F.lit(n)) for n in REQUIRED_FIELDS])
     )
-    is_object = F.ltrim(value).startswith("{")
+    trimmed = F.trim(value)
+    well_formed = f.getField(_CORRUPT).isNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    ts_fits = F.try_variant_get(f.getField("timestamp_ms"), "$", "bigint").isNotNull()
     kind = (
         F.when(value.isNull() | (value == ""), F.lit("empty"))
-        .when(v.isNull() | ~is_object, F.lit("malformed"))
+        .when(~well_formed, F.lit("malformed"))
         .when(F.size(missing) > 0, F.lit("missing_field"))
-        .when(F.size(bad) > 0, F.lit("bad_type"))
+        .when((F.size(bad) > 0) | ~ts_fits, F.lit("bad_type"))
     )
     detail = (
         F.when(kind == "missing_field", F.concat(F.lit(": "), F.array_join(missing, ",")))
-        .when(kind == "bad_type", F.concat(F.lit(": "), F.array_join(bad, ",")))
+        .when((kind == "bad_type") & (F.size(bad) > 0), F.concat(F.lit(": "), F.array_join(bad, ",")))
+        .when(kind == "bad_type", F.lit(": timestamp_ms"))
         .otherwise(F.lit(""))
     )
     return df.withColumn("error_kind", kind).withColumn(
@@ -157,10 +176,10 @@ def with_validation(records: DataFrame) -> DataFrame:
     )
 
 
-def typed_fields(v: Column) -> list[Column]:
-    """The 20 transaction fields typed from a parsed value, in parsed order."""
+def typed_fields(fields: Column) -> list[Column]:
+    """The 20 transaction fields typed from the parsed value, in parsed order."""
     types = dict(RAW_FIELDS)
-    return [_typed(v, n, types[n]) for n in PARSED_ORDER]
+    return [_typed(fields, n, types[n]) for n in PARSED_ORDER]
 
 
 def parse_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -171,7 +190,7 @@ def parse_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     records = distinct_records(raw) if dedupe else raw
     checked = with_validation(records)
     return checked.where(F.col("error_kind").isNull()).select(
-        "partition", "offset", *typed_fields(F.col("_v"))
+        "partition", "offset", *typed_fields(F.col("_f"))
     )
 
 

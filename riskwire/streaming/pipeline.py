@@ -98,7 +98,7 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
     paths = PipelinePaths(out_root)
     raw = read_raw(spark, source, streaming=True)
     checked = with_validation(raw)
-    valid = checked.where(F.col("error_kind").isNull()).select("partition", "offset", *typed_fields(F.col("_v")))
+    valid = checked.where(F.col("error_kind").isNull()).select("partition", "offset", *typed_fields(F.col("_f")))
     valid = with_watermark(valid, watermark_delay)
     scored = score_stream(valid, cfg, idle_ttl_ms=idle_ttl_ms)
     dead = checked.where(F.col("error_kind").isNotNull()).select("partition", "offset", "key", "value", "error")
