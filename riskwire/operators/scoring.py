@@ -12,6 +12,7 @@ from ..config import DEFAULT_CONFIG, RuleConfig
 from ..schemas import ALERT_COLUMNS, SCORED_FIELDS
 from ..sources.tables import flatten_location, scoreable
 from .features import arrival_features, event_time_features
+from .hot_accounts import HOT_ROWS, skew_aware_features
 from .rules import apply_rules
 
 
@@ -67,14 +68,21 @@ def prepare_table(txns: DataFrame) -> DataFrame:
 
 
 def score_transactions(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG,
-                       clock: Column | None = None) -> DataFrame:
+                       clock: Column | None = None, hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """Score every transaction with its account history in event-time order.
 
     Each account is ordered by ``(timestamp_ms, seq)``; rows stored twice
-    count once, redeliveries are scored as their own rows. Output: ``seq``
-    plus the 24 scored columns, one row per usable input row.
+    count once, redeliveries are scored as their own rows. Accounts with more
+    than ``hot_rows`` rows are split over many tasks by event-time bucket
+    (``hot_accounts``); ``hot_rows=None`` keeps every account in one window
+    partition. Output: ``seq`` plus the 24 scored columns, one row per
+    usable input row.
     """
-    feats = event_time_features(prepare_table(txns), cfg, order=("timestamp_ms", "seq"), copy_key="seq")
+    rows = prepare_table(txns)
+    if hot_rows is None:
+        feats = event_time_features(rows, cfg, order=("timestamp_ms", "seq"), copy_key="seq")
+    else:
+        feats = skew_aware_features(rows, cfg, hot_rows=hot_rows)
     return conform_scored(score_features(feats, cfg, clock), keep=["seq"])
 
 

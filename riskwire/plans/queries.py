@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG
 from ..functions.timefmt import event_ts
 from ..operators import backtest, learn, offsets, reports, rules, scores_table
-from ..operators.features import arrival_features, event_time_features
+from ..operators.features import arrival_features
+from ..operators.hot_accounts import skew_aware_features
 from ..operators.scoring import (
     alerts as alert_rows,
     conform_scored as conform,
@@ -57,7 +58,7 @@ def _commits(spark, d):
 
 
 def _event_features(spark, d) -> DataFrame:
-    return event_time_features(prepare_table(_txns(spark, d)))
+    return skew_aware_features(prepare_table(_txns(spark, d)))
 
 
 # --- sources and shaping ----------------------------------------------------
