@@ -225,14 +225,14 @@ def canary_check(spark: SparkSession, d: str) -> DataFrame:
 
 # --- streaming --------------------------------------------------------------
 
-def _run_stream(spark: SparkSession, d: str, label: str):
+def _run_stream(spark: SparkSession, d: str, label: str, keep_offsets: bool = False):
     source = RecordSource(fmt="parquet", path=posixpath.join(d, "txn_records.parquet"))
-    return run_pipeline(spark, source, run_dir(spark, label))
+    return run_pipeline(spark, source, run_dir(spark, label), keep_offsets=keep_offsets)
 
 
 def score_stream(spark: SparkSession, d: str) -> DataFrame:
     """The raw topic scored as a stream; one row per valid record."""
-    paths = _run_stream(spark, d, "score_stream")
+    paths = _run_stream(spark, d, "score_stream", keep_offsets=True)
     return read_output(spark, paths.scored_records)
 
 

@@ -2,8 +2,9 @@
 records, alerts and the scores table out.
 
 One scoring pass feeds all three scored outputs through ``foreachBatch``:
-the micro-batch is persisted so the stateful step runs once, and each output
-is written to a folder named for the batch id with overwrite, so a batch
+the micro-batch is written once to the scores table and the other outputs are
+derived from what was written, so the stateful step runs once. Each output is
+written to a folder named for the batch id with overwrite, so a batch
 replayed after a failure replaces its own output instead of adding to it.
 Dead letters branch off before the stateful step in their own small query.
 Offsets and account state resume from the checkpoint folder.
@@ -60,18 +61,27 @@ def _batch_dir(base: str, batch_id: int) -> str:
     return posixpath.join(base, f"batch_id={batch_id}")
 
 
-def fan_out(paths: PipelinePaths):
-    """``foreachBatch`` writer for one scored micro-batch (idempotent per batch)."""
+def fan_out(paths: PipelinePaths, keep_offsets: bool = False):
+    """``foreachBatch`` writer for one scored micro-batch (idempotent per batch).
+
+    The scored batch is written once to the scores table (with partition and
+    offset too when ``keep_offsets``); enriched and alert records are then
+    derived from that written batch, so the stateful step runs once without
+    caching the batch in executor memory.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(_batch_dir(paths.scored_records, batch_id))
+        spark = batch.sparkSession
+        if keep_offsets:
+            target = _batch_dir(paths.scored_records, batch_id)
+            batch.write.mode("overwrite").parquet(target)
+            written = spark.read.parquet(target)
+            written.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(_batch_dir(paths.scores, batch_id))
+        else:
             batch.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(_batch_dir(paths.scores, batch_id))
-            enriched_records(batch).write.mode("overwrite").text(_batch_dir(paths.enriched, batch_id))
-            alert_records(batch).write.mode("overwrite").text(_batch_dir(paths.alerts, batch_id))
-        finally:
-            batch.unpersist()
+        scores = spark.read.parquet(_batch_dir(paths.scores, batch_id))
+        enriched_records(scores).write.mode("overwrite").text(_batch_dir(paths.enriched, batch_id))
+        alert_records(scores).write.mode("overwrite").text(_batch_dir(paths.alerts, batch_id))
 
     return write
 
@@ -86,13 +96,15 @@ def dead_letter_writer(paths: PipelinePaths):
 def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
                  cfg: RuleConfig = DEFAULT_CONFIG, trigger: str = "availableNow",
                  watermark_delay: str = "10 seconds", idle_ttl_ms: int | None = None,
-                 timeout_s: float | None = None) -> PipelinePaths:
+                 timeout_s: float | None = None, keep_offsets: bool = False) -> PipelinePaths:
     """Run (or resume) the streaming scorer.
 
     ``trigger`` is ``"availableNow"`` to process everything present and stop,
     or a processing-time interval such as ``"30 seconds"`` for a long-running
     job that commits every interval. Restarting with the same ``out_root``
-    resumes offsets and account state from its checkpoints.
+    resumes offsets and account state from its checkpoints. With
+    ``keep_offsets`` the scored rows are also kept with their partition and
+    offset under ``scored_records``.
     """
     use_rocksdb_state(spark)
     paths = PipelinePaths(out_root)
@@ -110,7 +122,7 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
         w = w.trigger(availableNow=True) if trigger == "availableNow" else w.trigger(processingTime=trigger)
         return w.start()
 
-    queries = [start(scored, fan_out(paths), "scores"), start(dead, dead_letter_writer(paths), "dead_letters")]
+    queries = [start(scored, fan_out(paths, keep_offsets), "scores"), start(dead, dead_letter_writer(paths), "dead_letters")]
     if trigger == "availableNow":
         for q in queries:
             q.awaitTermination(timeout_s)

@@ -38,10 +38,10 @@ def test_stream_equals_batch_across_batches_and_restart(spark):
     _write_slices(raw, src, list(zip(cuts[:2], cuts[1:3])))
     source = RecordSource(fmt="parquet", path=src, max_files_per_trigger=1)
     out = os.path.join(work, "out")
-    run_pipeline(spark, source, out)
+    run_pipeline(spark, source, out, keep_offsets=True)
     # A restart from the same checkpoint after more records arrive.
     _write_slices(raw, src, [(cuts[i], cuts[i + 1]) for i in range(2, len(cuts) - 1)])
-    run_pipeline(spark, RecordSource(fmt="parquet", path=src, max_files_per_trigger=2), out)
+    run_pipeline(spark, RecordSource(fmt="parquet", path=src, max_files_per_trigger=2), out, keep_offsets=True)
 
     streamed = read_output(spark, os.path.join(out, "scored_records"))
     batch = score_records(parse_transactions(raw), clock=F.lit(0).cast("long"))
