@@ -7,7 +7,9 @@ Spark's ``round``/``bround`` round the shortest decimal form instead (so
 
 The helpers here compute ``x * 10**n`` together with its exact rounding error
 (Dekker's error-free product), so the tie decision is made on the exact value
-while everything stays a JVM-side expression inside whole-stage codegen.
+while everything stays a JVM-side expression inside whole-stage codegen. They
+are written as one SQL expression each, which is also far cheaper to build
+than the same tree assembled call by call.
 """
 
 from __future__ import annotations
@@ -18,61 +20,70 @@ from pyspark.sql import functions as F
 from ..config import EARTH_RADIUS_KM
 
 # Veltkamp splitter for doubles: 2**27 + 1.
-_SPLITTER = 134217729.0
+_SPLITTER = "134217729.0D"
 
 
-def _scaled_integer(x: Column, places: int) -> Column:
-    """Integer nearest to ``x * 10**places`` (ties to even), decided exactly.
+def _ref(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _scaled_integer_sql(x: str, places: int) -> str:
+    """SQL for the integer nearest to ``x * 10**places`` (ties to even), decided exactly.
 
     The result is a double holding an integer value; ``x`` is assumed finite
     and small enough (|x| * 10**places < 2**52) for doubles to hold integers.
+    ``p + err`` is the exact product (``x`` split into a 26-bit high part and
+    the rest, so both partial products with the small integer scale are
+    exact); ``frac - 0.5`` is exact, and when it is zero the sign of ``err``
+    breaks the apparent tie.
     """
-    scale = float(10 ** places)
-    a = x.cast("double")
-    p = a * F.lit(scale)
-    # Split a into a high part of 26 bits and the rest; both products with the
-    # small integer scale are then exact, which makes err exact too.
-    c = a * F.lit(_SPLITTER)
-    hi = c - (c - a)
-    lo = a - hi
-    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
-    k = F.floor(p).cast("double")
-    frac = p - k  # exact: p and k share their integer bits
-    diff = frac - F.lit(0.5)  # exact; a non-zero value outweighs err
+    s = f"{float(10 ** places)!r}D"
+    a = f"CAST({x} AS DOUBLE)"
+    p = f"({a} * {s})"
+    c = f"({a} * {_SPLITTER})"
+    hi = f"({c} - ({c} - {a}))"
+    lo = f"({a} - {hi})"
+    err = f"(({hi} * {s} - {p}) + {lo} * {s})"
+    k = f"CAST(FLOOR({p}) AS DOUBLE)"
+    diff = f"(({p} - {k}) - 0.5D)"
     up = (
-        F.when(diff > 0, F.lit(True))
-        .when(diff < 0, F.lit(False))
-        .when(err > 0, F.lit(True))
-        .when(err < 0, F.lit(False))
-        # An exact tie: round to the even neighbour.
-        .otherwise(F.pmod(k, F.lit(2.0)) != 0)
+        f"CASE WHEN {diff} > 0.0D THEN true WHEN {diff} < 0.0D THEN false "
+        f"WHEN {err} > 0.0D THEN true WHEN {err} < 0.0D THEN false "
+        f"ELSE pmod({k}, 2.0D) != 0.0D END"
     )
-    return F.when(up, k + F.lit(1.0)).otherwise(k)
+    return f"(CASE WHEN {up} THEN {k} + 1.0D ELSE {k} END)"
 
 
-def round_half_even(x: Column, places: int) -> Column:
-    """``round(x, places)`` as Python computes it, as a double column."""
-    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
-        _scaled_integer(x, places) / F.lit(float(10 ** places))
-    )
+def round_half_even(column: str, places: int) -> Column:
+    """``round(x, places)`` as Python computes it, for the named double column."""
+    x = _ref(column)
+    scale = f"{float(10 ** places)!r}D"
+    return F.expr(f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) ELSE {_scaled_integer_sql(x, places)} / {scale} END")
 
 
-def fixed_point(x: Column, places: int) -> Column:
-    """Text of ``x`` with ``places`` decimals, like Python's ``f"{x:.{places}f}"``.
+def fixed_point(column: str, places: int) -> Column:
+    """Text of the named column with ``places`` decimals, like ``f"{x:.{places}f}"``.
 
     No thousands separators and no exponent.
     """
-    neg = x < 0
-    k = _scaled_integer(F.abs(x), places).cast("decimal(38,0)")
+    return F.expr(fixed_point_sql(column, places))
+
+
+def fixed_point_sql(column: str, places: int) -> str:
+    """SQL text of ``fixed_point``."""
+    x = _ref(column)
+    k = f"CAST({_scaled_integer_sql(f'ABS({x})', places)} AS DECIMAL(38,0))"
     if places == 0:
-        digits = k.cast("string")
+        digits = f"CAST({k} AS STRING)"
     else:
-        div = F.lit(10 ** places).cast("decimal(38,0)")
-        whole = F.floor(k / div).cast("string")
-        part = F.lpad(F.pmod(k, div).cast("bigint").cast("string"), places, "0")
-        digits = F.concat(whole, F.lit("."), part)
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
-        F.when(neg, F.concat(F.lit("-"), digits)).otherwise(digits)
+        div = f"CAST({10 ** places} AS DECIMAL(38,0))"
+        digits = (
+            f"concat(CAST(FLOOR({k} / {div}) AS STRING), '.', "
+            f"lpad(CAST(CAST(pmod({k}, {div}) AS BIGINT) AS STRING), {places}, '0'))"
+        )
+    return (
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN {x} < 0.0D THEN concat('-', {digits}) ELSE {digits} END"
     )
 
 

@@ -5,18 +5,21 @@ Each rule reads feature columns (see ``features``) and yields a contribution
 are stateless and shared by batch and streaming scoring.
 
 Numbers in reasons are rounded from the exact binary value, half to even, with
-no thousands separators (``fixed_point``).
+no thousands separators (``fixed_point``). Each condition, contribution and
+reason is written as one SQL expression over the feature columns: the same
+plan as the equivalent Column calls, built with one call instead of hundreds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, RuleConfig
-from ..functions.numeric import fixed_point, round_half_even
+from ..functions.numeric import fixed_point_sql, round_half_even
 
 # Rule names in scoring order; the score adds contributions in this order.
 RULE_NAMES: tuple[str, ...] = (
@@ -32,102 +35,122 @@ RULE_NAMES: tuple[str, ...] = (
 
 @dataclass(frozen=True)
 class RuleOutput:
-    fires: Column
-    contribution: Column
-    reason: Column
+    """A rule's firing condition, contribution and (built on demand) reason."""
 
+    fires_sql: str
+    contribution_sql: str
+    reason_sql: Callable[[], str]
 
-def _out(fires: Column, contribution: Column, reason: Column) -> RuleOutput:
-    fires = F.coalesce(fires, F.lit(False))
-    return RuleOutput(
-        fires,
-        F.when(fires, contribution.cast("double")).otherwise(F.lit(0.0)),
-        F.when(fires, reason),
-    )
+    @property
+    def fires(self) -> Column:
+        return F.expr(f"coalesce({self.fires_sql}, false)")
+
+    @property
+    def contribution(self) -> Column:
+        return F.expr(self.contribution_term)
+
+    @property
+    def contribution_term(self) -> str:
+        return f"CASE WHEN coalesce({self.fires_sql}, false) THEN CAST({self.contribution_sql} AS DOUBLE) ELSE 0.0D END"
+
+    @property
+    def reason(self) -> Column:
+        return F.expr(f"CASE WHEN coalesce({self.fires_sql}, false) THEN {self.reason_sql()} END")
+
+
+def _d(x: float) -> str:
+    """A double literal in SQL text."""
+    return f"{float(x)!r}D"
+
+
+def _q(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _fixed(column: str, places: int) -> str:
+    """SQL text of the fixed-point rendering of a feature column."""
+    return fixed_point_sql(column, places)
 
 
-def _risky(country: Column, cfg: RuleConfig) -> Column:
-    return country.isin(*cfg.high_risk_countries) if cfg.high_risk_countries else F.lit(False)
+def _risky(country: str, cfg: RuleConfig) -> str:
+    if not cfg.high_risk_countries:
+        return "false"
+    return f"{country} IN ({', '.join(_q(c) for c in cfg.high_risk_countries)})"
 
 
 def rule_high_amount(cfg: RuleConfig = DEFAULT_CONFIG) -> RuleOutput:
-    amount = F.col("amount")
-    thr = F.lit(float(cfg.high_amount_threshold))
-    return _out(
-        amount >= thr,
-        F.least(F.lit(float(cfg.high_amount_cap)), (amount - thr) / F.lit(float(cfg.high_amount_divisor))),
-        F.concat(F.lit("HIGH_AMOUNT:"), fixed_point(amount, 2)),
+    thr = _d(cfg.high_amount_threshold)
+    return RuleOutput(
+        f"amount >= {thr}",
+        f"least({_d(cfg.high_amount_cap)}, (amount - {thr}) / {_d(cfg.high_amount_divisor)})",
+        lambda: f"concat('HIGH_AMOUNT:', {_fixed('amount', 2)})",
     )
 
 
 def rule_spend_deviation(cfg: RuleConfig = DEFAULT_CONFIG) -> RuleOutput:
-    amount = F.col("amount")
-    avg = F.col("avg_amount_prior")
-    fires = (F.col("prior_count") >= F.lit(int(cfg.spend_min_history))) & (
-        amount > avg * F.lit(float(cfg.spend_multiplier))
-    )
-    return _out(
-        fires,
-        F.lit(float(cfg.spend_weight)),
-        F.concat(F.lit("SPEND_DEVIATION:"), fixed_point(amount, 2), F.lit("_vs_avg_"), fixed_point(avg, 2)),
+    return RuleOutput(
+        f"prior_count >= {int(cfg.spend_min_history)} AND amount > avg_amount_prior * {_d(cfg.spend_multiplier)}",
+        _d(cfg.spend_weight),
+        lambda: (f"concat('SPEND_DEVIATION:', {_fixed('amount', 2)}, '_vs_avg_', "
+                 f"{_fixed('avg_amount_prior', 2)})"),
     )
 
 
 def rule_high_risk_country(cfg: RuleConfig = DEFAULT_CONFIG) -> RuleOutput:
-    country = F.col("country")
-    return _out(_risky(country, cfg), F.lit(float(cfg.country_weight)),
-                F.concat(F.lit("HIGH_RISK_COUNTRY:"), country))
+    return RuleOutput(_risky("country", cfg), _d(cfg.country_weight),
+                      lambda: "concat('HIGH_RISK_COUNTRY:', country)")
 
 
-def moved(cfg: RuleConfig = DEFAULT_CONFIG) -> Column:
+def moved_sql(cfg: RuleConfig = DEFAULT_CONFIG) -> str:
     """A country change from a usable previous row, forward in time, within the geo window."""
-    prev = F.col("prev_country")
-    dt = F.col("dt_ms")
     return (
-        prev.isNotNull() & (prev != "")
-        & F.col("prev_timestamp_ms").isNotNull() & (F.col("prev_timestamp_ms") != 0)
-        & F.col("prev_latitude").isNotNull()
-        & (prev != F.col("country"))
-        & (dt > 0) & (dt < F.lit(int(cfg.geo_window_ms)))
+        "(prev_country IS NOT NULL AND prev_country != '' "
+        "AND prev_timestamp_ms IS NOT NULL AND prev_timestamp_ms != 0 "
+        "AND prev_latitude IS NOT NULL AND prev_country != country "
+        f"AND dt_ms > 0 AND dt_ms < {int(cfg.geo_window_ms)})"
     )
 
 
-def _geo_fires(cfg: RuleConfig) -> Column:
-    return moved(cfg) & (F.col("speed_kmh") > F.lit(float(cfg.max_speed_kmh)))
+def moved(cfg: RuleConfig = DEFAULT_CONFIG) -> Column:
+    return F.expr(moved_sql(cfg))
+
+
+def _geo_fires(cfg: RuleConfig) -> str:
+    return f"({moved_sql(cfg)} AND speed_kmh > {_d(cfg.max_speed_kmh)})"
 
 
 def rule_geo_velocity(cfg: RuleConfig = DEFAULT_CONFIG) -> RuleOutput:
-    reason = F.concat(
-        F.lit("GEO_VELOCITY:"), F.col("prev_country"), F.lit("->"), F.col("country"),
-        F.lit(" dist="), fixed_point(F.col("distance_km"), 0), F.lit("km time="),
-        F.floor(F.col("dt_ms") / F.lit(60000)).cast("long").cast("string"),
-        F.lit("min implied_speed="), fixed_point(F.col("speed_kmh"), 0), F.lit("km/h"),
+    return RuleOutput(
+        _geo_fires(cfg),
+        _d(cfg.geo_weight),
+        lambda: (
+            "concat('GEO_VELOCITY:', prev_country, '->', country, ' dist=', "
+            f"{_fixed('distance_km', 0)}, 'km time=', CAST(CAST(FLOOR(dt_ms / 60000) AS BIGINT) AS STRING), "
+            f"'min implied_speed=', {_fixed('speed_kmh', 0)}, 'km/h')"
+        ),
     )
-    return _out(_geo_fires(cfg), F.lit(float(cfg.geo_weight)), reason)
 
 
 def rule_cross_border(cfg: RuleConfig = DEFAULT_CONFIG) -> RuleOutput:
-    fires = moved(cfg) & ~F.coalesce(_geo_fires(cfg), F.lit(False)) & (
-        _risky(F.col("prev_country"), cfg) | _risky(F.col("country"), cfg)
-    )
-    return _out(fires, F.lit(float(cfg.cross_border_weight)),
-                F.concat(F.lit("CROSS_BORDER_RISK:"), F.col("prev_country"), F.lit("->"), F.col("country")))
+    fires = (f"{moved_sql(cfg)} AND NOT coalesce({_geo_fires(cfg)}, false) "
+             f"AND ({_risky('prev_country', cfg)} OR {_risky('country', cfg)})")
+    return RuleOutput(fires, _d(cfg.cross_border_weight),
+                      lambda: "concat('CROSS_BORDER_RISK:', prev_country, '->', country)")
 
 
 def rule_velocity(cfg: RuleConfig = DEFAULT_CONFIG, velocity: str = "velocity") -> RuleOutput:
-    v = F.col(velocity)
-    steps = (v - F.lit(int(cfg.velocity_threshold)) + F.lit(1)).cast("double")
-    return _out(
-        v >= F.lit(int(cfg.velocity_threshold)),
-        F.least(F.lit(float(cfg.velocity_cap)), F.lit(float(cfg.velocity_step)) * steps),
-        F.concat(F.lit("VELOCITY:"), v.cast("string"), F.lit("_txns_in_5min")),
+    v = f"`{velocity}`"
+    return RuleOutput(
+        f"{v} >= {int(cfg.velocity_threshold)}",
+        f"least({_d(cfg.velocity_cap)}, {_d(cfg.velocity_step)} * CAST({v} - {int(cfg.velocity_threshold)} + 1 AS DOUBLE))",
+        lambda: f"concat('VELOCITY:', CAST({v} AS STRING), '_txns_in_5min')",
     )
 
 
 def rule_card_testing(cfg: RuleConfig = DEFAULT_CONFIG, micro_count: str = "micro_count") -> RuleOutput:
-    m = F.col(micro_count)
-    return _out(m >= F.lit(int(cfg.card_test_count)), F.lit(float(cfg.card_test_weight)),
-                F.concat(F.lit("CARD_TESTING:"), m.cast("string"), F.lit("_micro_txns_in_10min")))
+    m = f"`{micro_count}`"
+    return RuleOutput(f"{m} >= {int(cfg.card_test_count)}", _d(cfg.card_test_weight),
+                      lambda: f"concat('CARD_TESTING:', CAST({m} AS STRING), '_micro_txns_in_10min')")
 
 
 def all_rules(cfg: RuleConfig = DEFAULT_CONFIG, velocity: str = "velocity",
@@ -145,10 +168,10 @@ def all_rules(cfg: RuleConfig = DEFAULT_CONFIG, velocity: str = "velocity",
 
 def raw_score(rules: dict[str, RuleOutput]) -> Column:
     """0.0 plus every contribution, left to right in rule order, unclamped."""
-    total = F.lit(0.0)
+    total = "0.0D"
     for name in RULE_NAMES:
-        total = total + rules[name].contribution
-    return total
+        total = f"({total} + {rules[name].contribution_term})"
+    return F.expr(total)
 
 
 def apply_rules(features: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -163,10 +186,10 @@ def apply_rules(features: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG) -> DataFr
     scored = features.withColumn("_raw_score", raw)
     return scored.select(
         "*",
-        round_half_even(F.col("_raw_score"), 3).alias("risk_score"),
+        round_half_even("_raw_score", 3).alias("risk_score"),
         (F.col("_raw_score") >= F.lit(float(cfg.alert_threshold))).alias("fraud_detected"),
         F.array_compact(F.array(*[rules[n].reason for n in RULE_NAMES])).alias("fraud_reasons"),
-        round_half_even(F.col("avg_amount_prior"), 2).alias("avg_amount_lifetime"),
+        round_half_even("avg_amount_prior", 2).alias("avg_amount_lifetime"),
     ).drop("_raw_score")
 
 

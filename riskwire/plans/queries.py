@@ -119,7 +119,7 @@ def lifetime_average(spark: SparkSession, d: str) -> DataFrame:
 
     f = _event_features(spark, d)
     return f.select("seq", "account_id", "avg_amount_prior",
-                    round_half_even(F.col("avg_amount_prior"), 2).alias("avg_amount_lifetime"))
+                    round_half_even("avg_amount_prior", 2).alias("avg_amount_lifetime"))
 
 
 def previous_location(spark: SparkSession, d: str) -> DataFrame:

@@ -25,7 +25,7 @@ def test_round_half_even_matches_python(spark):
     for places in (0, 2, 3):
         vals = _tie_heavy(3000, places)
         df = spark.createDataFrame([(v,) for v in vals], "x double")
-        got = [r[0] for r in df.select(round_half_even(F.col("x"), places)).collect()]
+        got = [r[0] for r in df.select(round_half_even("x", places)).collect()]
         assert got == [round(v, places) for v in vals]
 
 
@@ -33,7 +33,7 @@ def test_fixed_point_matches_python_format(spark):
     for places in (0, 2):
         vals = _tie_heavy(2000, places) + [169454.4999, 8473.5, 1e9 + 0.5]
         df = spark.createDataFrame([(v,) for v in vals], "x double")
-        got = [r[0] for r in df.select(fixed_point(F.col("x"), places)).collect()]
+        got = [r[0] for r in df.select(fixed_point("x", places)).collect()]
         assert got == [f"{v:.{places}f}" for v in vals]
 
 
