@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, RuleConfig
 from ..sources.tables import flatten_location, scoreable
-from .features import arrival_features
+from .hot_arrival import skew_aware_arrival_features
 from .rules import all_rules, raw_score
 from .scoring import conform_scored, score_features
 
@@ -205,9 +205,9 @@ def rule_variant_backtest(txns: DataFrame, variants: DataFrame) -> DataFrame:
     if not settings:
         settings = [DEFAULT_CONFIG.fold_key]
     flat = scoreable(flatten_location(txns))
-    feats = arrival_features(flat, DEFAULT_CONFIG.with_overrides(
+    feats = skew_aware_arrival_features(flat, DEFAULT_CONFIG.with_overrides(
         velocity_window_ms=settings[0][0], buffer_cap=settings[0][1], micro_amount=settings[0][2]
-    ), order=("seq",), copy_key="seq", extra_settings=settings[1:])
+    ), extra_settings=settings[1:])
     aggs = [F.count(F.lit(1)).alias("scored"), F.count_if(F.col("is_fraud")).alias("labelled")]
     for i, (vid, cfg) in enumerate(configs):
         k = settings.index(cfg.fold_key)
@@ -310,7 +310,7 @@ def canary_check(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, clock: Colum
     """Score the table with a canary added in arrival order; return the canary's row."""
     canary = canary_row(txns)
     rows = scoreable(flatten_location(txns.unionByName(canary)))
-    feats = arrival_features(rows, cfg, order=("seq",), copy_key="seq")
+    feats = skew_aware_arrival_features(rows, cfg)
     scored = conform_scored(score_features(feats, cfg, clock), keep=["seq"])
     last = scored.where(F.col("transaction_id") == F.lit("CANARY-VALIDATION"))
     return last.select("account_id", "risk_score", "fraud_detected", "fraud_reasons",

@@ -13,6 +13,7 @@ from ..schemas import ALERT_COLUMNS, SCORED_FIELDS
 from ..sources.tables import flatten_location, scoreable
 from .features import arrival_features, event_time_features
 from .hot_accounts import HOT_ROWS, skew_aware_features
+from .hot_arrival import skew_aware_arrival_features
 from .rules import apply_rules
 
 
@@ -87,14 +88,15 @@ def score_transactions(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG,
 
 
 def score_transactions_arrival(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG,
-                               clock: Column | None = None) -> DataFrame:
+                               clock: Column | None = None, hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """Score every transaction in arrival (``seq``) order, as the live stream does.
 
     Late and future-dated rows shape the history exactly as they did live:
     the previous location is the previous arrival's and the recent buffer is
-    pruned permanently.
+    pruned permanently. Accounts with more than ``hot_rows`` rows are folded
+    in chunks of arrival sequence over many tasks (``hot_arrival``).
     """
-    feats = arrival_features(prepare_table(txns), cfg, order=("seq",), copy_key="seq")
+    feats = skew_aware_arrival_features(prepare_table(txns), cfg, hot_rows=hot_rows)
     return conform_scored(score_features(feats, cfg, clock), keep=["seq"])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG
 from ..functions.timefmt import event_ts
 from ..operators import backtest, learn, offsets, reports, rules, scores_table
-from ..operators.features import arrival_features
+from ..operators.hot_arrival import skew_aware_arrival_features
 from ..operators.hot_accounts import skew_aware_features
 from ..operators.scoring import (
     alerts as alert_rows,
@@ -142,7 +142,7 @@ def trailing_micro_count(spark: SparkSession, d: str) -> DataFrame:
 
 def arrival_buffer(spark: SparkSession, d: str) -> DataFrame:
     """Trailing counts from the arrival-order buffer."""
-    return arrival_features(prepare_table(_txns(spark, d))).select("seq", "velocity", "micro_count")
+    return skew_aware_arrival_features(prepare_table(_txns(spark, d))).select("seq", "velocity", "micro_count")
 
 
 def state_expiry(spark: SparkSession, d: str) -> DataFrame:
@@ -152,7 +152,7 @@ def state_expiry(spark: SparkSession, d: str) -> DataFrame:
     least 24 h older than the newest event of the input; lifetime count and
     total (added in arrival order) are kept.
     """
-    feats = arrival_features(prepare_table(_txns(spark, d)))
+    feats = skew_aware_arrival_features(prepare_table(_txns(spark, d)))
     newest = feats.agg(F.max("timestamp_ms").alias("t")).first()["t"]
     total = F.coalesce(F.col("amount_total_prior"), F.lit(0.0)) + F.col("amount")
     last = feats.groupBy("account_id").agg(
