@@ -39,30 +39,66 @@ def restart_backlog_records(records: DataFrame, commits: DataFrame, group_id: st
     )
 
 
-def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+def consumed_counts(offsets: DataFrame, pos: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """Per (group, partition): distinct offsets below the group's position.
+
+    Offsets are counted in chunks: whole chunks below the position's chunk
+    come from a per-chunk count (a small table), and the offsets inside the
+    position's own chunk from a running count in which each position is a
+    marker row sorted before the offset equal to it. Only chunks that hold a
+    position are sorted, each in its own task, and no record is paired with
+    any group.
+    """
+    marks = pos.select(
+        "group_id", "partition", F.col("position").alias("offset"),
+        F.floor(F.col("position") / F.lit(chunk)).alias("chunk"),
+    )
+    rows = offsets.select("partition", "offset", F.floor(F.col("offset") / F.lit(chunk)).alias("chunk"))
+    per_chunk = rows.groupBy("partition", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    below = (
+        marks.alias("m")
+        .join(per_chunk.alias("c"), (F.col("m.partition") == F.col("c.partition")) & (F.col("c.chunk") < F.col("m.chunk")))
+        .groupBy("m.group_id", "m.partition")
+        .agg(F.sum("c.n").alias("whole"))
+    )
+    marked_chunks = marks.select("partition", "chunk").distinct()
+    near = rows.join(marked_chunks, ["partition", "chunk"], "left_semi").select(
+        "partition", "chunk", "offset", F.lit(None).cast("string").alias("group_id"), F.lit(0).alias("mark")
+    )
+    both = near.unionByName(marks.select("partition", "chunk", "offset", "group_id", F.lit(1).alias("mark")))
+    w = (Window.partitionBy("partition", "chunk").orderBy(F.col("offset"), F.col("mark").desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = (
+        both.withColumn("before", F.sum(1 - F.col("mark")).over(w))
+        .where(F.col("mark") == 1)
+        .select("group_id", "partition", F.col("before").alias("inside"))
+    )
+    return (
+        inside.join(below, ["group_id", "partition"], "left")
+        .select("group_id", "partition",
+                (F.col("inside") + F.coalesce(F.col("whole"), F.lit(0))).cast("long").alias("consumed"))
+    )
+
+
+def consumer_lag(records: DataFrame, commits: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
     """Per group: records not yet consumed over all partitions, graded.
 
     lag(g) = all records - records before g's position in partitions g
     committed; partitions_behind(g) = partitions - those g has fully read.
-    Only (group, partition) pairs that exist in the commits are joined, and
-    records are reduced to per-partition counts where possible.
+    Records are reduced to distinct ``(partition, offset)`` pairs (copies of
+    a record share them) and then to counts; see ``consumed_counts``.
     """
+    offsets = records.select("partition", "offset").distinct()
     pos = committed_positions(commits)
     groups = pos.select("group_id").distinct()
-    per_partition = records.groupBy("partition").agg(
+    per_partition = offsets.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n"), F.max("offset").alias("max_offset")
     )
     # Two numbers for the whole topic; computed once and used as literals.
     totals = per_partition.agg(F.sum("n").alias("all_records"), F.count(F.lit(1)).alias("all_partitions")).first()
     all_records = int(totals["all_records"] or 0)
     all_partitions = int(totals["all_partitions"] or 0)
-    consumed = (
-        records.select("partition", "offset")
-        .join(pos, "partition")
-        .where(F.col("offset") < F.col("position"))
-        .groupBy("group_id")
-        .agg(F.count(F.lit(1)).alias("consumed"))
-    )
+    consumed = consumed_counts(offsets, pos, chunk).groupBy("group_id").agg(F.sum("consumed").alias("consumed"))
     caught_up = (
         pos.join(per_partition, "partition")
         .where(F.col("max_offset") < F.col("position"))

@@ -147,7 +147,7 @@ def e2e_health_check(spark: SparkSession, raw: DataFrame, scores: DataFrame, com
     backlog = scoring_backlog(parsed, scores).select(
         F.lit("scoring_backlog").alias("check"), F.col("backlog").cast("double").alias("value"), "status"
     )
-    lag = consumer_lag(distinct_records(raw), commits).where(F.col("group_id") == group_id).select(
+    lag = consumer_lag(raw, commits).where(F.col("group_id") == group_id).select(
         F.lit("consumer_lag").alias("check"), F.col("lag").cast("double").alias("value"), "status"
     )
     stored_alerts = scores.agg(F.count_if(F.col("fraud_detected")).alias("n")).select(

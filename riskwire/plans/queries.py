@@ -354,7 +354,7 @@ def restart_backlog_records(spark: SparkSession, d: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, d: str) -> DataFrame:
-    return offsets.consumer_lag(rec.distinct_records(_raw(spark, d)), _commits(spark, d))
+    return offsets.consumer_lag(_raw(spark, d), _commits(spark, d))
 
 
 def late_row_report(spark: SparkSession, d: str) -> DataFrame:
