@@ -31,6 +31,8 @@ from ..schemas import SCORED_COLUMNS
 from ..session import read_stream_files, read_table, run_dir
 from ..sources import records as rec
 from ..sources import tables
+from ..streaming.pipeline import alert_records as alert_json
+from ..streaming.pipeline import enriched_records as enriched_json
 from ..streaming.pipeline import read_output, run_pipeline, use_rocksdb_state
 from ..sources.records import RecordSource
 from . import jobs
@@ -218,6 +220,16 @@ def alerts(spark: SparkSession, d: str) -> DataFrame:
     return alert_rows(score_arrival(_txns(spark, d)), keep=["seq"])
 
 
+def enriched_records(spark: SparkSession, d: str) -> DataFrame:
+    """The enriched-topic JSON value of every arrival-order scored row, by seq."""
+    return enriched_json(score_arrival(_txns(spark, d)), keep=["seq"])
+
+
+def alert_records(spark: SparkSession, d: str) -> DataFrame:
+    """The alert-topic JSON value of every flagged arrival-order row, by seq."""
+    return alert_json(score_arrival(_txns(spark, d)), keep=["seq"])
+
+
 def canary_check(spark: SparkSession, d: str) -> DataFrame:
     """Scored result of a known-fraud canary added after the table."""
     return backtest.canary_check(_txns(spark, d))

@@ -13,6 +13,7 @@ Offsets and account state resume from the checkpoint folder.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +47,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def enriched_records(scored: DataFrame) -> DataFrame:
-    """Every scored row as a 24-field JSON value, no key."""
-    return scored.select(F.to_json(F.struct(*[F.col(c) for c in SCORED_COLUMNS])).alias("value"))
+def enriched_records(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every scored row as a 24-field JSON value, no key (``keep`` columns lead)."""
+    return scored.select(*keep, F.to_json(F.struct(*[F.col(c) for c in SCORED_COLUMNS])).alias("value"))
 
 
-def alert_records(scored: DataFrame) -> DataFrame:
-    """Flagged rows as 15-field JSON values, no key."""
+def alert_records(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Flagged rows as 15-field JSON values, no key (``keep`` columns lead)."""
     flagged = scored.where(F.col("fraud_detected"))
-    return flagged.select(F.to_json(F.struct(*[F.col(c) for c in ALERT_COLUMNS])).alias("value"))
+    return flagged.select(*keep, F.to_json(F.struct(*[F.col(c) for c in ALERT_COLUMNS])).alias("value"))
 
 
 def _batch_dir(base: str, batch_id: int) -> str:
