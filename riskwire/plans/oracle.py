@@ -5,6 +5,8 @@ names (``txn_records``, ``card_txns``, ``risk_scores``, ``offset_commits``).
 Tests compare the Spark queries with these results.
 """
 
+from ..config import EARTH_RADIUS_KM, HIGH_RISK_COUNTRIES
+
 # Per country: rows, flagged rows, mean score over integer thousandths
 # rounded half up.
 FRAUD_BY_COUNTRY_SQL = """
@@ -146,6 +148,69 @@ FROM scoreable a LEFT JOIN scoreable b
 GROUP BY a.seq
 """
 
+TRAILING_MICRO_COUNT_SQL = f"""
+WITH {_SCOREABLE},
+recent AS (
+  SELECT a.seq, b.amount,
+         row_number() OVER (PARTITION BY a.seq ORDER BY b.timestamp_ms DESC, b.seq DESC) AS k
+  FROM scoreable a JOIN scoreable b
+    ON b.account_id = a.account_id AND b.timestamp_ms >= a.timestamp_ms - 300000
+   AND (b.timestamp_ms < a.timestamp_ms OR (b.timestamp_ms = a.timestamp_ms AND b.seq < a.seq)))
+SELECT s.seq, CAST(count(r.amount) FILTER (WHERE r.k <= 50 AND r.amount < 2.0) AS INTEGER) AS micro_count
+FROM scoreable s LEFT JOIN recent r ON r.seq = s.seq
+GROUP BY s.seq
+"""
+
+# printf rounds the exact binary value half to even, as the library does.
+LIFETIME_AVERAGE_SQL = f"""
+WITH {_SCOREABLE},
+prior AS (
+  SELECT seq, account_id, amount, sum(amount) OVER w AS total, count(*) OVER w AS n
+  FROM scoreable
+  WINDOW w AS (PARTITION BY account_id ORDER BY timestamp_ms, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+averaged AS (SELECT seq, account_id, CASE WHEN n > 0 THEN total / n ELSE amount END AS avg_amount_prior FROM prior)
+SELECT seq, account_id, avg_amount_prior, CAST(printf('%.2f', avg_amount_prior) AS DOUBLE) AS avg_amount_lifetime
+FROM averaged
+"""
+
+TRAVEL_LEGS_SQL = f"""
+WITH {_SCOREABLE},
+legs AS (
+  SELECT seq, timestamp_ms, latitude, longitude,
+         lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon, lag(timestamp_ms) OVER w AS pts
+  FROM scoreable WINDOW w AS (PARTITION BY account_id ORDER BY timestamp_ms, seq)),
+measured AS (
+  SELECT seq, timestamp_ms - pts AS dt_ms,
+         sin(radians(latitude - plat) / 2) AS a, sin(radians(longitude - plon) / 2) AS b, plat, latitude
+  FROM legs),
+km AS (
+  SELECT seq, dt_ms,
+         {2 * EARTH_RADIUS_KM!r} * asin(least(1.0, sqrt(a * a + cos(radians(plat)) * cos(radians(latitude)) * (b * b))))
+           AS distance_km
+  FROM measured)
+SELECT seq, dt_ms, distance_km, CASE WHEN dt_ms > 0 THEN distance_km / (dt_ms / 3600000.0) END AS speed_kmh
+FROM km
+"""
+
+RULE_HIGH_AMOUNT_SQL = f"""
+WITH {_SCOREABLE}
+SELECT seq,
+       CASE WHEN amount >= 2000 THEN least(0.4, (amount - 2000.0) / 10000.0) ELSE CAST(0.0 AS DOUBLE) END
+         AS contribution,
+       CASE WHEN amount >= 2000 THEN 'HIGH_AMOUNT:' || printf('%.2f', amount) END AS reason
+FROM scoreable
+"""
+
+_HIGH_RISK_LIST = ", ".join(f"'{c}'" for c in HIGH_RISK_COUNTRIES)
+
+RULE_HIGH_RISK_COUNTRY_SQL = f"""
+WITH {_SCOREABLE}
+SELECT seq,
+       CASE WHEN country IN ({_HIGH_RISK_LIST}) THEN CAST(0.25 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END AS contribution,
+       CASE WHEN country IN ({_HIGH_RISK_LIST}) THEN 'HIGH_RISK_COUNTRY:' || country END AS reason
+FROM scoreable
+"""
+
 READ_SCORES_SNAPSHOT_SQL = "SELECT * FROM risk_scores"
 
 SCORED_VIEW_SQL = "SELECT * FROM risk_scores"
@@ -210,4 +275,9 @@ ORACLE_SQL: dict[str, str] = {
     "alert_counts_per_minute": ALERT_COUNTS_PER_MINUTE_SQL,
     "restart_backlog_records": RESTART_BACKLOG_RECORDS_SQL,
     "consumer_lag": CONSUMER_LAG_SQL,
+    "trailing_micro_count": TRAILING_MICRO_COUNT_SQL,
+    "lifetime_average": LIFETIME_AVERAGE_SQL,
+    "travel_legs": TRAVEL_LEGS_SQL,
+    "rule_high_amount": RULE_HIGH_AMOUNT_SQL,
+    "rule_high_risk_country": RULE_HIGH_RISK_COUNTRY_SQL,
 }
