@@ -211,6 +211,87 @@ SELECT seq,
 FROM scoreable
 """
 
+# Event-time features and the seven rules as SQL steps; each rule query,
+# the score and the reasons select from ``rules``.
+_RULES = f"""
+{_SCOREABLE},
+ordered AS (
+  SELECT *, sum(amount) OVER wp AS total_prior, count(*) OVER wp AS prior_count,
+         lag(country) OVER w AS prev_country, lag(latitude) OVER w AS prev_latitude,
+         lag(longitude) OVER w AS prev_longitude, lag(timestamp_ms) OVER w AS prev_ts
+  FROM scoreable
+  WINDOW w AS (PARTITION BY account_id ORDER BY timestamp_ms, seq),
+         wp AS (PARTITION BY account_id ORDER BY timestamp_ms, seq
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+recent AS (
+  SELECT a.seq, b.amount,
+         row_number() OVER (PARTITION BY a.seq ORDER BY b.timestamp_ms DESC, b.seq DESC) AS k
+  FROM scoreable a JOIN scoreable b
+    ON b.account_id = a.account_id AND b.timestamp_ms >= a.timestamp_ms - 300000
+   AND (b.timestamp_ms < a.timestamp_ms OR (b.timestamp_ms = a.timestamp_ms AND b.seq < a.seq))),
+window_counts AS (
+  SELECT s.seq, CAST(least(50, count(r.amount)) AS INTEGER) AS velocity,
+         CAST(count(r.amount) FILTER (WHERE r.k <= 50 AND r.amount < 2.0) AS INTEGER) AS micro_count
+  FROM scoreable s LEFT JOIN recent r ON r.seq = s.seq GROUP BY s.seq),
+halves AS (
+  SELECT o.*, t.velocity, t.micro_count,
+         CASE WHEN o.prior_count > 0 THEN o.total_prior / o.prior_count ELSE o.amount END AS avg_prior,
+         o.timestamp_ms - o.prev_ts AS dt_ms,
+         sin(radians(o.latitude - o.prev_latitude) / 2) AS ha, sin(radians(o.longitude - o.prev_longitude) / 2) AS hb
+  FROM ordered o JOIN window_counts t USING (seq)),
+legs AS (
+  SELECT *, {2 * EARTH_RADIUS_KM!r} * asin(least(1.0, sqrt(ha * ha + cos(radians(prev_latitude))
+              * cos(radians(latitude)) * (hb * hb)))) AS distance_km
+  FROM halves),
+moves AS (
+  SELECT *, CASE WHEN dt_ms > 0 THEN distance_km / (dt_ms / 3600000.0) END AS speed_kmh,
+         coalesce(prev_ts IS NOT NULL AND prev_country <> '' AND prev_ts <> 0 AND prev_latitude IS NOT NULL
+                  AND prev_country <> country AND dt_ms > 0 AND dt_ms < 1800000, false) AS moved
+  FROM legs),
+flags AS (
+  SELECT *, amount >= 2000 AS f1, prior_count >= 5 AND amount > 5.0 * avg_prior AS f2,
+         country IN ({{risky}}) AS f3, moved AND coalesce(speed_kmh > 900, false) AS f4,
+         velocity >= 10 AS f6, micro_count >= 5 AS f7
+  FROM moves),
+rules AS (
+  SELECT seq,
+    CASE WHEN f1 THEN least(0.4, (amount - 2000.0) / 10000.0) ELSE 0.0::DOUBLE END AS c1,
+    CASE WHEN f1 THEN 'HIGH_AMOUNT:' || printf('%.2f', amount) END AS r1,
+    CASE WHEN f2 THEN 0.2::DOUBLE ELSE 0.0::DOUBLE END AS c2,
+    CASE WHEN f2 THEN 'SPEND_DEVIATION:' || printf('%.2f', amount) || '_vs_avg_' || printf('%.2f', avg_prior) END AS r2,
+    CASE WHEN f3 THEN 0.25::DOUBLE ELSE 0.0::DOUBLE END AS c3,
+    CASE WHEN f3 THEN 'HIGH_RISK_COUNTRY:' || country END AS r3,
+    CASE WHEN f4 THEN 0.6::DOUBLE ELSE 0.0::DOUBLE END AS c4,
+    CASE WHEN f4 THEN 'GEO_VELOCITY:' || prev_country || '->' || country || ' dist=' || printf('%.0f', distance_km)
+         || 'km time=' || CAST(dt_ms // 60000 AS VARCHAR) || 'min implied_speed=' || printf('%.0f', speed_kmh)
+         || 'km/h' END AS r4,
+    CASE WHEN moved AND NOT f4 AND (prev_country IN ({{risky}}) OR country IN ({{risky}}))
+         THEN 0.3::DOUBLE ELSE 0.0::DOUBLE END AS c5,
+    CASE WHEN moved AND NOT f4 AND (prev_country IN ({{risky}}) OR country IN ({{risky}}))
+         THEN 'CROSS_BORDER_RISK:' || prev_country || '->' || country END AS r5,
+    CASE WHEN f6 THEN least(0.5, 0.1::DOUBLE * CAST(velocity - 9 AS DOUBLE)) ELSE 0.0::DOUBLE END AS c6,
+    CASE WHEN f6 THEN 'VELOCITY:' || CAST(velocity AS VARCHAR) || '_txns_in_5min' END AS r6,
+    CASE WHEN f7 THEN 0.5::DOUBLE ELSE 0.0::DOUBLE END AS c7,
+    CASE WHEN f7 THEN 'CARD_TESTING:' || CAST(micro_count AS VARCHAR) || '_micro_txns_in_10min' END AS r7
+  FROM flags)
+""".replace("{risky}", ", ".join(f"'{c}'" for c in HIGH_RISK_COUNTRIES))
+
+
+def _rule_sql(k: int) -> str:
+    return f"WITH {_RULES} SELECT seq, c{k} AS contribution, r{k} AS reason FROM rules"
+
+
+RISK_SCORE_SQL = f"""
+WITH {_RULES},
+summed AS (SELECT seq, (((((((0.0::DOUBLE + c1) + c2) + c3) + c4) + c5) + c6) + c7) AS raw FROM rules)
+SELECT seq, CAST(printf('%.3f', raw) AS DOUBLE) AS risk_score, raw >= 0.5 AS fraud_detected FROM summed
+"""
+
+FRAUD_REASONS_SQL = f"""
+WITH {_RULES}
+SELECT seq, list_filter([r1, r2, r3, r4, r5, r6, r7], lambda x: x IS NOT NULL) AS fraud_reasons FROM rules
+"""
+
 READ_SCORES_SNAPSHOT_SQL = "SELECT * FROM risk_scores"
 
 SCORED_VIEW_SQL = "SELECT * FROM risk_scores"
@@ -280,4 +361,11 @@ ORACLE_SQL: dict[str, str] = {
     "travel_legs": TRAVEL_LEGS_SQL,
     "rule_high_amount": RULE_HIGH_AMOUNT_SQL,
     "rule_high_risk_country": RULE_HIGH_RISK_COUNTRY_SQL,
+    "rule_spend_deviation": _rule_sql(2),
+    "rule_geo_velocity": _rule_sql(4),
+    "rule_cross_border": _rule_sql(5),
+    "rule_velocity": _rule_sql(6),
+    "rule_card_testing": _rule_sql(7),
+    "risk_score": RISK_SCORE_SQL,
+    "fraud_reasons": FRAUD_REASONS_SQL,
 }
