@@ -292,6 +292,85 @@ WITH {_RULES}
 SELECT seq, list_filter([r1, r2, r3, r4, r5, r6, r7], lambda x: x IS NOT NULL) AS fraud_reasons FROM rules
 """
 
+# Valid raw records (distinct copies once) with the fields the topic reports use.
+_NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+_PARSED = f"""
+raw AS (SELECT DISTINCT "partition", "offset", "value" FROM txn_records),
+valid AS (
+  SELECT * FROM raw
+  WHERE coalesce(json_valid("value"), false) AND json_type("value") = 'OBJECT'
+    AND json_type("value", '$.account_id') = 'VARCHAR' AND json_type("value", '$.country') = 'VARCHAR'
+    AND json_type("value", '$.amount') IN {_NUMBER} AND json_type("value", '$.latitude') IN {_NUMBER}
+    AND json_type("value", '$.longitude') IN {_NUMBER}
+    AND json_type("value", '$.timestamp_ms') IN ('BIGINT', 'UBIGINT')),
+parsed AS (
+  SELECT "partition", "offset", "value" ->> '$.account_id' AS account_id,
+         CAST(json_extract("value", '$.timestamp_ms') AS BIGINT) AS timestamp_ms,
+         CASE WHEN json_type("value", '$.transaction_id') = 'VARCHAR' THEN "value" ->> '$.transaction_id' END
+           AS transaction_id
+  FROM valid)
+"""
+
+_TEXT_FIELDS = ("transaction_id", "account_id", "card_id", "currency", "transaction_type", "merchant_id",
+                "merchant_name", "merchant_category", "country", "city")
+_TAIL_TEXT_FIELDS = ("fraud_pattern", "device_id", "ip_address", "session_id")
+
+
+def _text(field: str) -> str:
+    return f"""CASE WHEN json_type("value", '$.{field}') = 'VARCHAR' THEN "value" ->> '$.{field}' END AS {field}"""
+
+
+def _double(field: str) -> str:
+    return f"""CAST(json_extract("value", '$.{field}') AS DOUBLE) AS {field}"""
+
+
+PARSE_TRANSACTIONS_SQL = f"""
+WITH {_PARSED}
+SELECT CAST("partition" AS INTEGER) AS "partition", "offset",
+       {", ".join(_text(f) for f in _TEXT_FIELDS[:3])},
+       {_double("amount")},
+       {", ".join(_text(f) for f in _TEXT_FIELDS[3:])},
+       {_double("latitude")}, {_double("longitude")},
+       CAST(json_extract("value", '$.timestamp_ms') AS BIGINT) AS timestamp_ms,
+       {_text("event_time")},
+       CASE WHEN json_type("value", '$.is_fraud') = 'BOOLEAN' THEN CAST(json_extract("value", '$.is_fraud') AS BOOLEAN)
+       END AS is_fraud,
+       {", ".join(_text(f) for f in _TAIL_TEXT_FIELDS)}
+FROM valid
+"""
+
+BUSIEST_ACCOUNTS_SQL = f"""
+WITH {_PARSED},
+counted AS (
+  SELECT account_id, count(*) AS records, min(timestamp_ms) AS first_ts, max(timestamp_ms) AS last_ts
+  FROM parsed GROUP BY account_id)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, account_id) AS INTEGER) AS rank,
+       account_id, records, first_ts, last_ts
+FROM counted ORDER BY records DESC, account_id LIMIT 10
+"""
+
+LATE_ROW_REPORT_SQL = f"""
+WITH {_PARSED},
+seen AS (
+  SELECT "partition", timestamp_ms,
+         max(timestamp_ms) OVER (PARTITION BY "partition" ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM parsed)
+SELECT "partition", count(*) AS records,
+       count(*) FILTER (WHERE prior_max - timestamp_ms > 10000) AS late_records,
+       CAST(coalesce(max(prior_max - timestamp_ms) FILTER (WHERE prior_max - timestamp_ms > 10000), 0) AS BIGINT)
+         AS max_lateness_ms
+FROM seen GROUP BY "partition"
+"""
+
+REDELIVERY_REPORT_SQL = f"""
+WITH {_PARSED}
+SELECT transaction_id, count(*) AS deliveries, min("offset") AS first_offset, max("offset") AS last_offset,
+       CAST(count(DISTINCT "partition") AS INTEGER) AS partitions
+FROM parsed WHERE transaction_id IS NOT NULL
+GROUP BY transaction_id HAVING count(*) >= 2
+"""
+
 READ_SCORES_SNAPSHOT_SQL = "SELECT * FROM risk_scores"
 
 SCORED_VIEW_SQL = "SELECT * FROM risk_scores"
@@ -368,4 +447,8 @@ ORACLE_SQL: dict[str, str] = {
     "rule_card_testing": _rule_sql(7),
     "risk_score": RISK_SCORE_SQL,
     "fraud_reasons": FRAUD_REASONS_SQL,
+    "busiest_accounts": BUSIEST_ACCOUNTS_SQL,
+    "late_row_report": LATE_ROW_REPORT_SQL,
+    "redelivery_report": REDELIVERY_REPORT_SQL,
+    "parse_transactions": PARSE_TRANSACTIONS_SQL,
 }
