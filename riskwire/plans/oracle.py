@@ -294,15 +294,17 @@ SELECT seq, list_filter([r1, r2, r3, r4, r5, r6, r7], lambda x: x IS NOT NULL) A
 
 # Valid raw records (distinct copies once) with the fields the topic reports use.
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+_REQUIRED = ("account_id", "amount", "country", "latitude", "longitude", "timestamp_ms")
+_TYPED = f"""json_type("value", '$.account_id') = 'VARCHAR' AND json_type("value", '$.country') = 'VARCHAR'
+    AND json_type("value", '$.amount') IN {_NUMBER} AND json_type("value", '$.latitude') IN {_NUMBER}
+    AND json_type("value", '$.longitude') IN {_NUMBER}
+    AND json_type("value", '$.timestamp_ms') IN ('BIGINT', 'UBIGINT')"""
 _PARSED = f"""
 raw AS (SELECT DISTINCT "partition", "offset", "value" FROM txn_records),
+checked AS (SELECT *, CASE WHEN coalesce(json_valid("value"), false) THEN "value" END AS j FROM raw),
 valid AS (
-  SELECT * FROM raw
-  WHERE coalesce(json_valid("value"), false) AND json_type("value") = 'OBJECT'
-    AND json_type("value", '$.account_id') = 'VARCHAR' AND json_type("value", '$.country') = 'VARCHAR'
-    AND json_type("value", '$.amount') IN {_NUMBER} AND json_type("value", '$.latitude') IN {_NUMBER}
-    AND json_type("value", '$.longitude') IN {_NUMBER}
-    AND json_type("value", '$.timestamp_ms') IN ('BIGINT', 'UBIGINT')),
+  SELECT "partition", "offset", "value" FROM checked
+  WHERE json_type(j) = 'OBJECT' AND {_TYPED.replace('"value"', 'j')}),
 parsed AS (
   SELECT "partition", "offset", "value" ->> '$.account_id' AS account_id,
          CAST(json_extract("value", '$.timestamp_ms') AS BIGINT) AS timestamp_ms,
@@ -339,6 +341,26 @@ SELECT CAST("partition" AS INTEGER) AS "partition", "offset",
 FROM valid
 """
 
+_MISSING = " OR ".join(f"""coalesce(json_type(j, '$.{f}'), 'NULL') = 'NULL'""" for f in _REQUIRED)
+
+# DuckDB evaluates every CASE branch, so JSON functions only see text that parses (j).
+DEAD_LETTER_SUMMARY_SQL = f"""
+WITH raw AS (SELECT DISTINCT "partition", "offset", "value" FROM txn_records),
+checked AS (
+  SELECT "value", CASE WHEN coalesce(json_valid("value"), false) THEN "value" END AS j FROM raw),
+objects AS (
+  SELECT "value", CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM checked),
+kinds AS (
+  SELECT CASE
+    WHEN "value" IS NULL OR "value" = '' THEN 'empty'
+    WHEN j IS NULL THEN 'malformed'
+    WHEN {_MISSING} THEN 'missing_field'
+    WHEN NOT ({_TYPED.replace('"value"', 'j')}) THEN 'bad_type'
+  END AS error_kind
+  FROM objects)
+SELECT error_kind, count(*) AS records FROM kinds WHERE error_kind IS NOT NULL GROUP BY error_kind
+"""
+
 BUSIEST_ACCOUNTS_SQL = f"""
 WITH {_PARSED},
 counted AS (
@@ -451,4 +473,5 @@ ORACLE_SQL: dict[str, str] = {
     "late_row_report": LATE_ROW_REPORT_SQL,
     "redelivery_report": REDELIVERY_REPORT_SQL,
     "parse_transactions": PARSE_TRANSACTIONS_SQL,
+    "dead_letter_summary": DEAD_LETTER_SUMMARY_SQL,
 }
