@@ -393,6 +393,15 @@ FROM parsed WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id HAVING count(*) >= 2
 """
 
+SCORING_BACKLOG_SQL = f"""
+WITH {_PARSED},
+waiting AS (
+  SELECT count(*) AS backlog FROM parsed p
+  WHERE NOT EXISTS (SELECT 1 FROM risk_scores s WHERE s.transaction_id = p.transaction_id))
+SELECT backlog, CASE WHEN backlog <= 1000 THEN 'PASS' WHEN backlog <= 10000 THEN 'WARN' ELSE 'FAIL' END AS status
+FROM waiting
+"""
+
 READ_SCORES_SNAPSHOT_SQL = "SELECT * FROM risk_scores"
 
 SCORED_VIEW_SQL = "SELECT * FROM risk_scores"
@@ -474,4 +483,5 @@ ORACLE_SQL: dict[str, str] = {
     "redelivery_report": REDELIVERY_REPORT_SQL,
     "parse_transactions": PARSE_TRANSACTIONS_SQL,
     "dead_letter_summary": DEAD_LETTER_SUMMARY_SQL,
+    "scoring_backlog": SCORING_BACKLOG_SQL,
 }
