@@ -149,7 +149,8 @@ def skew_aware_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, hot_r
     if len(hot) > MAX_HOT_ACCOUNTS:
         raise ValueError("too many hot accounts for a broadcast list; raise hot_rows")
     ids = [r[ACCOUNT] for r in hot]
-    normal = event_time_features(txns.where(~F.col(ACCOUNT).isin(ids)) if ids else txns, cfg)
+    rest = F.coalesce(~F.col(ACCOUNT).isin(ids), F.lit(True))
+    normal = event_time_features(txns.where(rest) if ids else txns, cfg)
     if not ids:
         return normal
     busy = bucketed_features(txns.where(F.col(ACCOUNT).isin(ids)), cfg, bucket_ms)

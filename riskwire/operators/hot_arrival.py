@@ -294,7 +294,8 @@ def skew_aware_arrival_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFI
     if len(hot) > MAX_HOT_ACCOUNTS:
         raise ValueError("too many hot accounts for a broadcast list; raise hot_rows")
     ids = [r[ACCOUNT] for r in hot]
-    normal = arrival_features(txns.where(~F.col(ACCOUNT).isin(ids)) if ids else txns, cfg,
+    rest = F.coalesce(~F.col(ACCOUNT).isin(ids), F.lit(True))
+    normal = arrival_features(txns.where(rest) if ids else txns, cfg,
                               order=("seq",), copy_key="seq", extra_settings=extra_settings)
     if not ids:
         return normal
