@@ -46,6 +46,22 @@ def hot_accounts(txns: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     return counts.where(F.col("rows") > hot_rows).select(ACCOUNT)
 
 
+def busy_account_ids(txns: DataFrame, hot_rows: int = HOT_ROWS) -> list:
+    """Ids of accounts with more than ``hot_rows`` rows, as a size-checked list.
+
+    No account can be busier than the table, so a table of at most
+    ``hot_rows`` rows (a count that stops at ``hot_rows + 1``) needs no
+    per-account count. The list is refused beyond ``MAX_HOT_ACCOUNTS`` ids
+    because callers broadcast it in a filter.
+    """
+    if txns.limit(hot_rows + 1).count() <= hot_rows:
+        return []
+    hot = hot_accounts(txns, hot_rows).limit(MAX_HOT_ACCOUNTS + 1).collect()
+    if len(hot) > MAX_HOT_ACCOUNTS:
+        raise ValueError("too many hot accounts for a broadcast list; raise hot_rows")
+    return [r[ACCOUNT] for r in hot]
+
+
 def bucketed_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, bucket_ms: int = BUCKET_MS,
                       copy_key: str | None = "seq") -> DataFrame:
     """Event-time history features computed per (account, time bucket)."""
@@ -145,10 +161,7 @@ def skew_aware_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, hot_r
     The hot-account list is computed first (one small aggregate) and its
     size checked before it is broadcast to split the table in two.
     """
-    hot = hot_accounts(txns, hot_rows).limit(MAX_HOT_ACCOUNTS + 1).collect()
-    if len(hot) > MAX_HOT_ACCOUNTS:
-        raise ValueError("too many hot accounts for a broadcast list; raise hot_rows")
-    ids = [r[ACCOUNT] for r in hot]
+    ids = busy_account_ids(txns, hot_rows)
     rest = F.coalesce(~F.col(ACCOUNT).isin(ids), F.lit(True))
     normal = event_time_features(txns.where(rest) if ids else txns, cfg)
     if not ids:

@@ -37,7 +37,7 @@ from ..config import DEFAULT_CONFIG, MS_PER_HOUR, RuleConfig
 from ..functions.numeric import haversine_km
 from .buffer import ArrivalBuffer, fold_column_names
 from .features import ACCOUNT, arrival_features
-from .hot_accounts import EXACT, HOT_ROWS, MAX_HOT_ACCOUNTS, hot_accounts
+from .hot_accounts import EXACT, HOT_ROWS, busy_account_ids
 
 # Arrival sequence numbers per chunk of a busy account. The sequence is shared
 # by all accounts, so a chunk holds this account's share of the range.
@@ -290,10 +290,7 @@ def skew_aware_arrival_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFI
     """
     if hot_rows is None:
         return arrival_features(txns, cfg, order=("seq",), copy_key="seq", extra_settings=extra_settings)
-    hot = hot_accounts(txns, hot_rows).limit(MAX_HOT_ACCOUNTS + 1).collect()
-    if len(hot) > MAX_HOT_ACCOUNTS:
-        raise ValueError("too many hot accounts for a broadcast list; raise hot_rows")
-    ids = [r[ACCOUNT] for r in hot]
+    ids = busy_account_ids(txns, hot_rows)
     rest = F.coalesce(~F.col(ACCOUNT).isin(ids), F.lit(True))
     normal = arrival_features(txns.where(rest) if ids else txns, cfg,
                               order=("seq",), copy_key="seq", extra_settings=extra_settings)
