@@ -89,7 +89,7 @@ def fan_out(paths: PipelinePaths, keep_offsets: bool = False):
 
 def dead_letter_writer(paths: PipelinePaths):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(_batch_dir(paths.dead_letters, batch_id))
+        batch.write.mode("overwrite").parquet(_batch_dir(paths.dead_letters, batch_id))
 
     return write
 
@@ -114,7 +114,11 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
     valid = checked.where(F.col("error_kind").isNull()).select("partition", "offset", *typed_fields(F.col("_f")))
     valid = with_watermark(valid, watermark_delay)
     scored = score_stream(valid, cfg, idle_ttl_ms=idle_ttl_ms)
-    dead = checked.where(F.col("error_kind").isNotNull()).select("partition", "offset", "key", "value", "error")
+    # Copies of a bad record are set aside once, across micro-batches and
+    # restarts; the state holds only the keys of bad records.
+    dead = (checked.where(F.col("error_kind").isNotNull())
+            .select("partition", "offset", "key", "value", "error")
+            .dropDuplicates(["partition", "offset"]))
 
     def start(df: DataFrame, writer, name: str):
         w = df.writeStream.foreachBatch(writer).option(

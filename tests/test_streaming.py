@@ -57,7 +57,7 @@ def test_stream_equals_batch_across_batches_and_restart(spark):
     enriched = spark.read.text(os.path.join(out, "enriched"))
     assert enriched.count() == len(want)
     dead = read_output(spark, os.path.join(out, "dead_letters"))
-    assert dead.select("partition", "offset").distinct().count() == dead_letters(raw).count()
+    assert dead.count() == dead.select("partition", "offset").distinct().count() == dead_letters(raw).count()
 
 
 def test_rerun_adds_nothing(spark):
