@@ -1,0 +1,35 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Smallest reachable id of every id in ``links`` (columns ``a`` and ``b``).
+
+    Links are rewired towards the smallest neighbour, alternately from larger
+    and from smaller neighbours, until each component is a star around its
+    smallest id. The number of steps grows with the logarithm of the longest
+    path. Only minima are taken per id, so an id with very many links is never
+    collected into one task. Each step is checkpointed. Null ids are ignored.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        edges = (edges.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+                 .where("a <> b").distinct().checkpoint())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
