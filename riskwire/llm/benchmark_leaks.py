@@ -1,7 +1,7 @@
 """Find passages of documents that copy or paraphrase benchmark items.
 
-Word n-grams of the items are the seeds. Each item keeps the half of its seeds
-that fewest documents hold, however common those are, so an item that leaked
+Word n-grams of the items are the seeds. Of its seeds that
+occur in documents, each item keeps the rarer half, however common those are, so an item that leaked
 everywhere is still looked for. Where a document holds a kept seed, the words
 around it are aligned with the item by the Smith-Waterman algorithm. The best
 local score, as a share of a perfect copy's, decides; so edits, gaps and changed
@@ -58,11 +58,13 @@ class _Items:
         self.owner = np.searchsorted(self.bounds, self.at, "right") - 1
 
     def keep_rare(self, docs: np.ndarray) -> None:
-        """Keep each item's seeds that are no more common than its median seed."""
+        """Of each item's seeds found in ``docs`` documents, keep the rarer half."""
         keep = np.zeros(len(self.seeds), bool)
         order = np.argsort(self.owner, kind="stable")
+        order = order[docs[order] > 0]
         for own in np.split(order, np.flatnonzero(np.diff(self.owner[order])) + 1):
-            keep[own] = docs[own] <= np.median(docs[own]) if len(own) else True
+            if len(own):
+                keep[own] = docs[own] <= np.median(docs[own])
         self.at, self.seeds, self.owner = self.at[keep], self.seeds[keep], self.owner[keep]
 
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

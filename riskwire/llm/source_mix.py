@@ -61,7 +61,7 @@ def fill_target(words: np.ndarray, target: float, random: np.random.Generator) -
     passes = [random.permutation(len(words)) for _ in range(whole)]
     left, last = target - whole * total, []
     for block in random.permutation(len(words)):
-        if words[block] <= left:
+        if 0 < words[block] <= left:
             last.append(block)
             left -= words[block]
     return np.concatenate([*passes, np.array(last, np.int64)]).astype(np.int64)
