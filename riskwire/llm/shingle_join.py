@@ -16,8 +16,8 @@ Groups of any size stay cheap:
 * documents with equal sets are joined through one representative;
 * each prefix shingle first compares its documents with one central document
   only. Documents that link to it need not be compared with one another;
-* the rest is compared exactly, and only across the groups found so far and at
-  like distances from the central document.
+* the rest is compared exactly, and only across the groups found so far and where
+  the places of a shared shingle leave room for a link.
 """
 
 from __future__ import annotations
@@ -37,6 +37,10 @@ COUNT_BITS = 18
 LONGEST_EXTENSION = 6
 # Cost of checking a candidate, in units of reading one prefix entry.
 CHECK_COST = 20.0
+# Bins of a set's outline, which counts its shingles by their hash.
+OUTLINE_BINS = 128
+# Ids to look up go to every task up to this number (16 MB), and are joined beyond it.
+MOST_BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -117,24 +121,33 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
         marks = np.array([[mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()] for s in sets], np.uint64).reshape(-1, 2)
         return [np.array([len(s) for s in sets], np.int64), marks[:, 0].copy().view(np.int64), marks[:, 1].copy().view(np.int64),
                 pa.array([p.view(np.int64) for p, _, _ in found], pa.list_(pa.int64())),
-                np.array([m for _, m, _ in found], np.int32), np.array([r for _, _, r in found], np.int64)]
+                np.array([m for _, m, _ in found], np.int32), np.array([r for _, _, r in found], np.int64),
+                pa.array([np.bincount((s % np.uint64(OUTLINE_BINS)).astype(np.int64), minlength=OUTLINE_BINS).astype(np.int32) for s in sets],
+                         pa.list_(pa.int32()))]
 
-    return map_texts(docs, ["doc_id"], "n_shingles long, mark_a long, mark_b long, prefix array<long>, matches int, rare long", compute)
+    return map_texts(docs, ["doc_id"], "n_shingles long, mark_a long, mark_b long, prefix array<long>, matches int, rare long, outline array<int>",
+                     compute)
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Compare the whole shingle sets of pairs (``a``, ``b``): ``linked`` and ``distance``.
+def _linked(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole shingle sets are similar enough.
 
-    The distance is 1 minus the Jaccard similarity.
+    Sets share no more than their outlines do bin by bin, so only pairs with outlines
+    that are similar enough get their whole sets compared.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+    def reaches(both: str, sizes: str) -> str:
+        return f"{100 + percent} * cast({both} as long) >= {percent} * cast({sizes} as long)"
+
+    pairs = (pairs.join(outlines.toDF("a", "size_a", "bins_a"), "a").join(outlines.toDF("b", "size_b", "bins_b"), "b")
+             .where(reaches("aggregate(zip_with(bins_a, bins_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)", "size_a + size_b"))
+             .select("a", "b").checkpoint())
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    ids = F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
     sets = map_texts(docs.join(ids, "doc_id", "left_semi"), ["doc_id"], "shingles array<long>", lambda batch: [
-        pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), n)], pa.list_(pa.int64()))]).checkpoint()
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"), (F.size("x") + F.size("y")).alias("sizes"))
-            .select("a", "b", F.expr(f"100 * both >= {percent} * (sizes - both)").alias("linked"),
-                    F.expr("1 - both / (sizes - both)").alias("distance")))
+        pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), n)], pa.list_(pa.int64()))]).dropDuplicates(["doc_id"])
+    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+            .where(reaches("size(array_intersect(x, y))", "size(x) + size(y)")).select("a", "b").checkpoint())
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -150,7 +163,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "
     sets = _prefixes(docs, n, percent).checkpoint()
     alike = ["mark_a", "mark_b", "n_shingles"]
     first = sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"),
-                                                             F.first("matches").alias("matches"), F.first("rare").alias("rare"))
+                                                             F.first("matches").alias("matches"), F.first("rare").alias("rare"), F.first("outline").alias("outline"))
     entries = first.select(F.posexplode("prefix").alias("position", "shingle"), "id", F.col("n_shingles").alias("size"), "matches", "rare")
     # The document with the fewest rare shingles is the likeliest original of its copies.
     centres = (entries.groupBy("shingle").agg(F.min(F.struct("rare", "id", "size")).alias("centre"), F.count("*").alias("docs"))
@@ -161,25 +174,21 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "
     near = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
     pairs = entries.where("id <> centre").where(near.format("size", "centre_size")).select(
         F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    compared = _compared(pairs, docs, n, percent).checkpoint()
-    links = compared.where("linked").select("a", "b")
+    outlines = first.select("id", "n_shingles", "outline")
+    links = _linked(pairs, outlines, docs, n, percent)
 
     # Documents with one label are known to be connected.
     labels = links.groupBy("a").agg(F.min("b").alias("label"))
     entries = (entries.join(labels.withColumnRenamed("a", "id"), "id", "left")
-               .join(compared.select(F.col("a").alias("id"), F.col("b").alias("centre"), "distance"), ["id", "centre"], "left")
-               .select("shingle", "id", "size", "matches", "position", "earlier", F.coalesce("label", "id").alias("label"),
-                       F.when(F.col("id") == F.col("centre"), 0.0).otherwise(F.col("distance")).alias("distance")))
+               .select("shingle", "id", "size", "matches", "position", "earlier", F.coalesce("label", "id").alias("label")))
     mixed = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
     entries = entries.join(mixed, "shingle").checkpoint()
     main = entries.groupBy("shingle", "label").agg(F.count("*").alias("docs")).groupBy("shingle").agg(
         F.max_by("label", F.struct("docs", "label")).alias("main"))
     entries = entries.join(main, "shingle").withColumn("other", F.col("label") != F.col("main"))
-    # Jaccard distance is a metric: documents at unlike distances from their centre are far apart.
-    close = f"coalesce(abs(x.distance - y.distance) <= {1 - percent / 100 + 1e-9}, true)"
     # Up to the shared shingle and behind it, no more than this can be shared.
     most = "least(x.earlier, y.earlier) + least(x.size - x.position, y.size - y.position)"
-    close += f" and {100 + percent} * ({most}) >= {percent} * (x.size + y.size)"
+    close = f"{100 + percent} * ({most}) >= {percent} * (x.size + y.size)"
     x, y = entries.where("other").alias("x"), entries.alias("y")
     rest = (x.join(y, F.expr("x.shingle = y.shingle and x.label <> y.label and (not y.other or x.id < y.id) and "
                              + near.format("x.size", "y.size") + " and " + close))
@@ -187,7 +196,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "
             .agg(F.count("*").alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("matches"))
             .where("shared >= matches").select("a", "b"))
     known = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _compared(rest.join(known, ["a", "b"], "left_anti"), docs, n, percent).where("linked").select("a", "b")
+    more = _linked(rest.join(known, ["a", "b"], "left_anti"), outlines, docs, n, percent)
 
     groups = connected_components(links.unionByName(more))
     return (sets.join(first.select(*alike, "id"), alike, "left").join(groups, "id", "left")
