@@ -13,16 +13,9 @@ from .hot_arrival import skew_aware_arrival_features
 from .rules import all_rules, raw_score
 from .scoring import conform_scored, score_features
 
-# Attack destinations for impossible-travel bursts (country, city, lat, lon).
-ATTACK_CITIES = [
-    ("NG", "Lagos", 6.5244, 3.3792),
-    ("RO", "Bucharest", 44.4268, 26.1025),
-    ("UA", "Kyiv", 50.4501, 30.5234),
-    ("VN", "Ho Chi Minh", 10.8231, 106.6297),
-    ("PK", "Karachi", 24.8607, 67.0011),
-]
-# Online merchant used by card-testing bursts (id, name, category).
-CARD_TEST_MERCHANT = ("M019", "eBay", "online_retail")
+# Places and merchants that bursts draw from; both lists come from the table itself.
+MOST_CHOICES = 64
+ONLINE_CATEGORY = "online_retail"
 
 ATTACK_KINDS = ("geo_velocity", "card_testing", "rapid_succession")
 # Slot stride that keeps injected seqs between the anchor and the next
@@ -36,6 +29,20 @@ def _unit(seed: int, *parts: Column) -> Column:
     return F.pmod(h, F.lit(1_000_000_007)).cast("double") / F.lit(1_000_000_007.0)
 
 
+def _choices(txns: DataFrame, keep: Column, *columns: str) -> list:
+    """The most frequent values of ``columns`` among the rows that ``keep`` holds for."""
+    counts = txns.where(keep).groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.orderBy(F.desc("rows"), *columns).limit(MOST_CHOICES).drop("rows").collect()
+
+
+def _pick(choices: list, chance: Column, field: str, otherwise: Column) -> Column:
+    """``field`` of the choice that ``chance`` in [0, 1) falls on; ``otherwise`` without choices."""
+    if not choices:
+        return otherwise
+    values = F.array(*[F.lit(c[field]) for c in choices])
+    return F.element_at(values, F.floor(chance * F.lit(len(choices))).cast("int") + 1)
+
+
 def inject_attacks(txns: DataFrame, kinds: Sequence[str] = ATTACK_KINDS, every: int = 200,
                    seed: int = 0) -> DataFrame:
     """Add labelled attack bursts after about one in ``every`` rows.
@@ -48,9 +55,9 @@ def inject_attacks(txns: DataFrame, kinds: Sequence[str] = ATTACK_KINDS, every:
     testing, 34% rapid succession (among the requested kinds).
 
     * impossible travel: a normal row at the anchor's place and time, then at
-      +180 s a row of 800-4,000 in a high-risk city;
-    * card testing: 15 rows of 0.01-1.99, 10 s apart, at one online
-      merchant, then at +155 s a row of 2,000-8,000;
+      +180 s a row of 800-4,000 in a place of the table in a high-risk country;
+    * card testing: 15 rows of 0.01-1.99, 10 s apart, at one of
+      the table's online merchants, then at +155 s a row of 2,000-8,000;
     * rapid succession: 25 rows of 50-500, 4 s apart.
     """
     kinds = [k for k in ATTACK_KINDS if k in kinds]
@@ -75,15 +82,14 @@ def inject_attacks(txns: DataFrame, kinds: Sequence[str] = ATTACK_KINDS, every:
     pos = F.col("_pos")
     u_amt = _unit(seed, tid, pos)
     u_city = _unit(seed, tid, pos, F.lit(7))
+    u_shop = _unit(seed, tid, F.lit(8))
     kind = F.col("_kind")
     ts0 = F.col("timestamp_ms")
 
-    city_idx = F.floor(u_city * F.lit(len(ATTACK_CITIES))).cast("int")
-    cities = F.array(*[
-        F.struct(F.lit(c).alias("country"), F.lit(n).alias("city"), F.lit(la).alias("latitude"), F.lit(lo).alias("longitude"))
-        for c, n, la, lo in ATTACK_CITIES
-    ])
-    risky_loc = F.element_at(cities, city_idx + 1)
+    flat = flatten_location(txns.where(scoreable_location()))
+    places = _choices(flat, F.upper(F.trim("country")).isin(sorted(DEFAULT_CONFIG.high_risk_countries)), "country", "city", "latitude", "longitude")
+    shops = _choices(txns, F.col("merchant_category") == ONLINE_CATEGORY, "merchant_id", "merchant_name", "merchant_category")
+    risky_loc = F.struct(*[_pick(places, u_city, c, F.col("location")[c]).alias(c) for c in ("country", "city", "latitude", "longitude")])
 
     def cents(lo: float, hi: float) -> Column:
         return F.round(F.lit(lo) + u_amt * F.lit(hi - lo), 2)
@@ -112,9 +118,9 @@ def inject_attacks(txns: DataFrame, kinds: Sequence[str] = ATTACK_KINDS, every:
         .otherwise(ts0 + (pos - 1) * F.lit(4_000))
     )
     location = F.when(geo_second, risky_loc).otherwise(F.col("location"))
-    merchant_id = F.when(ct_small, F.lit(CARD_TEST_MERCHANT[0])).otherwise(F.col("merchant_id"))
-    merchant_name = F.when(ct_small, F.lit(CARD_TEST_MERCHANT[1])).otherwise(F.col("merchant_name"))
-    merchant_category = F.when(ct_small, F.lit(CARD_TEST_MERCHANT[2])).otherwise(F.col("merchant_category"))
+    merchant_id = F.when(ct_small, _pick(shops, u_shop, "merchant_id", F.col("merchant_id"))).otherwise(F.col("merchant_id"))
+    merchant_name = F.when(ct_small, _pick(shops, u_shop, "merchant_name", F.col("merchant_name"))).otherwise(F.col("merchant_name"))
+    merchant_category = F.when(ct_small, _pick(shops, u_shop, "merchant_category", F.col("merchant_category"))).otherwise(F.col("merchant_category"))
     new_id = F.concat(tid, F.lit("-"), kind, F.lit("-"), pos.cast("string"))
     injected = burst.select(
         *[
@@ -197,13 +203,14 @@ def rule_variant_backtest(txns: DataFrame, variants: DataFrame) -> DataFrame:
     rows = [r.asDict() for r in variants.limit(MAX_VARIANTS + 1).collect()]
     if len(rows) > MAX_VARIANTS:
         raise ValueError(f"more than {MAX_VARIANTS} rule variants; split the backtest")
+    if not rows:
+        counts = "scored long, flagged long, true_pos long, false_pos long, false_neg long"
+        return txns.sparkSession.createDataFrame([], f"variant_id string, {counts}, precision double, recall double")
     configs = [(r["variant_id"], variant_config(r)) for r in rows]
     settings: list[tuple[int, int, float]] = []
     for _, cfg in configs:
         if cfg.fold_key not in settings:
             settings.append(cfg.fold_key)
-    if not settings:
-        settings = [DEFAULT_CONFIG.fold_key]
     flat = scoreable(flatten_location(txns))
     feats = skew_aware_arrival_features(flat, DEFAULT_CONFIG.with_overrides(
         velocity_window_ms=settings[0][0], buffer_cap=settings[0][1], micro_amount=settings[0][2]

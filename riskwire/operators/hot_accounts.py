@@ -50,11 +50,10 @@ def busy_account_ids(txns: DataFrame, hot_rows: int = HOT_ROWS) -> list:
     """Ids of accounts with more than ``hot_rows`` rows, as a size-checked list.
 
     No account can be busier than the table, so a table of at most
-    ``hot_rows`` rows (a count that stops at ``hot_rows + 1``) needs no
-    per-account count. The list is refused beyond ``MAX_HOT_ACCOUNTS`` ids
+    ``hot_rows`` rows needs no per-account count. The list is refused beyond ``MAX_HOT_ACCOUNTS`` ids
     because callers broadcast it in a filter.
     """
-    if txns.limit(hot_rows + 1).count() <= hot_rows:
+    if txns.count() <= hot_rows:
         return []
     hot = hot_accounts(txns, hot_rows).limit(MAX_HOT_ACCOUNTS + 1).collect()
     if len(hot) > MAX_HOT_ACCOUNTS:

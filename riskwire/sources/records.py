@@ -79,19 +79,20 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.select(*RECORD_COLUMNS).distinct()
 
 
-_CORRUPT = "_corrupt_record"
-
-
-def _variant_struct() -> str:
-    """Every known field as a VARIANT, so each keeps its own JSON type, plus
-    the text of values that are not a JSON object."""
-    fields = [f"`{n}`: variant" for n, _ in RAW_FIELDS] + [f"`{_CORRUPT}`: string"]
-    return "struct<" + ", ".join(fields) + ">"
 
 
 def parse_fields(value: Column) -> Column:
-    """Parse a JSON value into a struct of per-field VARIANTs."""
-    return F.from_json(value, _variant_struct(), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """Parse a JSON object into a struct of its known fields as VARIANTs, so that
+    each keeps its own JSON type; null if the value is anything else. The struct
+    comes as the one element of an array, ready to explode.
+
+    The value is parsed as the only element of an array, which fails if more text
+    follows the object.
+    """
+    fields = ", ".join(f"`{n}`: variant" for n, _ in RAW_FIELDS)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{fields}>>", strict)
+    return F.transform(F.array(parsed), lambda objects: F.when(F.size(objects) == 1, F.get(objects, F.lit(0))))
 
 
 def with_parsed(records: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def with_parsed(records: DataFrame) -> DataFrame:
     repeat the parse in every branch of the checks) and the optimizer cannot
     split it into one single-field parse per field.
     """
-    return records.select("*", F.explode(F.array(parse_fields(F.col("value")))).alias("_f"))
+    return records.select("*", F.explode(parse_fields(F.col("value"))).alias("_f"))
 
 
 def _kind(fields: Column, name: str) -> Column:
@@ -116,7 +117,8 @@ def _is_number(kind: Column) -> Column:
 
 
 def _is_integer(kind: Column) -> Column:
-    return kind.isin(*_INTEGER_TYPES) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    # Whole numbers written with a point, or too large for a long, are decimals.
+    return kind.isin(*_INTEGER_TYPES)
 
 
 def _type_ok(kind: Column, dtype: T.DataType) -> Column:
@@ -156,8 +158,8 @@ def with_validation(records: DataFrame) -> DataFrame:
     bad = F.array_compact(
         F.array(*[F.when(~_type_ok(kinds[n], types[n]), F.lit(n)) for n in REQUIRED_FIELDS])
     )
-    trimmed = F.trim(value)
-    well_formed = f.getField(_CORRUPT).isNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    trimmed = F.trim(value, F.lit(" \t\r\n"))
+    well_formed = f.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
     ts_fits = F.try_variant_get(f.getField("timestamp_ms"), "$", "bigint").isNotNull()
     kind = (
         F.when(value.isNull() | (value == ""), F.lit("empty"))

@@ -110,3 +110,18 @@ def test_hand_made_values(spark):
     assert kinds == {1: "bad_type", 2: "missing_field", 3: "missing_field", 4: "malformed", 5: "empty",
                      6: "empty", 7: "malformed", 8: "bad_type", 9: "bad_type"}
     assert raw.where(F.col("value").isNull()).count() == 1
+
+
+# Made-up values around one valid record: what Python's strict parser takes or refuses.
+GOOD = json.dumps({"account_id": "a", "country": "DE", "amount": 1.5, "latitude": 1.0, "longitude": 2, "timestamp_ms": 1700000000000})
+
+
+@pytest.mark.parametrize("value,kind", [
+    (GOOD + "\n", None), ("\t" + GOOD, None), (GOOD + GOOD, "malformed"), (GOOD + "," + GOOD, "malformed"), (GOOD + " junk }", "malformed"),
+    (GOOD.replace('"', "'"), "malformed"), (GOOD.replace("1.5", "NaN"), "malformed"),
+    (GOOD.replace("1700000000000", "1700000000000.0"), "bad_type"), ("[" + GOOD + "]", "malformed"), ("null", "malformed"),
+])
+def test_only_one_strict_json_object_is_valid(spark, value, kind):
+    from riskwire.sources.records import with_validation
+
+    assert with_validation(spark.createDataFrame([(value,)], "value string")).first()["error_kind"] == kind

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from riskwire.operators.scoring import prepare_table
 from riskwire.plans import queries as q
 from riskwire.session import read_table
+from riskwire.schemas import PARSED_ORDER
 from riskwire.streaming.scorer import EMPTY_STATE, expire_idle, fold_account
 from riskwire.config import DEFAULT_CONFIG
 
@@ -118,3 +119,18 @@ def test_approximate_reports_are_within_bounds(spark):
             target = math.ceil(qv * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_an_account_that_moves_to_a_lower_partition_keeps_being_scored():
+    import pandas as pd
+
+    def record(partition, offset):
+        row = dict.fromkeys(PARSED_ORDER) | {"account_id": "a", "amount": 5.0, "country": "DE", "latitude": 1.0, "longitude": 2.0,
+                                             "timestamp_ms": 1_000 * offset}
+        return pd.DataFrame([{"partition": partition, "offset": offset, **row}])
+
+    state, scored = EMPTY_STATE, 0
+    for partition, offset in [(5, 1), (2, 900), (5, 1), (2, 900), (5, 2)]:
+        out, state = fold_account(record(partition, offset), state, DEFAULT_CONFIG)
+        scored += 0 if out is None else len(out)
+    assert scored == 3 and state[0] == 3
