@@ -5,18 +5,16 @@ For an account holding a large share of the table that task is the whole
 job. Here such an account is cut into event-time buckets of ``bucket_ms``:
 
 * each bucket is its own window partition ``(account_id, bucket)``;
-* a per-bucket summary (row count, exact total, last row) is pre-aggregated
-  and turned into carried prefix totals and the previous bucket's last row
-  by a window over the small summary table;
+* a per-bucket summary (row count, last row) is pre-aggregated and turned into
+  carried counts and the previous bucket's last row by a window over the
+  small summary table;
 * rows in the last ``velocity_window_ms`` of a bucket are also sent to the
   next bucket as context rows, so trailing counts there see every row they
   need (``bucket_ms >= velocity_window_ms`` keeps it to one extra copy for a
   fraction ``velocity_window_ms / bucket_ms`` of the rows).
 
-Counts, trailing counts and previous locations are exact. The running total
-behind the average is exact decimal arithmetic instead of sequential double
-addition (which cannot be split); the average divides that total, rounded
-once to a double, by the count. Accounts below ``hot_rows`` keep the sequential plan.
+The running total behind the average equals in-order addition to the last bit
+(``ordered_totals``), so an account's size changes no value.
 """
 
 from __future__ import annotations
@@ -27,15 +25,14 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, MS_PER_HOUR, RuleConfig
 from ..functions.numeric import haversine_km
 from .features import ACCOUNT, event_time_features
+from .ordered_totals import ordered_totals
 
 # Accounts with more rows than this are split by event-time bucket.
 HOT_ROWS = 2_000_000
 # Bucket width; must be at least the trailing window.
 BUCKET_MS = 3_600_000
-# Hot-account ids are broadcast; refuse a list beyond this many.
-MAX_HOT_ACCOUNTS = 100_000
-# Exact type for running totals of amounts.
-EXACT = "decimal(38,10)"
+# Busy accounts are broadcast to split the table only if there can be no more than this many.
+MAX_BROADCAST_ACCOUNTS = 1_000_000
 
 _LOC = ("country", "latitude", "longitude", "timestamp_ms")
 
@@ -46,23 +43,23 @@ def hot_accounts(txns: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     return counts.where(F.col("rows") > hot_rows).select(ACCOUNT)
 
 
-def busy_account_ids(txns: DataFrame, hot_rows: int = HOT_ROWS) -> list:
-    """Ids of accounts with more than ``hot_rows`` rows, as a size-checked list.
+def split_busy(txns: DataFrame, hot_rows: int = HOT_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of normal accounts, and those of accounts with more than ``hot_rows`` rows.
 
-    No account can be busier than the table, so a table of at most
-    ``hot_rows`` rows needs no per-account count. The list is refused beyond ``MAX_HOT_ACCOUNTS`` ids
-    because callers broadcast it in a filter.
+    No account can be busier than the table, so a table of at most ``hot_rows``
+    rows needs no count per account; nor can there be more than ``rows / hot_rows``
+    busy accounts, which bounds what is broadcast. Rows without an account are normal.
     """
-    if txns.count() <= hot_rows:
-        return []
-    hot = hot_accounts(txns, hot_rows).limit(MAX_HOT_ACCOUNTS + 1).collect()
-    if len(hot) > MAX_HOT_ACCOUNTS:
-        raise ValueError("too many hot accounts for a broadcast list; raise hot_rows")
-    return [r[ACCOUNT] for r in hot]
+    rows = txns.count()
+    if rows <= hot_rows:
+        return txns, None
+    hot = hot_accounts(txns, hot_rows).where(F.col(ACCOUNT).isNotNull())
+    if rows // max(hot_rows, 1) <= MAX_BROADCAST_ACCOUNTS:
+        hot = F.broadcast(hot)
+    return txns.join(hot, ACCOUNT, "left_anti"), txns.join(hot, ACCOUNT, "left_semi").select(*txns.columns)
 
 
-def bucketed_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, bucket_ms: int = BUCKET_MS,
-                      copy_key: str | None = "seq") -> DataFrame:
+def bucketed_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Event-time history features computed per (account, time bucket)."""
     window_ms = int(cfg.velocity_window_ms)
     cap = int(cfg.buffer_cap)
@@ -81,12 +78,10 @@ def bucketed_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, bucket_
     key = [ACCOUNT, "_bucket"]
     order = ["timestamp_ms", "seq"]
     w = Window.partitionBy(*key).orderBy(*order)
-    if copy_key:
-        dup = F.lag(copy_key).over(w) == F.col(copy_key)
-        rows = rows.withColumn("_copy", dup).where(~F.coalesce(F.col("_copy"), F.lit(False))).drop("_copy")
+    dup = F.lag("seq").over(w) == F.col("seq")
+    rows = rows.withColumn("_copy", dup).where(~F.coalesce(F.col("_copy"), F.lit(False))).drop("_copy")
 
     real = (~F.col("_ctx")).cast("int")
-    exact_amount = F.col("amount").cast(EXACT)
     micro = (F.col("amount") < F.lit(float(cfg.micro_amount))).cast("int")
     before_w = Window.partitionBy(*key).orderBy("timestamp_ms").rangeBetween(Window.unboundedPreceding, -(window_ms + 1))
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -94,7 +89,6 @@ def bucketed_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, bucket_
         "*",
         F.row_number().over(w).alias("_pos"),
         F.sum(real).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_local_n"),
-        F.coalesce(F.sum(F.when(~F.col("_ctx"), exact_amount)).over(prior), F.lit(0).cast(EXACT)).alias("_local_sum"),
         F.coalesce(F.sum(micro).over(prior), F.lit(0)).alias("_micro_prior"),
         F.coalesce(F.sum(micro).over(w.rowsBetween(-cap, -1)), F.lit(0)).alias("_micro_last"),
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in _LOC],
@@ -106,7 +100,6 @@ def bucketed_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, bucket_
 
     summary = staged.groupBy(*key).agg(
         F.max("_local_n").alias("_n"),
-        F.sum(exact_amount).alias("_sum"),
         F.max_by(F.struct(*[F.col(c) for c in _LOC]), F.struct(*[F.col(c) for c in order])).alias("_last"),
     )
     across = Window.partitionBy(ACCOUNT).orderBy("_bucket")
@@ -114,15 +107,14 @@ def bucketed_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, bucket_
     carry = summary.select(
         *key,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry_n"),
-        F.coalesce(F.sum("_sum").over(earlier), F.lit(0).cast(EXACT)).alias("_carry_sum"),
         F.lag("_last").over(across).alias("_carry_last"),
     )
-    joined = staged.join(carry, key, "left")
+    joined = staged.join(carry, key, "left").join(ordered_totals(txns, bucket, order), [ACCOUNT, "seq"])
 
     n = (F.col("_carry_n") + F.col("_local_n")).cast("long")
     prior_count = n - 1
-    prior_sum = F.col("_carry_sum") + F.col("_local_sum")
-    avg = F.when(prior_count > 0, prior_sum.cast("double") / prior_count.cast("double")).otherwise(F.col("amount"))
+    prior_sum = F.col("amount_total_prior")
+    avg = F.when(prior_count > 0, prior_sum / prior_count.cast("double")).otherwise(F.col("amount"))
     first_local = F.col("_lag_timestamp_ms").isNull()
 
     def prev(c: str):
@@ -134,7 +126,7 @@ def bucketed_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, bucket_
         n.alias("txn_count_lifetime"),
         prior_count.alias("prior_count"),
         avg.alias("avg_amount_prior"),
-        prior_sum.cast("double").alias("amount_total_prior"),
+        F.when(prior_count > 0, prior_sum).alias("amount_total_prior"),
         prev("country").alias("prev_country"),
         prev("latitude").alias("prev_latitude"),
         prev("longitude").alias("prev_longitude"),
@@ -155,15 +147,9 @@ def bucketed_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, bucket_
 
 def skew_aware_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, hot_rows: int = HOT_ROWS,
                         bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """Event-time features: sequential windows for normal accounts, buckets for hot ones.
-
-    The hot-account list is computed first (one small aggregate) and its
-    size checked before it is broadcast to split the table in two.
-    """
-    ids = busy_account_ids(txns, hot_rows)
-    rest = F.coalesce(~F.col(ACCOUNT).isin(ids), F.lit(True))
-    normal = event_time_features(txns.where(rest) if ids else txns, cfg)
-    if not ids:
+    """Event-time features: one window per normal account, one per bucket of busy ones."""
+    rest, busy = split_busy(txns, hot_rows)
+    normal = event_time_features(rest, cfg)
+    if busy is None:
         return normal
-    busy = bucketed_features(txns.where(F.col(ACCOUNT).isin(ids)), cfg, bucket_ms)
-    return normal.unionByName(busy.select(*normal.columns))
+    return normal.unionByName(bucketed_features(busy, cfg, bucket_ms).select(*normal.columns))

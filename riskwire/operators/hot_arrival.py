@@ -20,8 +20,7 @@ sequence (``seq // chunk_seq``) and every chunk is worked on by its own task:
   each), and each chunk is folded again from its carried buffer.
 
 Counts, previous locations, velocity and micro counts equal the sequential
-fold exactly. The running total behind the average is exact decimal
-arithmetic instead of sequential double addition, as for event-time buckets.
+fold exactly, and so does the running total behind the average (``ordered_totals``).
 """
 
 from __future__ import annotations
@@ -37,7 +36,8 @@ from ..config import DEFAULT_CONFIG, MS_PER_HOUR, RuleConfig
 from ..functions.numeric import haversine_km
 from .buffer import ArrivalBuffer, fold_column_names
 from .features import ACCOUNT, arrival_features
-from .hot_accounts import EXACT, HOT_ROWS, busy_account_ids
+from .hot_accounts import HOT_ROWS, split_busy
+from .ordered_totals import ordered_totals
 
 # Arrival sequence numbers per chunk of a busy account. The sequence is shared
 # by all accounts, so a chunk holds this account's share of the range.
@@ -69,23 +69,19 @@ def chunk_column(chunk_seq: int) -> F.Column:
 
 
 def chunked_history(rows: DataFrame) -> DataFrame:
-    """Lifetime count, exact prior total and previous location per arrival.
+    """Lifetime count, in-order prior total and previous location per arrival.
 
     ``rows`` carries ``_chunk``; copies (same ``seq``) must already be gone.
     """
     key = [ACCOUNT, "_chunk"]
     w = Window.partitionBy(*key).orderBy("seq")
-    exact_amount = F.col("amount").cast(EXACT)
     staged = rows.select(
         "*",
         F.row_number().over(w).cast("long").alias("_local_n"),
-        F.coalesce(F.sum(exact_amount).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0).cast(EXACT)).alias("_local_sum"),
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in _LOC],
     )
     summary = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(exact_amount).alias("_sum"),
         F.max_by(F.struct(*[F.col(c) for c in _LOC]), F.col("seq")).alias("_last"),
     )
     across = Window.partitionBy(ACCOUNT).orderBy("_chunk")
@@ -93,15 +89,15 @@ def chunked_history(rows: DataFrame) -> DataFrame:
     carry = summary.select(
         *key,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry_n"),
-        F.coalesce(F.sum("_sum").over(earlier), F.lit(0).cast(EXACT)).alias("_carry_sum"),
         F.lag("_last").over(across).alias("_carry_last"),
     )
-    joined = staged.join(carry, key, "left")
+    totals = ordered_totals(rows, F.col("_chunk"), ["seq"])
+    joined = staged.join(carry, key, "left").join(totals, [ACCOUNT, "seq"])
 
     n = (F.col("_carry_n") + F.col("_local_n")).cast("long")
     prior_count = n - 1
-    prior_sum = F.col("_carry_sum") + F.col("_local_sum")
-    avg = F.when(prior_count > 0, prior_sum.cast("double") / prior_count.cast("double")).otherwise(F.col("amount"))
+    prior_sum = F.col("amount_total_prior")
+    avg = F.when(prior_count > 0, prior_sum / prior_count.cast("double")).otherwise(F.col("amount"))
     first_local = F.col("_local_n") == 1
 
     def prev(c: str):
@@ -112,7 +108,7 @@ def chunked_history(rows: DataFrame) -> DataFrame:
         n.alias("txn_count_lifetime"),
         prior_count.alias("prior_count"),
         avg.alias("avg_amount_prior"),
-        prior_sum.cast("double").alias("amount_total_prior"),
+        F.when(prior_count > 0, prior_sum).alias("amount_total_prior"),
         *[prev(c).alias(f"prev_{c}") for c in _LOC],
     )
     dt = F.col("timestamp_ms") - F.col("prev_timestamp_ms")
@@ -284,17 +280,14 @@ def skew_aware_arrival_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFI
                                 extra_settings: Sequence[tuple[int, int, float]] = ()) -> DataFrame:
     """Arrival-order features: one fold per account, chunked folds for busy ones.
 
-    Rows are taken in ``seq`` order and rows stored twice count once. The
-    busy-account list is a small aggregate, size-checked before it is
-    broadcast to split the table in two; ``hot_rows=None`` skips the split.
+    Rows are taken in ``seq`` order and rows stored twice count once.
+    ``hot_rows=None`` skips the split.
     """
     if hot_rows is None:
         return arrival_features(txns, cfg, order=("seq",), copy_key="seq", extra_settings=extra_settings)
-    ids = busy_account_ids(txns, hot_rows)
-    rest = F.coalesce(~F.col(ACCOUNT).isin(ids), F.lit(True))
-    normal = arrival_features(txns.where(rest) if ids else txns, cfg,
-                              order=("seq",), copy_key="seq", extra_settings=extra_settings)
-    if not ids:
+    rest, busy = split_busy(txns, hot_rows)
+    normal = arrival_features(rest, cfg, order=("seq",), copy_key="seq", extra_settings=extra_settings)
+    if busy is None:
         return normal
-    busy = chunked_arrival_features(txns.where(F.col(ACCOUNT).isin(ids)), cfg, chunk_seq, extra_settings)
-    return normal.unionByName(busy.select(*normal.columns))
+    split = chunked_arrival_features(busy, cfg, chunk_seq, extra_settings)
+    return normal.unionByName(split.select(*normal.columns))
