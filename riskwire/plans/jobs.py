@@ -15,6 +15,7 @@ from ..operators.reports import grade, pattern_counts, traffic_summary
 from ..operators.scoring import alerts, score_records, score_transactions_arrival
 from ..schemas import ALERT_COLUMNS, SCORED_COLUMNS
 from ..sources.records import distinct_records, parse_transactions, with_validation
+from ..sources.tables import rejected_transactions
 
 # Header values written with every published record.
 SOURCE_NAME = "transaction-generator"
@@ -77,7 +78,7 @@ def score_table_job(spark: SparkSession, txns: DataFrame, out_root: str,
 
     Writes the scores table (24 columns, Parquet) and the alert records
     (15-field JSON) under ``out_root``, overwriting a previous run's. Rows
-    lacking a required field get no score. The scored rows are checkpointed
+    lacking a required field get no score and are written to ``rejects``. The scored rows are checkpointed
     to the table first, and alerts are derived from the written table, so
     scoring runs once.
     """
@@ -88,7 +89,9 @@ def score_table_job(spark: SparkSession, txns: DataFrame, out_root: str,
     table = spark.read.parquet(scores_path)
     alerts(table).select(F.to_json(F.struct(*[F.col(c) for c in ALERT_COLUMNS])).alias("value")) \
         .write.mode("overwrite").text(alerts_path)
-    return {"scores": scores_path, "alerts": alerts_path}
+    rejects_path = posixpath.join(out_root, "rejects")
+    rejected_transactions(txns).write.mode("overwrite").parquet(rejects_path)
+    return {"scores": scores_path, "alerts": alerts_path, "rejects": rejects_path}
 
 
 def stage_counts(raw: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -147,9 +150,10 @@ def e2e_health_check(spark: SparkSession, raw: DataFrame, scores: DataFrame, com
     backlog = scoring_backlog(parsed, scores).select(
         F.lit("scoring_backlog").alias("check"), F.col("backlog").cast("double").alias("value"), "status"
     )
-    lag = consumer_lag(raw, commits).where(F.col("group_id") == group_id).select(
-        F.lit("consumer_lag").alias("check"), F.col("lag").cast("double").alias("value"), "status"
-    )
+    # A group without commits has read nothing that anyone can tell: that fails.
+    lag = consumer_lag(raw, commits).where(F.col("group_id") == group_id).agg(
+        F.max("lag").cast("double").alias("value"), F.coalesce(F.max("status"), F.lit("FAIL")).alias("status")
+    ).select(F.lit("consumer_lag").alias("check"), "value", "status")
     stored_alerts = scores.agg(F.count_if(F.col("fraud_detected")).alias("n")).select(
         F.lit("alerts_present").alias("check"), F.col("n").cast("double").alias("value"),
         F.when(F.col("n") > 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),

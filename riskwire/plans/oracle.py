@@ -37,6 +37,31 @@ FROM (SELECT account_id, max(risk_score) AS peak_risk,
 ORDER BY rank LIMIT 20
 """
 
+# A pause of more than half an hour between an account's alerts starts a case.
+ALERT_CASES_SQL = """
+WITH flagged AS (
+  SELECT *, timestamp_ms - lag(timestamp_ms) OVER (PARTITION BY account_id ORDER BY timestamp_ms) AS pause
+  FROM risk_scores WHERE fraud_detected),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause > 1800000) OVER (
+    PARTITION BY account_id ORDER BY timestamp_ms RANGE UNBOUNDED PRECEDING) AS n
+  FROM flagged)
+SELECT account_id, min(timestamp_ms) AS first_timestamp_ms, max(timestamp_ms) AS last_timestamp_ms,
+       count(DISTINCT transaction_id) AS alerts, count(DISTINCT card_id) AS cards, max(risk_score) AS peak_risk,
+       list_sort(list_distinct(flatten(list(list_transform(fraud_reasons, lambda r: split_part(r, ':', 1)))))) AS reason_codes,
+       list_sort(list(DISTINCT country)) AS countries
+FROM numbered GROUP BY account_id, n
+"""
+
+REJECTED_TRANSACTIONS_SQL = """
+SELECT DISTINCT *, list_filter([
+  CASE WHEN location.country IS NULL THEN 'country' END,
+  CASE WHEN location.latitude IS NULL THEN 'latitude' END,
+  CASE WHEN location.longitude IS NULL THEN 'longitude' END], lambda x: x IS NOT NULL) AS missing
+FROM card_txns
+WHERE location.country IS NULL OR location.latitude IS NULL OR location.longitude IS NULL
+"""
+
 CONFUSION_MATRIX_SQL = """
 SELECT l.is_fraud, l.fraud_detected, count(s.transaction_id) AS rows
 FROM (VALUES (true, true), (true, false), (false, true), (false, false)) AS l(is_fraud, fraud_detected)
@@ -444,6 +469,8 @@ FROM behind GROUP BY group_id
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "alert_cases": ALERT_CASES_SQL,
+    "rejected_transactions": REJECTED_TRANSACTIONS_SQL,
     "fraud_by_country": FRAUD_BY_COUNTRY_SQL,
     "account_risk_profile": ACCOUNT_RISK_PROFILE_SQL,
     "recent_fraud": RECENT_FRAUD_SQL,

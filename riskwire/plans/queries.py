@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG
 from ..functions.timefmt import event_ts
-from ..operators import backtest, learn, offsets, reports, rules, scores_table
+from ..operators import backtest, cases, learn, offsets, reports, rules, scores_table
 from ..operators.hot_arrival import skew_aware_arrival_features
 from ..operators.hot_accounts import skew_aware_features
 from ..operators.scoring import (
@@ -427,6 +427,21 @@ def stored_detection_by_pattern(spark: SparkSession, d: str) -> DataFrame:
     return reports.stored_detection_by_pattern(_scores(spark, d))
 
 
+def alert_cases(spark: SparkSession, d: str) -> DataFrame:
+    """Each account's stored alerts grouped into cases, so one attack is reviewed once."""
+    return cases.alert_cases(_scores(spark, d))
+
+
+def detection_latency(spark: SparkSession, d: str) -> DataFrame:
+    """How long transactions waited from being sent to being scored, per hour."""
+    return cases.detection_latency(_raw(spark, d), _scores(spark, d))
+
+
+def rejected_transactions(spark: SparkSession, d: str) -> DataFrame:
+    """Stored transactions that cannot be scored, with the fields they lack."""
+    return tables.rejected_transactions(_txns(spark, d))
+
+
 def approx_distinct_cards_by_country(spark: SparkSession, d: str) -> DataFrame:
     return reports.approx_distinct_cards_by_country(_txns(spark, d))
 

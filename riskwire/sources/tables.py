@@ -39,12 +39,15 @@ def scoreable(flat: DataFrame) -> DataFrame:
     )
 
 
-def rejects(flat: DataFrame) -> DataFrame:
-    """Rows set aside because a required field is missing."""
-    return flat.where(
-        F.col("country").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()
-        | F.col("account_id").isNull() | F.col("amount").isNull() | F.col("timestamp_ms").isNull()
-    )
+def rejected_transactions(txns: DataFrame) -> DataFrame:
+    """Stored rows without a place to score them by, as stored, with the fields they lack.
+
+    Only these rows are compared with each other to drop those stored twice.
+    """
+    missing = F.array_compact(F.array(*[
+        F.when(F.col(f"location.{n}").isNull(), F.lit(n)) for n in ("country", "latitude", "longitude")
+    ]))
+    return txns.withColumn("missing", missing).where(F.size("missing") > 0).distinct()
 
 
 def with_event_time(txns: DataFrame, ms_col: str = "timestamp_ms") -> DataFrame:
