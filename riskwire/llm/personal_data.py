@@ -68,19 +68,20 @@ class SpanModel:
     least: dict[str, float]
 
 
-def _matches(docs: DataFrame, name: str, pattern: str, hint: str) -> DataFrame:
-    """Add the matches of ``pattern`` in ``_text`` as ``value``, ``start`` and ``end``.
+def _matches(docs: DataFrame, name: str, pattern: str, hint: str, check: str) -> DataFrame:
+    """Add the matches ``m`` of ``pattern`` in ``_text`` that pass ``check``: value, start, end.
 
-    Starts follow from the lengths of the matches and of the texts between them,
-    counted in characters from 0.
+    Starts follow from the lengths of all matches and of the texts between them,
+    counted in characters from 0. Only passing matches are gathered, so a long text
+    full of plain numbers costs time in proportion to its length.
     """
     docs = docs.withColumn("_found", F.expr(f"if(contains(_text, '{hint}') or '{hint}' = '0', regexp_extract_all(_text, r'{pattern}', 0), array())"))
     empty = "cast(array() as array<struct<value:string,start:int,end:int>>)"
     return docs.withColumn(name, F.expr(
         f"if(size(_found) = 0, {empty}, aggregate(filter(zip_with(_found, split(_text, r'{pattern}', -1), "
-        "(m, g) -> named_struct('found', m, 'gap', length(g))), x -> x.found is not null), "
-        f"named_struct('at', 0, 'spans', {empty}), (s, x) -> named_struct('at', s.at + x.gap + length(x.found), 'spans', concat(s.spans, "
-        "array(named_struct('value', x.found, 'start', s.at + x.gap, 'end', s.at + x.gap + length(x.found))))), s -> s.spans))")).drop("_found")
+        "(m, g) -> named_struct('value', m, 'gap', length(g))), m -> m.value is not null), "
+        f"named_struct('at', 0, 'spans', {empty}), (s, m) -> named_struct('at', s.at + m.gap + length(m.value), 'spans', if({check}, concat(s.spans, "
+        "array(named_struct('value', m.value, 'start', s.at + m.gap, 'end', s.at + m.gap + length(m.value)))), s.spans)), s -> s.spans))")).drop("_found")
 
 
 def _strict_spans(docs: DataFrame, text: str) -> DataFrame:
@@ -88,21 +89,20 @@ def _strict_spans(docs: DataFrame, text: str) -> DataFrame:
     docs = docs.withColumn("_text", F.coalesce(F.col(text).cast("string"), F.lit("")))
     hints = {"email": "@", "ip": ".", "card": "0", "phone": "+"}
     for kind, pattern in STRICT.items():
-        docs = _matches(docs, f"_{kind}", pattern, hints[kind])
-    spans = [f"transform(filter(_{k}, m -> {CHECKS[k]}), m -> named_struct('kind', '{k}', 'start', m.start, 'end', m.end))" for k in KINDS]
+        docs = _matches(docs, f"_{kind}", pattern, hints[kind], CHECKS[kind])
+    spans = [f"transform(_{k}, m -> named_struct('kind', '{k}', 'start', m.start, 'end', m.end))" for k in KINDS]
     return docs.withColumn("base_spans", F.expr(f"concat({', '.join(spans)})")).drop(*[f"_{k}" for k in KINDS])
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
     """Add ``_wide``: candidates of the wide patterns with their features."""
     for name, pattern in WIDE.items():
-        docs = _matches(docs, f"_{name}", pattern, "@" if name == "address" else "0")
+        docs = _matches(docs, f"_{name}", pattern, *(("@", "true") if name == "address" else ("0", f"length({_DIGITS}) > 6")))
     kind = ("case when contains(m.value, '@') then 'email' when startswith(m.value, '+') then 'phone' "
             f"when size(split(m.value, r'\\.')) = 4 then 'ip' when length({_DIGITS}) > 12 then 'card' else 'phone' end")
     fields = ", ".join(f"'{k}', cast({v} as double)" for k, v in FEATURES.items())
     docs = docs.withColumn("_wide", F.expr(
-        f"transform(filter(concat({', '.join('_' + n for n in WIDE)}), m -> contains(m.value, '@') or length({_DIGITS}) > 6), "
-        f"m -> named_struct('kind', {kind}, 'start', m.start, 'end', m.end, {fields}))"))
+        f"transform(concat({', '.join('_' + n for n in WIDE)}), m -> named_struct('kind', {kind}, 'start', m.start, 'end', m.end, {fields}))"))
     return docs.drop(*[f"_{n}" for n in WIDE])
 
 
