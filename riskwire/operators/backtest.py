@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,14 @@ def _pick(choices: list, chance: Column, field: str, otherwise: Column) -> Colum
 
 def inject_attacks(txns: DataFrame, kinds: Sequence[str] = ATTACK_KINDS, every: int = 200,
                    seed: int = 0) -> DataFrame:
-    """Add labelled attack bursts after about one in ``every`` rows.
+    """The table with labelled attack bursts added (see ``attack_bursts``)."""
+    base, bursts = attack_bursts(txns, kinds, every, seed)
+    return base.unionByName(bursts)
+
+
+def attack_bursts(txns: DataFrame, kinds: Sequence[str] = ATTACK_KINDS, every: int = 200,
+                  seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The table's own rows, and labelled attack bursts after about one in ``every``.
 
     Anchors and every choice are drawn from a hash of ``(seed,
     transaction_id, position)``, so the result is the same however the table
@@ -62,7 +70,7 @@ def inject_attacks(txns: DataFrame, kinds: Sequence[str] = ATTACK_KINDS, every:
     """
     kinds = [k for k in ATTACK_KINDS if k in kinds]
     if not kinds:
-        return txns
+        return txns, txns.limit(0)
     tid = F.col("transaction_id")
     base = txns.withColumn("seq", F.col("seq") * F.lit(SEQ_STRIDE))
     anchor_pick = _unit(seed, tid, F.lit(-1))
@@ -140,7 +148,7 @@ def inject_attacks(txns: DataFrame, kinds: Sequence[str] = ATTACK_KINDS, every:
             for c in txns.columns
         ]
     )
-    return base.unionByName(injected)
+    return base, injected
 
 
 def scoreable_location() -> Column:
@@ -189,24 +197,31 @@ def variant_config(row: dict) -> RuleConfig:
     )
 
 
-# A variants table is a handful of settings; refuse anything that is not.
-MAX_VARIANTS = 256
+# Variants compared in one pass over the transactions; more take more passes.
+VARIANTS_PER_PASS = 64
 
 
 def rule_variant_backtest(txns: DataFrame, variants: DataFrame) -> DataFrame:
-    """Score the table under every rule variant in one pass and compare with labels.
+    """Score the table under every rule variant and compare with labels.
 
-    History is computed once in arrival order; the buffer fold runs once per
-    distinct (window, cap, micro amount) setting in the same pass; each
-    variant's flag is a column, and one aggregate counts all variants.
+    ``VARIANTS_PER_PASS`` variants share a pass, in which history is computed once
+    in arrival order.
     """
-    rows = [r.asDict() for r in variants.limit(MAX_VARIANTS + 1).collect()]
-    if len(rows) > MAX_VARIANTS:
-        raise ValueError(f"more than {MAX_VARIANTS} rule variants; split the backtest")
+    rows = [r.asDict() for r in variants.collect()]
     if not rows:
         counts = "scored long, flagged long, true_pos long, false_pos long, false_neg long"
         return txns.sparkSession.createDataFrame([], f"variant_id string, {counts}, precision double, recall double")
     configs = [(r["variant_id"], variant_config(r)) for r in rows]
+    passes = [_compare_variants(txns, configs[at:at + VARIANTS_PER_PASS]) for at in range(0, len(configs), VARIANTS_PER_PASS)]
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _compare_variants(txns: DataFrame, configs: list[tuple[str, RuleConfig]]) -> DataFrame:
+    """Counts per variant from one pass.
+
+    The buffer fold runs once per distinct (window, cap, micro amount) setting; each
+    variant's flag is a column, and one aggregate counts all variants.
+    """
     settings: list[tuple[int, int, float]] = []
     for _, cfg in configs:
         if cfg.fold_key not in settings:
@@ -278,6 +293,9 @@ def rescore_drift(stored: DataFrame, rescored: DataFrame) -> DataFrame:
     )
 
 
+CANARY_ACCOUNT = "ACC_TEST_VALIDATION"
+
+
 def canary_row(txns: DataFrame) -> DataFrame:
     """One known-fraud payment for a fresh account, after everything in ``txns``.
 
@@ -288,7 +306,7 @@ def canary_row(txns: DataFrame) -> DataFrame:
     bounds = txns.agg(F.max("timestamp_ms").alias("ts"), F.max("seq").alias("seq"))
     values = {
         "transaction_id": F.lit("CANARY-VALIDATION"),
-        "account_id": F.lit("ACC_TEST_VALIDATION"),
+        "account_id": F.lit(CANARY_ACCOUNT),
         "card_id": F.lit("CARD_TEST_VALIDATION"),
         "amount": F.lit(4999.99),
         "currency": F.lit("USD"),
@@ -314,9 +332,13 @@ def canary_row(txns: DataFrame) -> DataFrame:
 
 
 def canary_check(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, clock: Column | None = None) -> DataFrame:
-    """Score the table with a canary added in arrival order; return the canary's row."""
+    """The canary's row, scored in arrival order after the table's.
+
+    Only its own account's history counts, so no other account is scored.
+    """
     canary = canary_row(txns)
-    rows = scoreable(flatten_location(txns.unionByName(canary)))
+    own = txns.where(F.col("account_id") == F.lit(CANARY_ACCOUNT))
+    rows = scoreable(flatten_location(own.unionByName(canary)))
     feats = skew_aware_arrival_features(rows, cfg)
     scored = conform_scored(score_features(feats, cfg, clock), keep=["seq"])
     last = scored.where(F.col("transaction_id") == F.lit("CANARY-VALIDATION"))

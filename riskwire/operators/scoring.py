@@ -11,12 +11,16 @@ from pyspark.sql import types as T
 from ..config import DEFAULT_CONFIG, RuleConfig
 from ..schemas import ALERT_COLUMNS, SCORED_FIELDS
 from ..sources.tables import flatten_location, scoreable
-from .features import arrival_features, event_time_features
+from .features import event_time_features
 from .hot_accounts import HOT_ROWS, skew_aware_features
-from .hot_arrival import skew_aware_arrival_features
+from .hot_arrival import CHUNK_SEQ, skew_aware_arrival_features
 from .rules import apply_rules
 
 
+# Bits of an arrival number that hold a record's offset; its partition is above them.
+OFFSET_BITS = 44
+
+
 def wall_clock_ms() -> Column:
     """Scoring time in epoch milliseconds."""
     return F.unix_millis(F.current_timestamp())
@@ -101,10 +105,14 @@ def score_transactions_arrival(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG
 
 
 def score_records(parsed: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG,
-                  clock: Column | None = None) -> DataFrame:
-    """Score parsed topic records in offset order (one account, one partition).
+                  clock: Column | None = None, hot_rows: int | None = HOT_ROWS,
+                  chunk_offsets: int = CHUNK_SEQ) -> DataFrame:
+    """Score parsed topic records in (partition, offset) order.
 
-    Output: ``partition, offset`` plus the 24 scored columns.
+    Accounts with more than ``hot_rows`` records are folded in chunks of
+    ``chunk_offsets`` offsets over many tasks. Output: ``partition, offset`` plus
+    the 24 scored columns.
     """
-    feats = arrival_features(parsed, cfg, order=("partition", "offset"), copy_key=None)
+    arrival = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")
+    feats = skew_aware_arrival_features(parsed.withColumn("seq", arrival), cfg, hot_rows, chunk_offsets)
     return conform_scored(score_features(feats, cfg, clock), keep=["partition", "offset"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, RuleConfig
 from ..functions.jsonfmt import json_object
-from ..operators.backtest import canary_check, detection_check, inject_attacks
+from ..operators.backtest import attack_bursts, canary_check, detection_check
 from ..operators.offsets import consumer_lag
 from ..operators.reports import grade, pattern_counts, traffic_summary
 from ..operators.scoring import alerts, score_records, score_transactions_arrival
@@ -51,10 +51,12 @@ def publish_records_job(spark: SparkSession, txns: DataFrame, target: str | None
     """Publish the table as topic records and report traffic totals.
 
     With ``fmt="kafka"`` records go to the topic in ``options`` with an
-    idempotent, acks=all producer (retries cannot duplicate or lose a record)
-    and LZ4 batches; with a file format the records overwrite ``target``, so a
-    retried job replaces its output. Returns (records, traffic summary,
-    pattern counts).
+    idempotent, acks=all producer and LZ4 batches. A retried send neither loses nor
+    repeats a record, but a Spark task that runs again sends its records again. With
+    a file format the records overwrite ``target``, so a retried job replaces its
+    output; the totals then come from the written records and are kept beside them, in
+    ``<target>-traffic`` and ``<target>-patterns``. Returns (records, traffic
+    summary, pattern counts).
     """
     records = to_records(txns)
     if target is not None or fmt == "kafka":
@@ -69,6 +71,14 @@ def publish_records_job(spark: SparkSession, txns: DataFrame, target: str | None
             out.write.format("kafka").options(**opts).save()
         else:
             out.write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
+            written = spark.read.format(fmt).schema(out.schema).load(target)
+            labelled = written.select("value", (F.get_json_object("value", "$.is_fraud") == "true").alias("is_fraud"),
+                                      F.col("headers")[0]["value"].alias("fraud_pattern"))
+            totals = []
+            for name, total in (("traffic", traffic_summary(labelled)), ("patterns", pattern_counts(labelled))):
+                total.write.mode("overwrite").parquet(f"{target}-{name}")
+                totals.append(spark.read.parquet(f"{target}-{name}"))
+            return written, *totals
     return records.select("key", "value", "headers"), traffic_summary(records), pattern_counts(records)
 
 
@@ -176,7 +186,6 @@ def attack_backtest_job(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, every
                         seed: int = 0) -> DataFrame:
     """Inject labelled attack bursts, score the result in arrival order, and
     report expected, detected and missed injected transactions per pattern."""
-    injected = inject_attacks(txns, every=every, seed=seed)
-    scored = score_transactions_arrival(injected, cfg, F.lit(0).cast("long"))
-    new_rows = injected.join(txns.select("transaction_id").distinct(), "transaction_id", "left_anti")
-    return detection_check(new_rows, alerts(scored))
+    base, bursts = attack_bursts(txns, every=every, seed=seed)
+    scored = score_transactions_arrival(base.unionByName(bursts), cfg, F.lit(0).cast("long"))
+    return detection_check(bursts, alerts(scored))

@@ -154,8 +154,9 @@ def state_expiry(spark: SparkSession, d: str) -> DataFrame:
     least 24 h older than the newest event of the input; lifetime count and
     total (added in arrival order) are kept.
     """
-    feats = skew_aware_arrival_features(prepare_table(_txns(spark, d)))
-    newest = feats.agg(F.max("timestamp_ms").alias("t")).first()["t"]
+    rows = prepare_table(_txns(spark, d))
+    feats = skew_aware_arrival_features(rows)
+    newest = rows.agg(F.max("timestamp_ms").alias("t")).first()["t"]
     total = F.coalesce(F.col("amount_total_prior"), F.lit(0.0)) + F.col("amount")
     last = feats.groupBy("account_id").agg(
         F.max_by(
@@ -239,7 +240,8 @@ def canary_check(spark: SparkSession, d: str) -> DataFrame:
 
 def _run_stream(spark: SparkSession, d: str, label: str, keep_offsets: bool = False):
     source = RecordSource(fmt="parquet", path=posixpath.join(d, "txn_records.parquet"))
-    return run_pipeline(spark, source, run_dir(spark, label), keep_offsets=keep_offsets)
+    return run_pipeline(spark, source, run_dir(spark, label), keep_offsets=keep_offsets,
+                        idle_ttl_ms=DEFAULT_CONFIG.idle_ttl_ms)
 
 
 def score_stream(spark: SparkSession, d: str) -> DataFrame:
@@ -259,7 +261,7 @@ def with_watermark(spark: SparkSession, d: str) -> DataFrame:
     from ..streaming.scorer import with_watermark as attach
 
     src = posixpath.join(d, "card_txns.parquet")
-    stream = read_stream_files(spark, src, _txns(spark, d).schema, maxFilesPerTrigger=1)
+    stream = read_stream_files(spark, src, _txns(spark, d).schema)
     marked = attach(stream.select("transaction_id", "account_id", "amount", "timestamp_ms", "seq"))
     out = run_dir(spark, "with_watermark")
     q = (marked.writeStream.format("parquet").option("path", posixpath.join(out, "rows"))
@@ -271,7 +273,7 @@ def with_watermark(spark: SparkSession, d: str) -> DataFrame:
 def alert_counts_per_minute(spark: SparkSession, d: str) -> DataFrame:
     """Per-minute scored and alert counts, computed by a streaming aggregation."""
     src = posixpath.join(d, "risk_scores.parquet")
-    stream = read_stream_files(spark, src, _scores(spark, d).schema, maxFilesPerTrigger=1)
+    stream = read_stream_files(spark, src, _scores(spark, d).schema)
     counts = reports_stream_minutes(stream)
     out = run_dir(spark, "alert_counts_per_minute")
     target = posixpath.join(out, "counts")
@@ -304,8 +306,8 @@ def score_table_job(spark: SparkSession, d: str) -> DataFrame:
 def publish_records_job(spark: SparkSession, d: str) -> DataFrame:
     """Publish the transactions as keyed JSON records (to files here)."""
     target = posixpath.join(run_dir(spark, "publish_records_job"), "records")
-    jobs.publish_records_job(spark, _txns(spark, d), target=target)
-    return spark.read.parquet(target)
+    records, _, _ = jobs.publish_records_job(spark, _txns(spark, d), target=target)
+    return records
 
 
 def traffic_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -322,7 +324,7 @@ def stage_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scoring_backlog(spark: SparkSession, d: str) -> DataFrame:
-    return jobs.scoring_backlog(rec.parse_transactions(_raw(spark, d)), _scores(spark, d))
+    return jobs.scoring_backlog(rec.parse_transactions(_raw(spark, d), columns=["transaction_id"]), _scores(spark, d))
 
 
 def e2e_health_check(spark: SparkSession, d: str) -> DataFrame:
@@ -374,11 +376,11 @@ def late_row_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def busiest_accounts(spark: SparkSession, d: str) -> DataFrame:
-    return reports.busiest_accounts(rec.parse_transactions(_raw(spark, d)))
+    return reports.busiest_accounts(rec.parse_transactions(_raw(spark, d), columns=["account_id", "timestamp_ms"]))
 
 
 def redelivery_report(spark: SparkSession, d: str) -> DataFrame:
-    return reports.redelivery_report(rec.parse_transactions(_raw(spark, d)))
+    return reports.redelivery_report(rec.parse_transactions(_raw(spark, d), columns=["transaction_id"]))
 
 
 # --- reports on the scores table --------------------------------------------

@@ -30,8 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for written tables and stream checkpoints.
 
     This is ``spark.checkpoint.dir`` as the session names it. When a session
-    sets none, the SQL warehouse is used: like the checkpoint folder, it is
-    configured on shared storage in a cluster deployment.
+    sets none, the SQL warehouse is used, unless that is a local folder of one
+    machine of a cluster.
     """
     conf = spark.conf
     for key in ("spark.checkpoint.dir",):
@@ -41,7 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint
-    return conf.get("spark.sql.warehouse.dir")
+    warehouse = conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return warehouse
 
 
 def run_dir(spark: SparkSession, label: str) -> str:

@@ -13,6 +13,7 @@ all checks are JVM-side column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,10 @@ from ..session import read_stream_files
 
 RECORD_COLUMNS = ["partition", "offset", "topic", "key", "value", "timestamp", "headers"]
 
+# Records of a topic that one micro-batch takes unless the source's options say otherwise.
+# It bounds what a busy account brings into one task.
+RECORDS_PER_BATCH = 2_000_000
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -47,7 +52,8 @@ def read_raw(spark: SparkSession, source: RecordSource, streaming: bool = False)
     """Read raw records as a batch or a stream, in the record shape."""
     reader = spark.readStream if streaming else spark.read
     if source.fmt == "kafka":
-        opts = {"startingOffsets": "earliest", **source.options}
+        limit = {"maxOffsetsPerTrigger": RECORDS_PER_BATCH} if streaming else {}
+        opts = {"startingOffsets": "earliest", **limit, **source.options}
         df = reader.format("kafka").options(**opts).load()
         return df.select(
             F.col("partition").cast("int").alias("partition"),
@@ -178,22 +184,22 @@ def with_validation(records: DataFrame) -> DataFrame:
     )
 
 
-def typed_fields(fields: Column) -> list[Column]:
-    """The 20 transaction fields typed from the parsed value, in parsed order."""
+def typed_fields(fields: Column, names: Sequence[str] = PARSED_ORDER) -> list[Column]:
+    """Transaction fields typed from the parsed value; all 20, in parsed order, if not named."""
     types = dict(RAW_FIELDS)
-    return [_typed(fields, n, types[n]) for n in PARSED_ORDER]
+    return [_typed(fields, n, types[n]) for n in names]
 
 
-def parse_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_transactions(raw: DataFrame, dedupe: bool = True, columns: Sequence[str] = PARSED_ORDER) -> DataFrame:
     """Typed transaction rows of the valid records, keyed by (partition, offset).
 
-    Retried sends (same transaction at a later offset) stay separate rows.
+    Retried sends (same transaction at a later offset) stay separate rows. Copies of
+    one record go after parsing, so only ``columns`` are shuffled, not the JSON text.
     """
-    records = distinct_records(raw) if dedupe else raw
-    checked = with_validation(records)
-    return checked.where(F.col("error_kind").isNull()).select(
-        "partition", "offset", *typed_fields(F.col("_f"))
+    valid = with_validation(raw).where(F.col("error_kind").isNull()).select(
+        "partition", "offset", *typed_fields(F.col("_f"), columns)
     )
+    return valid.distinct() if dedupe else valid
 
 
 def dead_letters(raw: DataFrame, dedupe: bool = True) -> DataFrame:

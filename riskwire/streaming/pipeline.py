@@ -26,6 +26,8 @@ from .scorer import score_stream, with_watermark
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 @dataclass(frozen=True)
 class PipelinePaths:
@@ -124,8 +126,16 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
         w = df.writeStream.foreachBatch(writer).option(
             "checkpointLocation", posixpath.join(paths.checkpoints, name)
         )
-        w = w.trigger(availableNow=True) if trigger == "availableNow" else w.trigger(processingTime=trigger)
-        return w.start()
+        if trigger != "availableNow":
+            return w.trigger(processingTime=trigger).start()
+        # Idle expiry asks for another batch after each one, with or without records,
+        # so a bounded run would never end. A query keeps the settings it starts with.
+        before = spark.conf.get(NO_DATA_BATCHES)
+        spark.conf.set(NO_DATA_BATCHES, "false")
+        try:
+            return w.trigger(availableNow=True).start()
+        finally:
+            spark.conf.set(NO_DATA_BATCHES, before)
 
     queries = [start(scored, fan_out(paths, keep_offsets), "scores"), start(dead, dead_letter_writer(paths), "dead_letters")]
     if trigger == "availableNow":
