@@ -1,13 +1,13 @@
 """Find passages of documents that copy or paraphrase benchmark items.
 
-Word n-grams of the items are the seeds. Of its seeds that
-occur in documents, each item keeps the rarer half, however common those are, so an item that leaked
-everywhere is still looked for. Where a document holds a kept seed, the words
-around it are aligned with the item by the Smith-Waterman algorithm. The best
+Word n-grams of the items are the seeds. Wherever a document holds one, the words
+around it are aligned with the item by the Smith-Waterman algorithm. The
 local score, as a share of a perfect copy's, decides; so edits, gaps and changed
-case or punctuation lower the score instead of hiding the copy.
+case or punctuation lower the score instead of hiding the copy. An item is only
+aligned with documents that hold enough of its words to reach the score at all,
+which keeps common phrases cheap and loses nothing.
 
-Documents are read twice, in place, and never shuffled. Items go to every task
+Documents are read in place and never shuffled. Items go to every task
 in groups of at most ``GROUP_BYTES`` of text; more items take more passes.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from .hashing import ALNUM, blocks, hash_words, shingle_hashes
+from .hashing import ALNUM, Words, blocks, hash_words, shingle_hashes
 from .texts import with_text
 
 SEED_WORDS = 4
@@ -45,6 +45,39 @@ def local_alignment(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _disjoint(item: np.ndarray, words: np.ndarray, least: float) -> list[tuple[int, int, int]]:
+    out, left = [], [(0, len(words))]
+    while left:
+        low, high = left.pop()
+        if MATCH * min(high - low, int(np.isin(item, words[low:high]).sum())) < least:
+            continue
+        score, end = local_alignment(item, words[low:high])
+        if score >= max(1, least):
+            _, back = local_alignment(item[::-1], words[low:low + end][::-1])
+            out.append((low + end - back, low + end, score))
+            left += [(low, low + end - back), (low + end, high)]
+    return sorted(out)
+
+
+def passages(item: np.ndarray, words: np.ndarray, least: float) -> list[tuple[int, int, int]]:
+    """Start, end and score of the disjoint passages of ``words`` that score at least ``least``.
+
+    Any number of copies takes linear time: ``words`` is searched in windows. No
+    passage is longer than three items, as each word beyond its matches costs 1.
+    """
+    out, low, longest = [], 0, 3 * len(item)
+    while low < len(words):
+        high = low + 3 * longest
+        found = [(low + s, low + e, score) for s, e, score in _disjoint(item, words[low:high], least)]
+        if high >= len(words):
+            return out + found
+        # What may go on behind the window is left to the next one.
+        whole = [f for f in found if f[0] < high - longest]
+        out += whole
+        low = max([high - longest, *(f[1] for f in whole)])
+    return out
+
+
 class _Items:
     """Seeds and words of a group of items."""
 
@@ -57,16 +90,6 @@ class _Items:
         self.seeds = grams[self.at]
         self.owner = np.searchsorted(self.bounds, self.at, "right") - 1
 
-    def keep_rare(self, docs: np.ndarray) -> None:
-        """Of each item's seeds found in ``docs`` documents, keep the rarer half."""
-        keep = np.zeros(len(self.seeds), bool)
-        order = np.argsort(self.owner, kind="stable")
-        order = order[docs[order] > 0]
-        for own in np.split(order, np.flatnonzero(np.diff(self.owner[order])) + 1):
-            if len(own):
-                keep[own] = docs[own] <= np.median(docs[own])
-        self.at, self.seeds, self.owner = self.at[keep], self.seeds[keep], self.owner[keep]
-
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a position in ``grams`` and a seed with the same hash."""
         first, last = np.searchsorted(self.seeds, grams, "left"), np.searchsorted(self.seeds, grams, "right")
@@ -83,31 +106,28 @@ def _documents(batches):
             yield piece.column("doc_id").to_pylist(), words, *shingle_hashes(words, SEED_WORDS)
 
 
+def _reachable(known: _Items, doc: np.ndarray, item: np.ndarray, words: Words, least: float) -> np.ndarray:
+    """Whether each document, sorted, holds enough words of its item to reach the score."""
+    out = np.zeros(len(doc), bool)
+    sizes = np.diff(known.bounds)
+    for own in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(doc)) + 1):
+        if len(own):
+            size = sizes[item[own]]
+            first = np.cumsum(size) - size
+            places = np.arange(size.sum()) + np.repeat(known.bounds[item[own]] - first, size)
+            held = np.isin(known.words[places], words.hashes[words.bounds[doc[own[0]]]:words.bounds[doc[own[0]] + 1]])
+            out[own] = np.add.reduceat(held, first, dtype=np.int64) >= least * size
+    return out
+
+
 def _group_leaks(docs: DataFrame, items: _Items, least: float, schema: str) -> DataFrame:
-    context = docs.sparkSession.sparkContext
     if not len(items.seeds):
         return docs.sparkSession.createDataFrame([], schema)
-    every = context.broadcast(items)
-
-    def count(batches):
-        total = np.zeros(len(every.value.seeds), np.int64)
-        for _, words, grams, valid in _documents(batches):
-            grams = np.flatnonzero(valid), grams[valid]
-            at, seed = every.value.hits(grams[1])
-            doc = np.searchsorted(words.bounds, grams[0][at], "right")
-            total += np.bincount(np.unique(np.stack([doc, seed]), axis=1)[1], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["seed", "docs"])
-
-    rows = docs.mapInArrow(count, "seed long, docs long").groupBy("seed").agg(F.sum("docs").alias("docs")).toArrow()
-    found = np.zeros(len(items.seeds), np.int64)
-    found[np.asarray(rows["seed"])] = np.asarray(rows["docs"])
-    items.keep_rare(found)
-    rare = context.broadcast(items)
+    every = docs.sparkSession.sparkContext.broadcast(items)
     names = ["doc_id", "item_id", "start_word", "end_word", "score"]
 
     def align(batches):
-        known = rare.value
+        known = every.value
         for ids, words, grams, valid in _documents(batches):
             places = np.flatnonzero(valid)
             at, seed = known.hits(grams[places])
@@ -116,23 +136,21 @@ def _group_leaks(docs: DataFrame, items: _Items, least: float, schema: str) -> D
             # Where the item would begin if the passage were a plain copy.
             begin = at - (known.at[seed] - known.bounds[item])
             order = np.lexsort((begin, item, doc))
+            doc, item, begin = doc[order], item[order], begin[order]
+            first = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(item) != 0)])) if len(doc) else order
+            last = np.append(first[1:], len(doc))
             out = []
-            k = 0
-            while k < len(order):
-                i = order[k]
-                own = known.words[known.bounds[item[i]]:known.bounds[item[i] + 1]]
-                low = high = begin[i]
-                while k < len(order) and doc[order[k]] == doc[i] and item[order[k]] == item[i] and begin[order[k]] <= high + len(own):
-                    high = begin[order[k]]
-                    k += 1
+            for k in np.flatnonzero(_reachable(known, doc[first], item[first], words, least)):
+                d, i, starts = doc[first[k]], item[first[k]], begin[first[k]:last[k]]
+                own = known.words[known.bounds[i]:known.bounds[i + 1]]
                 slack = len(own) // 2 + SEED_WORDS
-                low = max(words.bounds[doc[i]], low - slack)
-                passage = words.hashes[low:min(words.bounds[doc[i] + 1], high + len(own) + slack)]
-                score, end = local_alignment(own, passage)
-                if score >= least * MATCH * len(own):
-                    _, back = local_alignment(own[::-1], passage[:end][::-1])
-                    low -= words.bounds[doc[i]]
-                    out.append((ids[doc[i]], known.ids[item[i]], low + end - back, low + end, score / (MATCH * len(own))))
+                # Stretches that overlap are searched as one, so no passage is found twice.
+                for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(own) + 2 * slack) + 1):
+                    low = max(words.bounds[d], near[0] - slack)
+                    high = min(words.bounds[d + 1], near[-1] + len(own) + slack)
+                    for start, end, score in passages(own, words.hashes[low:high], least * MATCH * len(own)):
+                        start, end = int(low + start - words.bounds[d]), int(low + end - words.bounds[d])
+                        out.append((ids[d], known.ids[i], start, end, score / (MATCH * len(own))))
             if out:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in out], arrow)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskwire.llm.benchmark_leaks import drop_leaking, find_leaks, local_alignment
+from riskwire.llm.benchmark_leaks import drop_leaking, find_leaks, local_alignment, passages
 from riskwire.llm.licences import find_licences, fit_licences
 from riskwire.llm.personal_data import find_spans, fit_spans, mask_personal_data
 from riskwire.llm.source_mix import mix_sources, plan_mix, split_quotas, weighted_targets
@@ -126,6 +126,24 @@ def test_leaks_survive_edits_and_common_passages(spark):
     assert find_leaks(docs, bench.limit(0)).count() == 0 and find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_an_edited_copy_is_found_beside_exact_ones(spark):
+    r = rng(13)
+    item = sentence(r, 40)
+    parts = item.split()
+    for i in range(3, 40, 5):
+        parts[i] = f"x{i}"
+    near = " ".join(parts)
+    texts = [item, f"{sentence(r, 50)} {near} {sentence(r, 50)}", f"{item} {sentence(r, 30)} {near}"]
+    found = find_leaks(table(spark, texts), spark.createDataFrame([(0, item)], "item_id long, text string")).collect()
+    assert sorted((x.doc_id, x.start_word) for x in found) == [(0, 0), (1, 50), (2, 0), (2, 70)]
+
+
+def test_every_copy_in_a_long_text_is_found_once():
+    item = np.arange(20)
+    copies = passages(item, np.concatenate([np.append(item, [99] * (k % 7)) for k in range(200)]), 20)
+    assert len(copies) == 200 and {(e - s, score) for s, e, score in copies} == {(20, 40)}
+
+
 def test_alignment_equals_the_full_table():
     r = np.random.default_rng(12)
     for _ in range(40):
