@@ -5,7 +5,8 @@ around it are aligned with the item by the Smith-Waterman algorithm. The
 local score, as a share of a perfect copy's, decides; so edits, gaps and changed
 case or punctuation lower the score instead of hiding the copy. An item is only
 aligned with documents that hold enough of its words to reach the score at all,
-which keeps common phrases cheap and loses nothing.
+which keeps common phrases cheap and loses nothing. Long items are also aligned in
+overlapping pieces, so a copy of one paragraph of a reading passage is found.
 
 Documents are read in place and never shuffled. Items go to every task
 in groups of at most ``GROUP_BYTES`` of text; more items take more passes.
@@ -25,6 +26,8 @@ from .texts import with_text
 SEED_WORDS = 4
 LEAST_SCORE = 0.5
 GROUP_BYTES = 16 << 20
+# Longer items are also searched in pieces of this size that begin every half piece.
+PIECE_WORDS = 100
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 LEAKS = "doc_id {0}, item_id {1}, start_word int, end_word int, score double"
@@ -78,13 +81,37 @@ def passages(item: np.ndarray, words: np.ndarray, least: float) -> list[tuple[in
     return out
 
 
+def joined(found: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    """Passages without overlaps: overlapping ones become one with the best score."""
+    out: list[tuple[int, int, float]] = []
+    for start, end, score in sorted(found):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1]), max(score, out[-1][2])
+        else:
+            out.append((start, end, score))
+    return out
+
+
 class _Items:
-    """Seeds and words of a group of items."""
+    """Seeds and words of a group of items and of the pieces of long ones.
+
+    Piece ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]`` and belongs to
+    item ``item[i]``; an item's first piece is the whole item.
+    """
 
     def __init__(self, ids: list, texts: pa.Array):
         words = hash_words(texts, ALNUM)
+        pieces = []
+        for i, (start, end) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True)):
+            pieces.append((i, start, end))
+            if end - start > PIECE_WORDS:
+                last = end - PIECE_WORDS
+                pieces += [(i, at, at + PIECE_WORDS) for at in [*range(start, last, PIECE_WORDS // 2), last]]
+        hashes = np.concatenate([words.hashes[:0], *(words.hashes[s:e] for _, s, e in pieces)])
+        words = Words(hashes, np.cumsum([0, *(e - s for _, s, e in pieces)]))
         grams, valid = shingle_hashes(words, SEED_WORDS)
         self.ids, self.words, self.bounds = ids, words.hashes, words.bounds
+        self.item = np.array([i for i, _, _ in pieces], np.int64)
         self.at = np.flatnonzero(valid)
         self.at = self.at[np.argsort(grams[self.at], kind="stable")]
         self.seeds = grams[self.at]
@@ -139,7 +166,7 @@ def _group_leaks(docs: DataFrame, items: _Items, least: float, schema: str) -> D
             doc, item, begin = doc[order], item[order], begin[order]
             first = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(item) != 0)])) if len(doc) else order
             last = np.append(first[1:], len(doc))
-            out = []
+            found: dict[tuple[int, int], list] = {}
             for k in np.flatnonzero(_reachable(known, doc[first], item[first], words, least)):
                 d, i, starts = doc[first[k]], item[first[k]], begin[first[k]:last[k]]
                 own = known.words[known.bounds[i]:known.bounds[i + 1]]
@@ -150,7 +177,8 @@ def _group_leaks(docs: DataFrame, items: _Items, least: float, schema: str) -> D
                     high = min(words.bounds[d + 1], near[-1] + len(own) + slack)
                     for start, end, score in passages(own, words.hashes[low:high], least * MATCH * len(own)):
                         start, end = int(low + start - words.bounds[d]), int(low + end - words.bounds[d])
-                        out.append((ids[d], known.ids[i], start, end, score / (MATCH * len(own))))
+                        found.setdefault((int(d), int(known.item[i])), []).append((start, end, score / (MATCH * len(own))))
+            out = [(ids[d], known.ids[i], *passage) for (d, i), own in found.items() for passage in joined(own)]
             if out:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in out], arrow)
 
@@ -166,6 +194,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) ->
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``. Words
     are counted from 0 as runs of letters and digits, and ``end_word`` is exclusive.
+    ``score`` is 1 for a perfect copy of the item or of a piece of ``PIECE_WORDS`` words.
     Null and empty texts match nothing; nor do items of fewer than ``SEED_WORDS``
     words, which can't be told from chance. Repeated rows give repeated results.
     """

@@ -138,6 +138,15 @@ def test_an_edited_copy_is_found_beside_exact_ones(spark):
     assert sorted((x.doc_id, x.start_word) for x in found) == [(0, 0), (1, 50), (2, 0), (2, 70)]
 
 
+def test_a_copied_part_of_a_long_item_is_found(spark):
+    r = rng(14)
+    item = sentence(r, 300)
+    part = " ".join(item.split()[70:210])
+    texts = [f"{sentence(r, 40)} {part} {sentence(r, 40)}", item, sentence(r, 400)]
+    found = find_leaks(table(spark, texts), spark.createDataFrame([(0, item)], "item_id long, text string")).collect()
+    assert sorted((x.doc_id, x.start_word, x.end_word, x.score) for x in found) == [(0, 40, 180, 1.0), (1, 0, 300, 1.0)]
+
+
 def test_every_copy_in_a_long_text_is_found_once():
     item = np.arange(20)
     copies = passages(item, np.concatenate([np.append(item, [99] * (k % 7)) for k in range(200)]), 20)
