@@ -82,6 +82,23 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert (got[25].start_word, got[25].end_word) == (0, 55)
 
 
+def test_a_passage_of_common_phrases_is_found(spark):
+    r = rng(6)
+    passage = sentence(r, 60).split()
+    phrases = [[f"{sentence(r, 30)} {' '.join(passage[i:i + 14])} {sentence(r, 30)}" for i in range(0, 55, 5) for _ in range(10)] for _ in range(2)]
+    texts = phrases[0] + [f"{sentence(r, 20)} {' '.join(passage)} {sentence(r, 20)}" for _ in range(2)] + phrases[1]
+    found = {(x.doc_id, x.partner_id) for x in repeated_passages(table(spark, texts)).collect()}
+    assert {(110, 111), (111, 110)} <= found
+
+
+def test_every_source_of_a_passage_is_a_partner(spark):
+    r = rng(7)
+    parts = [sentence(r, 35) for _ in range(3)]
+    texts = [f"{sentence(r, 40)} {p} {sentence(r, 40)}" for p in parts] + [" ".join(parts)]
+    found = repeated_passages(table(spark, texts)).collect()
+    assert sorted((x.doc_id, x.partner_id) for x in found) == [(3, 0), (3, 1), (3, 2)]
+
+
 def test_chains_equal_a_search_over_all_pairs():
     r = np.random.default_rng(3)
     for _ in range(50):
