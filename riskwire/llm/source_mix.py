@@ -1,6 +1,6 @@
 """Mix documents of several sources to target sizes, dealt over output shards.
 
-1. Each source's documents fall into blocks by a hash of their id. The number of
+1. Each source's documents fall into blocks by a hash of their id and text. The number of
    blocks is bounded, whatever the input size, so their word counts fit the driver.
 2. A source's target is filled with blocks in random order. Every full pass
    takes all its blocks; the last pass takes each next block that still fits.
@@ -76,20 +76,16 @@ def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -
     return np.concatenate([split_quotas(drawn, left, random), split_quotas(quotas - drawn, shards - left, random)])
 
 
-def plan_mix(docs: DataFrame, targets: Callable[[list[int]], list[float]] = weighted_targets, shards: int = 64,
-             seed: int = 11) -> DataFrame:
-    """Add to ``doc_id``, ``source`` and ``text`` where the mix puts each document.
+def _planned(docs: DataFrame, columns: list[str], targets: Callable[[list[int]], list[float]], shards: int, seed: int) -> DataFrame:
+    """``row``, a struct of ``columns``, and what ``plan_mix`` adds.
 
-    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``shards``,
-    the shard of each copy taken. A null source is a source of its own, last in
-    order; a null text has no words. ``targets`` gets the sources' sizes in code
-    point order.
+    Each row goes with its own block, so ids may be missing or repeat.
     """
     spark = docs.sparkSession
     sources = docs.select("source").distinct().count()
     blocks = max(16, min(SOURCE_BLOCKS, MOST_BLOCKS // max(1, sources)))
-    sized = docs.select("doc_id", "source", F.expr(f"cast(coalesce(regexp_count(text, '{WORD}'), 0) as long)").alias("size"),
-                        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(blocks)).cast("int").alias("block"))
+    sized = docs.select(F.struct(*columns).alias("row"), "source", F.expr(f"cast(coalesce(regexp_count(text, '{WORD}'), 0) as long)").alias("size"),
+                        F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(blocks)).cast("int").alias("block"))
     counts: dict[str | None, np.ndarray] = {}
     for source, block, size in sized.groupBy("source", "block").agg(F.sum("size")).toLocalIterator():
         counts.setdefault(source, np.full(blocks, -1, np.int64))[block] = size
@@ -109,19 +105,30 @@ def plan_mix(docs: DataFrame, targets: Callable[[list[int]], list[float]] = weig
             rows += [(names[k], block, sizes[k], goals[k], to) for block, to in where.items()]
     plan = spark.createDataFrame(rows, "to_source string, to_block int, source_size long, target double, shards array<int>")
     return (sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("to_source")) & (F.col("block") == F.col("to_block")))
-            .select("doc_id", "size", "source_size", "target", "shards"))
+            .select("row", "size", "source_size", "target", "shards"))
+
+
+def plan_mix(docs: DataFrame, targets: Callable[[list[int]], list[float]] = weighted_targets, shards: int = 64,
+             seed: int = 11) -> DataFrame:
+    """Add to ``doc_id``, ``source`` and ``text`` where the mix puts each document.
+
+    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``shards``,
+    the shard of each copy taken. A null source is a source of its own, last in
+    order; a null text has no words. ``targets`` gets the sources' sizes in code
+    point order.
+    """
+    return _planned(docs, ["doc_id"], targets, shards, seed).select("row.doc_id", "size", "source_size", "target", "shards")
 
 
 def mix_sources(docs: DataFrame, targets: Callable[[list[int]], list[float]] = weighted_targets, shards: int = 64,
                 seed: int = 11) -> DataFrame:
-    """The mixed corpus: every copy taken of every document, with its ``mix_shard``.
+    """The mixed corpus: every copy taken of every row, with its ``mix_shard``.
 
-    Rows come grouped by shard, in random order within it. ``doc_id`` must name one
-    row; rows without it are left out.
+    Rows come grouped by shard, in random order within it.
     """
-    plan = plan_mix(docs, targets, shards, seed).select(F.col("doc_id").alias("mixed_id"), F.posexplode("shards").alias("mix_copy", "mix_shard"))
-    mixed = docs.join(plan, F.col("doc_id") == F.col("mixed_id")).drop("mixed_id")
-    order = F.xxhash64("doc_id", "mix_copy", F.lit(seed))
+    plan = _planned(docs, docs.columns, targets, shards, seed).select("row", F.posexplode("shards").alias("mix_copy", "mix_shard"))
+    mixed = plan.select(*[F.col("row")[c].alias(c) for c in docs.columns], "mix_copy", "mix_shard")
+    order = F.xxhash64("doc_id", "text", "mix_copy", F.lit(seed))
     # Large shards are spread over several tasks.
     return mixed.repartition("mix_shard", F.pmod(order, F.lit(8))).sortWithinPartitions("mix_shard", order)
 

@@ -64,6 +64,13 @@ def test_mix_reaches_its_targets(spark):
     assert plan_mix(docs.limit(0)).count() == 0
 
 
+def test_rows_with_missing_and_repeated_ids_are_mixed_once_per_copy(spark):
+    r = rng(15)
+    rows = [(None if i % 3 else i % 7, sentence(r, 20), "en", "a", i) for i in range(300)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), lambda sizes: [2.0 * s for s in sizes], shards=4).collect()
+    assert sorted(x.n_chars for x in mixed) == sorted([*range(300)] * 2)
+
+
 # Invented personal data for the patterns.
 PRIVATE = ["mail a@b.c_d@e.f now", "1.2.3.4.5.6.7.8 and 999.1.1.1", "4111 1111 1111 1111, 4111-1111-1111-1112", "+1 (555) 010-9999 or +12 3",
            None, "", "é 😀 me@x.org", "1 2 3 4 5 " * 3000, "a" * 100_000, "a.b@c..d e@f-.g.h 0001.2.3.4"]
