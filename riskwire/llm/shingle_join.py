@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir, read_table
+from ..session import ensure_checkpoint_dir, read_table, run_dir
 from .components import connected_components
 from .hashing import Words, blocks, hash_words, mix, shingle_hashes
 from .texts import map_texts, with_text
@@ -204,12 +204,21 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "
 
 
 def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Drop every document that belongs to a similar one with a smaller ``doc_id``.
+    """Keep one row of each group of similar texts, that with the smallest ``doc_id``.
 
-    Repeated rows of a kept document and rows without ``doc_id`` stay.
+    Every row counts by itself, so ``doc_id`` may be missing or repeat. The rows are
+    numbered and written first, since numbers given anew at each read could differ.
     """
-    groups = similar_groups(docs, n, percent)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    path = run_dir(docs.sparkSession, "numbered-rows")
+    docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number")).write.option("compression", "zstd").parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = similar_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), n, percent).select(F.col("doc_id").alias("number"), "component_id")
+    # Groups of one row need no choice.
+    shared = groups.where("component_id <> number").select("component_id").distinct()
+    members = groups.join(shared, "component_id").join(rows.select("number", "row.doc_id"), "number").checkpoint()
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "number")).alias("kept"))
+    dropped = members.join(kept, "component_id").where("number <> kept.number").select("number")
+    return rows.join(dropped, "number", "left_anti").select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

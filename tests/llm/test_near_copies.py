@@ -60,6 +60,14 @@ def test_empty_tables_and_repeated_rows(spark):
     assert similar_groups(docs.union(docs)).select("component_id").distinct().count() == 1
 
 
+def test_copies_without_an_id_of_their_own_are_dropped(spark):
+    r = rng(16)
+    copied, other = sentence(r, 30), sentence(r, 30)
+    rows = [(1, copied)] * 5 + [(None, copied)] * 3 + [(None, other)] * 4 + [(None, sentence(r, 30)), (1, sentence(r, 30))]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(x) for x in kept} == {rows[0], rows[8], *rows[12:]} and len(kept) == 4
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
