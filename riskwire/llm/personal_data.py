@@ -6,8 +6,9 @@ misspelt addresses, numbers with a wrong check digit or odd grouping. Gradient
 boosted trees score those by format and context, and each kind's threshold
 accepts what looks like the strict finds of that kind.
 
-The trees learn from a bounded sample of documents, with the strict finds as
-positive examples; the features leave out what the strict checks test. The fitted
+The trees learn from a bounded sample of documents, in which every kind found
+anywhere takes part, with the strict finds as positive examples. The thresholds come
+from the strict finds of the whole table. The features leave out what the strict checks test. The fitted
 trees become one SQL expression, so whole texts are searched, scored and
 masked in one pass of built-in functions, with no shuffle.
 """
@@ -114,25 +115,30 @@ def _tree_sql(node) -> str:
 
 
 def fit_spans(docs: DataFrame, text: str = "text", sample: int = SAMPLE, trees: int = 8, recall: float = RECALL) -> SpanModel | None:
-    """Fit the trees on the candidates in up to ``sample`` documents.
+    """Fit the trees on the candidates in up to ``sample`` documents, and as many with finds.
 
-    Returns None, so that only strict finds count, when the sample has no strict finds or
-    nothing else.
+    Returns None, so that only strict finds count, when the table has no strict finds or
+    the sample nothing else.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
 
     ensure_checkpoint_dir(docs.sparkSession)
+    holders = _strict_spans(docs.select("doc_id", text), text).select("doc_id", F.explode(F.expr("array_distinct(base_spans.kind)")).alias("kind")).distinct().checkpoint()
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    for kind in KINDS:
+        ids = ids.unionByName(holders.where(F.col("kind") == kind).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // len(KINDS)))
+    ids = ids.distinct()
     some = _candidates(_strict_spans(docs.select("doc_id", text).join(F.broadcast(ids), "doc_id"), text))
-    rows = some.select("base_spans", F.explode("_wide").alias("m")).select("m", F.expr(
-        "double(exists(base_spans, b -> b.kind = m.kind and b.start = m.start and b.end = m.end))").alias("label")).checkpoint()
+    strict = "exists(base_spans, b -> b.kind = m.kind and b.start = m.start and b.end = m.end)"
+    rows = some.select("base_spans", F.explode("_wide").alias("m")).select("m", F.expr(f"double({strict})").alias("label")).checkpoint()
     if rows.select("label").distinct().count() < 2:
         return None
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.select("label", "m.*"))
     model = GBTClassifier(maxIter=trees, maxDepth=3, seed=5).fit(table.select("label", "features"))
     score = " + ".join(f"{w!r}D * {_tree_sql(t._call_java('rootNode'))}" for w, t in zip(model.treeWeights, model.trees, strict=True))
-    found = rows.where("label = 1").select("m.kind", F.expr(score).alias("score")).groupBy("kind").agg(
+    every = _candidates(_strict_spans(docs.select(text), text).where("size(base_spans) > 0"))
+    found = every.select(F.explode(F.expr(f"filter(_wide, m -> {strict})")).alias("m")).select("m.kind", F.expr(score).alias("score")).groupBy("kind").agg(
         F.percentile_approx("score", 1 - recall, 10_000).alias("least"))
     return SpanModel(score, {r.kind: r.least for r in found.collect()})
 

@@ -108,6 +108,14 @@ def test_fitted_spans_add_likely_numbers_and_masking_keeps_the_rest(spark):
     assert [x.text for x in mask_personal_data(table(spark, [None, "", "no data"]), None).orderBy("doc_id").collect()] == [None, "", "no data"]
 
 
+def test_rare_kinds_get_a_threshold(spark):
+    r = rng(17)
+    # Invented numbers: one document in 300 has a card.
+    texts = [f"{sentence(r, 9)} +1 555 {r.randrange(100, 999)} {r.randrange(1000, 9999)} or {r.randrange(10**7, 10**8)}" for _ in range(600)]
+    texts[100] = texts[500] = "my card 4111 1111 1111 1111 is new"
+    assert {"card", "phone"} <= set(fit_spans(table(spark, texts), sample=8).least)
+
+
 def test_licence_notices_are_told_apart(spark):
     r = rng(10)
     notices = {"MIT": "Released under the MIT License.", "GPL": "This text is licensed under the GNU General Public License, version 3",
