@@ -2,7 +2,8 @@
 
 A text is the average of embeddings of its hashed byte n-grams, followed by a
 linear softmax over languages. Both are trained together in numpy by
-stochastic gradient descent on at most ``sample`` labelled documents.
+stochastic gradient descent on about ``sample`` labelled documents, with more of
+those languages that would have too few among them.
 
 Averaging and the softmax layer are both linear, so after training they fold
 into one table with a row of language scores per n-gram bucket, and a document
@@ -30,8 +31,10 @@ BITS = 14
 ORDERS = (2, 4)
 DIMENSIONS = 16
 SAMPLE = 2_000
-# Bytes of a sampled text that training looks at; prediction reads whole texts.
-TRAINING_BYTES = 2_000
+# Texts of a rare language that are sampled beyond its share.
+LEAST_OF_EACH = 50
+# Training looks at so many pieces, spread over a text, of so many characters; prediction reads whole texts.
+PIECES, PIECE = 8, 250
 UNKNOWN = "und"
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -87,14 +90,23 @@ def ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 def fit_languages(docs: DataFrame, sample: int = SAMPLE, epochs: int = 6, rate: float = 0.5,
                   precision: float = 0.99, seed: int = 7) -> LanguageModel | None:
-    """Fit the model on up to ``sample`` rows of ``docs`` with ``text`` and ``lang``.
+    """Fit the model on about ``sample`` rows of ``docs`` with ``text`` and ``lang``.
 
-    Rows without either are ignored. The sample is the same in every run. Returns
+    Rows without either are ignored. Every language is learnt, a rare one from
+    about ``LEAST_OF_EACH`` of its texts or all. Equal rows count once. The sample is the same in every run. Returns
     None when no labelled row is left.
     """
-    rows = (with_text(docs, "text", "doc_id", "lang").where("lang is not null and text rlike '[a-zA-Z\\\\x{80}-\\\\x{10FFFF}]'")
-            .select("doc_id", "lang", F.substring("text", 1, TRAINING_BYTES).alias("text"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample).toArrow())
+    labelled = (with_text(docs, "text", "doc_id", "lang").where("lang is not null and text rlike '[a-zA-Z\\\\x{80}-\\\\x{10FFFF}]'")
+                .withColumn("draw", F.xxhash64("doc_id", "text")))
+    # Each language gives the share of its texts that it needs, and at least one.
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("first")).toArrow().to_pylist()
+    total = sum(x["texts"] for x in sizes)
+    shares = [(x["lang"], x["first"], min(1.0, max(sample / total, LEAST_OF_EACH / x["texts"]))) for x in sizes]
+    shares = docs.sparkSession.createDataFrame(shares, "lang string, first long, share double")
+    spread = f"concat_ws(' ', transform(sequence(0, {PIECES - 1}), i -> substring(text, int(1 + i * (length(text) - {PIECE}) / {PIECES - 1}), {PIECE})))"
+    rows = (labelled.join(F.broadcast(shares), "lang").where("draw = first or pmod(draw, 1000000) < share * 1000000")
+            .select("draw", "lang", "share", F.expr(f"if(length(text) <= {PIECES * PIECE}, text, {spread})").alias("text"))
+            .dropDuplicates(["draw", "lang"]).orderBy("draw", "lang").toArrow())
     if not rows.num_rows:
         return None
     languages, target = np.unique(np.asarray(rows["lang"].to_pylist()), return_inverse=True)
@@ -104,7 +116,10 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE, epochs: int = 6, rate:
     embed = random.normal(0, 0.1, (1 << BITS, DIMENSIONS)).astype(np.float32)
     out, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     order = random.permutation(len(target))
-    held, learnt = order[:len(order) // 5], order[len(order) // 5:]
+    # Every fifth text of each language is held back, never its only one.
+    by_language = order[np.argsort(target[order], kind="stable")]
+    rank = np.arange(len(order)) - np.searchsorted(target[by_language], target[by_language])
+    held, learnt = by_language[rank % 5 == 4], by_language[rank % 5 != 4]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in random.permutation(learnt):
@@ -119,19 +134,20 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE, epochs: int = 6, rate:
             seen, counts = np.unique(grams, return_counts=True)
             embed[seen] -= (step * 20 / len(grams)) * counts[:, None] * back
     model = LanguageModel(languages.tolist(), (embed @ out).astype(np.float32), bias, 1.0, 0.0)
-    return _calibrated(model, buckets, bounds, target, held, precision)
+    return _calibrated(model, buckets, bounds, target, held, precision, 1 / np.asarray(rows["share"]))
 
 
-def _calibrated(model: LanguageModel, buckets, bounds, target, held, precision: float) -> LanguageModel:
+def _calibrated(model: LanguageModel, buckets, bounds, target, held, precision: float, weight: np.ndarray) -> LanguageModel:
     if not len(held):
         return model
-    scores, target = model._scores(buckets, bounds)[held], target[held]
-    loss = {t: -np.log(_softmax(scores / t)[np.arange(len(held)), target] + 1e-9).mean() for t in np.geomspace(0.5, 10, 40)}
+    # Each text stands for as many of the table as its language's share says.
+    scores, target, weight = model._scores(buckets, bounds)[held], target[held], weight[held]
+    loss = {t: -np.average(np.log(_softmax(scores / t)[np.arange(len(held)), target] + 1e-9), weights=weight) for t in np.geomspace(0.5, 10, 40)}
     temperature = float(min(loss, key=loss.get))
     chance = _softmax(scores / temperature)
     best = chance.max(1)
     order = np.argsort(-best, kind="stable")
-    right = np.cumsum((chance.argmax(1) == target)[order]) / np.arange(1, len(order) + 1)
+    right = np.cumsum(((chance.argmax(1) == target) * weight)[order]) / np.cumsum(weight[order])
     enough = np.flatnonzero(right >= precision)
     least = float(best[order[enough[-1]]]) if len(enough) and enough[-1] + 1 < len(order) else 0.0
     return LanguageModel(model.languages, model.table, model.bias, temperature, least)

@@ -83,3 +83,15 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= x.score <= 1 for x in got.values())
     nothing = predict_languages(docs, fit_languages(docs.limit(0)), ["doc_id"])
     assert {x.lang_pred for x in nothing.collect()} == {"und"}
+
+
+def test_rare_languages_and_texts_behind_a_common_header_are_learnt(spark):
+    r = rng(18)
+    endings = {"aa": ["ung", "keit", "sch"], "bb": ["tion", "eau", "ment"]}
+    header = "all of these pages begin with the same words " * 50
+    bodies = [(lang, " ".join(r.choice("bdfgklm") + r.choice(endings[lang]) for _ in range(600))) for lang in list(endings) * 60]
+    rows = [(i, header + body, lang) for i, (lang, body) in enumerate(bodies)] + [(1000 + i, f"{chr(1072 + i) * 5} " * 9, f"r{i}") for i in range(20)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=100)
+    assert set(model.languages) == {"aa", "bb", *(f"r{i}" for i in range(20))}
+    seen = predict_languages(spark.createDataFrame(list(enumerate(b for _, b in bodies)), "doc_id long, text string"), model, ["doc_id"]).collect()
+    assert sum(x.lang_pred == bodies[x.doc_id][0] for x in seen) >= 118
