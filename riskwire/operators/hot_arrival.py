@@ -242,6 +242,12 @@ def _refold(settings: list[tuple[int, int, float]]):
     return refold
 
 
+def chunk_summaries(rows: DataFrame, settings: Sequence[tuple[int, int, float]]) -> DataFrame:
+    """Per account, chunk and setting: what the chunk does to the buffer it starts from."""
+    narrow = rows.select(ACCOUNT, "_chunk", "seq", "timestamp_ms", "amount")
+    return narrow.groupBy(ACCOUNT, "_chunk").applyInPandas(_summarize(list(settings)), _SUMMARY)
+
+
 def chunked_arrival_fold(rows: DataFrame, settings: Sequence[tuple[int, int, float]]) -> DataFrame:
     """``account_id, seq`` and the buffer-fold columns per setting, chunk by chunk.
 
@@ -251,8 +257,7 @@ def chunked_arrival_fold(rows: DataFrame, settings: Sequence[tuple[int, int, flo
     """
     settings = list(settings)
     narrow = rows.select(ACCOUNT, "_chunk", "seq", "timestamp_ms", "amount")
-    summaries = narrow.groupBy(ACCOUNT, "_chunk").applyInPandas(_summarize(settings), _SUMMARY)
-    carried = summaries.groupBy(ACCOUNT, "_k").applyInPandas(_carry(settings), _CARRIED)
+    carried = chunk_summaries(rows, settings).groupBy(ACCOUNT, "_k").applyInPandas(_carry(settings), _CARRIED)
     fields = [T.StructField(ACCOUNT, T.StringType()), T.StructField("seq", T.LongType())]
     for k in range(len(settings)):
         fields += [T.StructField(name, T.IntegerType()) for name in fold_column_names(k)]

@@ -14,6 +14,7 @@ from ..operators.offsets import consumer_lag
 from ..operators.reports import grade, pattern_counts, traffic_summary
 from ..operators.scoring import alerts, score_records, score_transactions_arrival
 from ..schemas import ALERT_COLUMNS, SCORED_COLUMNS
+from ..sources.catalog import append_scores, create_scores_table
 from ..sources.records import distinct_records, parse_transactions, with_validation
 from ..sources.tables import rejected_transactions
 
@@ -104,6 +105,22 @@ def score_table_job(spark: SparkSession, txns: DataFrame, out_root: str,
     return {"scores": scores_path, "alerts": alerts_path, "rejects": rejects_path}
 
 
+def load_scores_table_job(spark: SparkSession, scores: DataFrame, table: str, resume: bool = False) -> DataFrame:
+    """Load scored rows into the catalog table ``database.table``, one batch per UTC day of scoring.
+
+    With ``resume`` the table keeps its rows, and days that it holds already add nothing.
+    Returns the table's rows.
+    """
+    create_scores_table(spark, table, resume=resume)
+    day_ms = 86_400_000
+    days = scores.select(F.floor(F.col("detection_ts") / day_ms).alias("day")).distinct().orderBy("day").collect()
+    for (day,) in days:
+        # A range of the stored column, so that other days' row groups are skipped.
+        batch = scores.where((F.col("detection_ts") >= day * day_ms) & (F.col("detection_ts") < (day + 1) * day_ms))
+        append_scores(batch, table, f"day-{day}")
+    return spark.table(table)
+
+
 def stage_counts(raw: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows per stage of the flow; an empty stage warns, except dead letters.
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG
 from ..functions.timefmt import event_ts
-from ..operators import backtest, cases, learn, offsets, reports, rules, scores_table
+from ..operators import backtest, cases, exact_totals, learn, offsets, reports, rings, rules, scores_table, topic_schema
+from ..operators.account_state import account_history
 from ..operators.hot_arrival import skew_aware_arrival_features
 from ..operators.hot_accounts import skew_aware_features
 from ..operators.scoring import (
@@ -34,8 +35,10 @@ from ..sources import tables
 from ..streaming.pipeline import alert_records as alert_json
 from ..streaming.pipeline import enriched_records as enriched_json
 from ..streaming.pipeline import read_output, run_pipeline, use_rocksdb_state
+from ..streaming.topics import TopicWriter
 from ..sources.records import RecordSource
-from . import jobs
+from ..streaming.forwarding import forward_alerts, forwarded_alerts
+from . import jobs, repairs
 
 # Detection time used where a query's output would otherwise depend on the
 # wall clock; scoring jobs that write tables keep the real clock.
@@ -256,6 +259,31 @@ def score_stream_job(spark: SparkSession, d: str) -> DataFrame:
     return read_output(spark, paths.scores).select(*SCORED_COLUMNS)
 
 
+def warm_start_scoring_job(spark: SparkSession, d: str) -> DataFrame:
+    """The raw topic scored as a stream that knows the accounts of the stored transactions."""
+    source = RecordSource(fmt="parquet", path=posixpath.join(d, "txn_records.parquet"))
+    history = account_history(prepare_table(_txns(spark, d)))
+    paths = run_pipeline(spark, source, run_dir(spark, "warm_start"), keep_offsets=True, history=history)
+    return read_output(spark, paths.scored_records)
+
+
+def deliver_topics_job(spark: SparkSession, d: str) -> DataFrame:
+    """Scored records, alerts and dead letters as messages of their topics (in files here), repeats removed."""
+    source = RecordSource(fmt="parquet", path=posixpath.join(d, "txn_records.parquet"))
+    out = run_dir(spark, "deliver_topics")
+    messages = posixpath.join(out, "messages")
+    run_pipeline(spark, source, out, topics=TopicWriter(fmt="parquet", path=messages))
+    return spark.read.parquet(messages).drop("query", "batch_id").dropDuplicates(["topic", "partition", "offset"])
+
+
+def forward_alerts_job(spark: SparkSession, d: str) -> DataFrame:
+    """Alerts of the stored scores, read as a stream and forwarded once each."""
+    stream = read_stream_files(spark, posixpath.join(d, "risk_scores.parquet"), _scores(spark, d).schema)
+    out = run_dir(spark, "forward_alerts")
+    forward_alerts(stream, out).awaitTermination()
+    return forwarded_alerts(spark, out)
+
+
 def with_watermark(spark: SparkSession, d: str) -> DataFrame:
     """The transaction stream with a 10 s watermark; no row dropped."""
     from ..streaming.scorer import with_watermark as attach
@@ -303,6 +331,26 @@ def score_table_job(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(out["scores"])
 
 
+def load_scores_table_job(spark: SparkSession, d: str) -> DataFrame:
+    """The stored scores loaded into a catalog table day by day; the load runs again, as after a failure."""
+    table = "riskwire.fraud_scores"
+    jobs.load_scores_table_job(spark, _scores(spark, d), table)
+    return jobs.load_scores_table_job(spark, _scores(spark, d), table, resume=True)
+
+
+def replay_dead_letters_job(spark: SparkSession, d: str) -> DataFrame:
+    """Dead letters whose numbers were sent as text, repaired and scored as late arrivals."""
+    scored, _ = repairs.replay_dead_letters(spark, _raw(spark, d), run_dir(spark, "replay"))
+    return scored
+
+
+def backfill_scores_job(spark: SparkSession, d: str) -> DataFrame:
+    """Scores of the transactions that the stored scores lack, appended to a catalog table of them."""
+    table = "riskwire.backfilled_scores"
+    stored = jobs.load_scores_table_job(spark, _scores(spark, d), table)
+    return repairs.backfill_scores(spark, _raw(spark, d), stored, run_dir(spark, "backfill"), table)
+
+
 def publish_records_job(spark: SparkSession, d: str) -> DataFrame:
     """Publish the transactions as keyed JSON records (to files here)."""
     target = posixpath.join(run_dir(spark, "publish_records_job"), "records")
@@ -429,6 +477,21 @@ def stored_detection_by_pattern(spark: SparkSession, d: str) -> DataFrame:
     return reports.stored_detection_by_pattern(_scores(spark, d))
 
 
+def fraud_rings(spark: SparkSession, d: str) -> DataFrame:
+    """Accounts whose flagged payments share devices or addresses, by ring."""
+    return rings.fraud_rings(_scores(spark, d))
+
+
+def topic_schema_report(spark: SparkSession, d: str) -> DataFrame:
+    """Fields and JSON types of the raw values against the transaction schema."""
+    return topic_schema.topic_schema_report(_raw(spark, d))
+
+
+def hot_account_split(spark: SparkSession, d: str) -> DataFrame:
+    """Scores in both orders with exact and sequential running totals side by side."""
+    return exact_totals.compare_totals(_txns(spark, d))
+
+
 def alert_cases(spark: SparkSession, d: str) -> DataFrame:
     """Each account's stored alerts grouped into cases, so one attack is reviewed once."""
     return cases.alert_cases(_scores(spark, d))

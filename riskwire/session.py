@@ -52,6 +52,12 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_dir(spark), "riskwire", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set under the shared folder if unset."""
     sc = spark.sparkContext

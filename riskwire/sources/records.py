@@ -29,6 +29,9 @@ RECORD_COLUMNS = ["partition", "offset", "topic", "key", "value", "timestamp", "
 # It bounds what a busy account brings into one task.
 RECORDS_PER_BATCH = 2_000_000
 
+# Field of the element that is put behind a value to see whether it was read to its end.
+END_MARK = "end mark"
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -87,18 +90,29 @@ def distinct_records(raw: DataFrame) -> DataFrame:
 
 
 
+def only_object(value: Column, kind: str) -> Column:
+    """Parse text as one JSON object of the type ``kind``, a map or a struct with the text
+    field ``END_MARK``; null if the text is anything else.
+
+    The text is parsed as the first element of an array. The parser ignores what follows
+    the end of an array, and text could end the array early, so a last element that only
+    this text has, its hash, must have been read too. The object comes as the one element
+    of an array, ready to explode.
+    """
+    mark = F.xxhash64(value).cast("string")
+    row = F.concat(F.lit("["), value, F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.transform(F.array(F.from_json(row, f"array<{kind}>", strict)), lambda objects: F.when(
+        (F.size(objects) == 2) & (F.get(objects, F.lit(1))[END_MARK].cast("string") == mark), F.get(objects, F.lit(0))))
+
+
 def parse_fields(value: Column) -> Column:
     """Parse a JSON object into a struct of its known fields as VARIANTs, so that
     each keeps its own JSON type; null if the value is anything else. The struct
     comes as the one element of an array, ready to explode.
-
-    The value is parsed as the only element of an array, which fails if more text
-    follows the object.
     """
     fields = ", ".join(f"`{n}`: variant" for n, _ in RAW_FIELDS)
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{fields}>>", strict)
-    return F.transform(F.array(parsed), lambda objects: F.when(F.size(objects) == 1, F.get(objects, F.lit(0))))
+    return only_object(value, f"struct<{fields}, `{END_MARK}`: string>")
 
 
 def with_parsed(records: DataFrame) -> DataFrame:
@@ -153,8 +167,12 @@ def with_validation(records: DataFrame) -> DataFrame:
     ``parse_fields``); a value that is not a JSON object, or has text after
     its closing brace, is malformed.
     """
+    return check_fields(with_parsed(records))
+
+
+def check_fields(df: DataFrame) -> DataFrame:
+    """The checks of ``with_validation`` on records that carry their parsed fields ``_f``."""
     value = F.col("value")
-    df = with_parsed(records)
     f = F.col("_f")
     types = dict(RAW_FIELDS)
     kinds = {n: _kind(f, n) for n in REQUIRED_FIELDS}
@@ -184,6 +202,29 @@ def with_validation(records: DataFrame) -> DataFrame:
     )
 
 
+# Fields that some producers send as text, and what a JSON number looks like.
+NUMBERS_AS_TEXT = ("amount", "latitude", "longitude", "timestamp_ms")
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def with_repaired_numbers(checked: DataFrame) -> DataFrame:
+    """Turn numbers that were sent as text into numbers in ``_f``, and check the records again.
+
+    Only a text that is exactly a JSON number changes; all other fields stay as parsed.
+    """
+    f = F.col("_f")
+    fields = []
+    for name, _ in RAW_FIELDS:
+        field = f.getField(name)
+        if name in NUMBERS_AS_TEXT:
+            text = F.when(_kind(f, name) == "STRING", F.try_variant_get(field, "$", "string"))
+            field = F.when(text.rlike(_JSON_NUMBER), F.try_parse_json(text)).otherwise(field)
+        fields.append(field.alias(name))
+    repaired = F.when(f.isNotNull(), F.struct(*fields))
+    # As in ``with_parsed``, a one-row generator keeps the fields from being computed for each use.
+    return check_fields(checked.select(*[c for c in checked.columns if c not in ("_f", "error_kind", "error")], F.explode(F.array(repaired)).alias("_f")))
+
+
 def typed_fields(fields: Column, names: Sequence[str] = PARSED_ORDER) -> list[Column]:
     """Transaction fields typed from the parsed value; all 20, in parsed order, if not named."""
     types = dict(RAW_FIELDS)

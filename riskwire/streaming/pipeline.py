@@ -20,9 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, RuleConfig
+from ..operators.account_state import history_schema
 from ..schemas import ALERT_COLUMNS, SCORED_COLUMNS
+from ..session import path_exists, read_stream_files
+from ..sources.catalog import append_scores
 from ..sources.records import RecordSource, read_raw, typed_fields, with_validation
+from .chunks import chunk_starts, score_chunks
 from .scorer import score_stream, with_watermark
+from .topics import TopicWriter, dead_letter_messages, scored_messages
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,7 +41,7 @@ class PipelinePaths:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("scores", "enriched", "alerts", "dead_letters", "scored_records", "checkpoints"):
+        if name in ("scores", "enriched", "alerts", "dead_letters", "scored_records", "checkpoints", "history"):
             return posixpath.join(self.root, name)
         raise AttributeError(name)
 
@@ -64,14 +69,16 @@ def _batch_dir(base: str, batch_id: int) -> str:
     return posixpath.join(base, f"batch_id={batch_id}")
 
 
-def fan_out(paths: PipelinePaths, keep_offsets: bool = False):
+def fan_out(paths: PipelinePaths, keep_offsets: bool = False, topics: TopicWriter | None = None, table: str | None = None):
     """``foreachBatch`` writer for one scored micro-batch (idempotent per batch).
 
     The scored batch is written once to the scores table (with partition and
     offset too when ``keep_offsets``); enriched and alert records are then
     derived from that written batch, so the stateful step runs once without
-    caching the batch in executor memory.
+    caching the batch in executor memory. With ``topics``, they go there instead of to
+    files; with ``table``, the batch is also appended to that catalog table.
     """
+    keep_offsets = keep_offsets or topics is not None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -83,23 +90,45 @@ def fan_out(paths: PipelinePaths, keep_offsets: bool = False):
         else:
             batch.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(_batch_dir(paths.scores, batch_id))
         scores = spark.read.parquet(_batch_dir(paths.scores, batch_id))
+        if table is not None:
+            append_scores(scores, table, f"{paths.root}/{batch_id}")
+        if topics is not None:
+            topics.write(scored_messages(written), batch_id, "scores")
+            return
         enriched_records(scores).write.mode("overwrite").text(_batch_dir(paths.enriched, batch_id))
         alert_records(scores).write.mode("overwrite").text(_batch_dir(paths.alerts, batch_id))
 
     return write
 
 
-def dead_letter_writer(paths: PipelinePaths):
+def dead_letter_writer(paths: PipelinePaths, topics: TopicWriter | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(paths.dead_letters, batch_id))
+        target = _batch_dir(paths.dead_letters, batch_id)
+        batch.write.mode("overwrite").parquet(target)
+        if topics is not None:
+            topics.write(dead_letter_messages(batch.sparkSession.read.schema(batch.schema).parquet(target)), batch_id, "dead_letters")
 
     return write
 
 
+def history_stream(spark: SparkSession, paths: PipelinePaths, history: DataFrame | None) -> DataFrame | None:
+    """The known accounts' states as a stream whose files all come in its first micro-batch.
+
+    ``history`` is written on the first start only. Later starts read the same folder, whose
+    files the stream's checkpoint has marked as done, so no history is loaded twice.
+    """
+    if not path_exists(spark, posixpath.join(paths.history, "_SUCCESS")):
+        if history is None or path_exists(spark, posixpath.join(paths.checkpoints, "scores")):
+            return None
+        history.write.mode("overwrite").parquet(paths.history)
+    return read_stream_files(spark, paths.history, history_schema())
+
+
 def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
                  cfg: RuleConfig = DEFAULT_CONFIG, trigger: str = "availableNow",
                  watermark_delay: str = "10 seconds", idle_ttl_ms: int | None = None,
-                 timeout_s: float | None = None, keep_offsets: bool = False) -> PipelinePaths:
+                 timeout_s: float | None = None, keep_offsets: bool = False, history: DataFrame | None = None,
+                 topics: TopicWriter | None = None, table: str | None = None, chunk_offsets: int | None = None) -> PipelinePaths:
     """Run (or resume) the streaming scorer.
 
     ``trigger`` is ``"availableNow"`` to process everything present and stop,
@@ -108,6 +137,12 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
     resumes offsets and account state from its checkpoints. With
     ``keep_offsets`` the scored rows are also kept with their partition and
     offset under ``scored_records``.
+
+    ``history`` (``account_history``) is what accounts did before the first record; it
+    counts on the first start only. ``topics`` delivers enriched records, alerts and dead letters to a
+    message broker; ``table`` names a catalog table (``create_scores_table``) that scores are appended to.
+    With ``chunk_offsets``, an account's records are split over tasks by so many offsets, for topics
+    where one account may fill a micro-batch; a stream must keep this setting.
     """
     use_rocksdb_state(spark)
     paths = PipelinePaths(out_root)
@@ -115,7 +150,17 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
     checked = with_validation(raw)
     valid = checked.where(F.col("error_kind").isNull()).select("partition", "offset", *typed_fields(F.col("_f")))
     valid = with_watermark(valid, watermark_delay)
-    scored = score_stream(valid, cfg, idle_ttl_ms=idle_ttl_ms)
+    known = history_stream(spark, paths, history)
+    write_scored = fan_out(paths, keep_offsets, topics, table)
+    if chunk_offsets is None:
+        scored = score_stream(valid, cfg, idle_ttl_ms=idle_ttl_ms, history=known)
+    else:
+        scored = chunk_starts(valid, chunk_offsets, cfg, idle_ttl_ms, known)
+        write_whole = write_scored
+
+        def write_scored(batch: DataFrame, batch_id: int) -> None:
+            write_whole(score_chunks(batch, cfg), batch_id)
+
     # Copies of a bad record are set aside once, across micro-batches and
     # restarts; the state holds only the keys of bad records.
     dead = (checked.where(F.col("error_kind").isNotNull())
@@ -137,7 +182,8 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
         finally:
             spark.conf.set(NO_DATA_BATCHES, before)
 
-    queries = [start(scored, fan_out(paths, keep_offsets), "scores"), start(dead, dead_letter_writer(paths), "dead_letters")]
+    queries = [start(scored, write_scored, "scores"),
+               start(dead, dead_letter_writer(paths, topics), "dead_letters")]
     if trigger == "availableNow":
         for q in queries:
             q.awaitTermination(timeout_s)

@@ -120,6 +120,7 @@ GOOD = json.dumps({"account_id": "a", "country": "DE", "amount": 1.5, "latitude"
     (GOOD + "\n", None), ("\t" + GOOD, None), (GOOD + GOOD, "malformed"), (GOOD + "," + GOOD, "malformed"), (GOOD + " junk }", "malformed"),
     (GOOD.replace('"', "'"), "malformed"), (GOOD.replace("1.5", "NaN"), "malformed"),
     (GOOD.replace("1700000000000", "1700000000000.0"), "bad_type"), ("[" + GOOD + "]", "malformed"), ("null", "malformed"),
+    (GOOD + "] {}", "malformed"), (GOOD + "] , [" + GOOD, "malformed"), (GOOD + ',{"end mark":"1"}] {}', "malformed"), (GOOD + ',"value":' + GOOD, "malformed"), (GOOD + ',"x":{}', "malformed"), ("{}", "missing_field"),
 ])
 def test_only_one_strict_json_object_is_valid(spark, value, kind):
     from riskwire.sources.records import with_validation
