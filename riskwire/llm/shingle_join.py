@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import ensure_checkpoint_dir, read_table, run_dir
-from .components import connected_components
 from .hashing import Words, blocks, hash_words, mix, shingle_hashes
 from .texts import map_texts, with_text
 
@@ -129,25 +129,36 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
                      compute)
 
 
+def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write rows and read them back, so that later steps read only the columns they use."""
+    rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+
 def _linked(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole shingle sets are similar enough.
 
     Sets share no more than their outlines do bin by bin, so only pairs with outlines
-    that are similar enough get their whole sets compared.
+    that are similar enough get their whole sets compared. The set of ``a`` is made where its text is and moves
+    to that of ``b`` once.
     """
 
     def reaches(both: str, sizes: str) -> str:
         return f"{100 + percent} * cast({both} as long) >= {percent} * cast({sizes} as long)"
 
+    def sets(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+        return map_texts(rows, columns, f"{name} array<long>", lambda batch: [
+            pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), n)], pa.list_(pa.int64()))])
+
     pairs = (pairs.join(outlines.toDF("a", "size_a", "bins_a"), "a").join(outlines.toDF("b", "size_b", "bins_b"), "b")
              .where(reaches("aggregate(zip_with(bins_a, bins_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)", "size_a + size_b"))
              .select("a", "b").checkpoint())
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    ids = F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
-    sets = map_texts(docs.join(ids, "doc_id", "left_semi"), ["doc_id"], "shingles array<long>", lambda batch: [
-        pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), n)], pa.list_(pa.int64()))]).dropDuplicates(["doc_id"])
-    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-            .where(reaches("size(array_intersect(x, y))", "size(x) + size(y)")).select("a", "b").checkpoint())
+    asked, partners = pairs, pairs.select("b").distinct()
+    if pairs.count() <= MOST_BROADCAST_IDS:
+        asked, partners = F.broadcast(asked), F.broadcast(partners)
+    x = sets(docs.withColumnRenamed("doc_id", "a").join(asked, "a"), ["a", "b"], "x")
+    y = sets(docs.withColumnRenamed("doc_id", "b").join(partners, "b", "left_semi"), ["b"], "y").dropDuplicates(["b"])
+    return x.join(y, "b").where(reaches("size(array_intersect(x, y))", "size(x) + size(y)")).select("a", "b").distinct().checkpoint()
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -159,21 +170,24 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "
     its rows must have the same text; each gets a row.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    folder = run_dir(docs.sparkSession, "shingles")
     docs = with_text(docs, text, "doc_id").where("doc_id is not null")
-    sets = _prefixes(docs, n, percent).checkpoint()
+    sets = _stored(_prefixes(docs, n, percent), folder, "sets")
     alike = ["mark_a", "mark_b", "n_shingles"]
-    first = sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"),
-                                                             F.first("matches").alias("matches"), F.first("rare").alias("rare"), F.first("outline").alias("outline"))
-    entries = first.select(F.posexplode("prefix").alias("position", "shingle"), "id", F.col("n_shingles").alias("size"), "matches", "rare")
-    # The document with the fewest rare shingles is the likeliest original of its copies.
-    centres = (entries.groupBy("shingle").agg(F.min(F.struct("rare", "id", "size")).alias("centre"), F.count("*").alias("docs"))
-               .where("docs > 1").select("shingle", F.col("centre.id").alias("centre"), F.col("centre.size").alias("centre_size")))
+    first = _stored(sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("id"), *[
+        F.first(c).alias(c) for c in ("prefix", "matches", "rare", "outline")]), folder, "first")
+    # Most shingles are in one set only. Only a shingle and its set's id move to find that out.
+    repeated = first.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1").select("shingle")
+    entries = first.select(F.posexplode("prefix").alias("position", "shingle"), "id").join(repeated, "shingle")
+    entries = _stored(entries, folder, "entries").join(first.select("id", F.col("n_shingles").alias("size"), "matches", "rare"), "id")
     # A shingle in no other prefix can't be shared with a document that shares a later one.
     earlier = F.row_number().over(Window.partitionBy("id").orderBy("position")) - 1
-    entries = entries.join(centres, "shingle").withColumn("earlier", earlier).checkpoint()
+    entries = _stored(entries.withColumn("earlier", earlier), folder, "repeated")
+    # The document with the fewest rare shingles is the likeliest original of its copies.
+    centres = entries.groupBy("shingle").agg(F.min(F.struct("rare", "id", "size")).alias("centre"))
     near = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
-    pairs = entries.where("id <> centre").where(near.format("size", "centre_size")).select(
-        F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    pairs = entries.join(centres, "shingle").where("id <> centre.id").where(near.format("size", "centre.size")).select(
+        F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct()
     outlines = first.select("id", "n_shingles", "outline")
     links = _linked(pairs, outlines, docs, n, percent)
 
@@ -182,7 +196,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "
     entries = (entries.join(labels.withColumnRenamed("a", "id"), "id", "left")
                .select("shingle", "id", "size", "matches", "position", "earlier", F.coalesce("label", "id").alias("label")))
     mixed = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
-    entries = entries.join(mixed, "shingle").checkpoint()
+    entries = _stored(entries.join(mixed, "shingle"), folder, "mixed")
     main = entries.groupBy("shingle", "label").agg(F.count("*").alias("docs")).groupBy("shingle").agg(
         F.max_by("label", F.struct("docs", "label")).alias("main"))
     entries = entries.join(main, "shingle").withColumn("other", F.col("label") != F.col("main"))
@@ -217,7 +231,8 @@ def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     shared = groups.where("component_id <> number").select("component_id").distinct()
     members = groups.join(shared, "component_id").join(rows.select("number", "row.doc_id"), "number").checkpoint()
     kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "number")).alias("kept"))
-    dropped = members.join(kept, "component_id").where("number <> kept.number").select("number")
+    dropped = members.join(kept, "component_id").where("number <> kept.number").select("number").checkpoint()
+    dropped = F.broadcast(dropped) if dropped.count() <= MOST_BROADCAST_IDS else dropped
     return rows.join(dropped, "number", "left_anti").select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 

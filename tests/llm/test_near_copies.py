@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskwire.llm.components import connected_components
 from riskwire.llm.repeated_passages import best_chains, common_words, repeated_passages
 from riskwire.llm.shingle_join import keep_one_of_each_group, similar_groups
+from riskwire.operators.components import connected_components
 
 from .corpus import edited, rng, sentence, table, words
 
