@@ -14,14 +14,19 @@ in groups of at most ``GROUP_BYTES`` of text; more items take more passes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..session import read_table
 from .hashing import ALNUM, Words, blocks, hash_words, shingle_hashes
-from .texts import with_text
+from .texts import filter_texts, with_text
 
 SEED_WORDS = 4
 LEAST_SCORE = 0.5
@@ -125,14 +130,6 @@ class _Items:
         return at, np.repeat(last - np.cumsum(many), many) + np.arange(len(at))
 
 
-def _documents(batches):
-    """Ids, words and seed-sized n-grams of each document."""
-    for batch in batches:
-        for piece in blocks(batch):
-            words = hash_words(piece.column("text"), ALNUM)
-            yield piece.column("doc_id").to_pylist(), words, *shingle_hashes(words, SEED_WORDS)
-
-
 def _reachable(known: _Items, doc: np.ndarray, item: np.ndarray, words: Words, least: float) -> np.ndarray:
     """Whether each document, sorted, holds enough words of its item to reach the score."""
     out = np.zeros(len(doc), bool)
@@ -147,46 +144,45 @@ def _reachable(known: _Items, doc: np.ndarray, item: np.ndarray, words: Words, l
     return out
 
 
-def _group_leaks(docs: DataFrame, items: _Items, least: float, schema: str) -> DataFrame:
-    if not len(items.seeds):
-        return docs.sparkSession.createDataFrame([], schema)
-    every = docs.sparkSession.sparkContext.broadcast(items)
-    names = ["doc_id", "item_id", "start_word", "end_word", "score"]
-
-    def align(batches):
-        known = every.value
-        for ids, words, grams, valid in _documents(batches):
-            places = np.flatnonzero(valid)
-            at, seed = known.hits(grams[places])
-            at, item = places[at], known.owner[seed]
-            doc = np.searchsorted(words.bounds, at, "right") - 1
-            # Where the item would begin if the passage were a plain copy.
-            begin = at - (known.at[seed] - known.bounds[item])
-            order = np.lexsort((begin, item, doc))
-            doc, item, begin = doc[order], item[order], begin[order]
-            first = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(item) != 0)])) if len(doc) else order
-            last = np.append(first[1:], len(doc))
-            found: dict[tuple[int, int], list] = {}
-            for k in np.flatnonzero(_reachable(known, doc[first], item[first], words, least)):
-                d, i, starts = doc[first[k]], item[first[k]], begin[first[k]:last[k]]
-                own = known.words[known.bounds[i]:known.bounds[i + 1]]
-                slack = len(own) // 2 + SEED_WORDS
-                # Stretches that overlap are searched as one, so no passage is found twice.
-                for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(own) + 2 * slack) + 1):
-                    low = max(words.bounds[d], near[0] - slack)
-                    high = min(words.bounds[d + 1], near[-1] + len(own) + slack)
-                    for start, end, score in passages(own, words.hashes[low:high], least * MATCH * len(own)):
-                        start, end = int(low + start - words.bounds[d]), int(low + end - words.bounds[d])
-                        found.setdefault((int(d), int(known.item[i])), []).append((start, end, score / (MATCH * len(own))))
-            out = [(ids[d], known.ids[i], *passage) for (d, i), own in found.items() for passage in joined(own)]
-            if out:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in out], arrow)
-
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    arrow = to_arrow_schema(_parse_datatype_string(schema))
-    return docs.mapInArrow(align, schema)
+def _leaks(known: _Items, least: float, batch: pa.RecordBatch) -> list[tuple[int, int, int, int, float]]:
+    """Row, item, start, end and score of each passage in the texts of a batch."""
+    words = hash_words(batch.column("text"), ALNUM)
+    grams, valid = shingle_hashes(words, SEED_WORDS)
+    places = np.flatnonzero(valid)
+    at, seed = known.hits(grams[places])
+    at, item = places[at], known.owner[seed]
+    doc = np.searchsorted(words.bounds, at, "right") - 1
+    # Where the item would begin if the passage were a plain copy.
+    begin = at - (known.at[seed] - known.bounds[item])
+    order = np.lexsort((begin, item, doc))
+    doc, item, begin = doc[order], item[order], begin[order]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(item) != 0)])) if len(doc) else order
+    last = np.append(first[1:], len(doc))
+    found: dict[tuple[int, int], list] = {}
+    for k in np.flatnonzero(_reachable(known, doc[first], item[first], words, least)):
+        d, i, starts = doc[first[k]], item[first[k]], begin[first[k]:last[k]]
+        own = known.words[known.bounds[i]:known.bounds[i + 1]]
+        slack = len(own) // 2 + SEED_WORDS
+        # Stretches that overlap are searched as one, so no passage is found twice.
+        for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(own) + 2 * slack) + 1):
+            low = max(words.bounds[d], near[0] - slack)
+            high = min(words.bounds[d + 1], near[-1] + len(own) + slack)
+            for start, end, score in passages(own, words.hashes[low:high], least * MATCH * len(own)):
+                start, end = int(low + start - words.bounds[d]), int(low + end - words.bounds[d])
+                found.setdefault((int(d), int(known.item[i])), []).append((start, end, score / (MATCH * len(own))))
+    return [(d, i, *passage) for (d, i), own in found.items() for passage in joined(own)]
+
+
+def _item_groups(items: DataFrame) -> Iterator[Broadcast]:
+    """The items in groups of about ``GROUP_BYTES``, each sent to every task."""
+    items = with_text(items, "text", "item_id").where("text is not null")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = -(-size // GROUP_BYTES)
+    for k in range(groups):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == k).toArrow()
+        known = _Items(part["item_id"].to_pylist(), pa.array(part["text"].to_pylist(), pa.string()))
+        if len(known.seeds):
+            yield items.sparkSession.sparkContext.broadcast(known)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
@@ -199,20 +195,37 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) ->
     words, which can't be told from chance. Repeated rows give repeated results.
     """
     schema = LEAKS.format(docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString())
-    docs, items = with_text(docs, "text", "doc_id"), with_text(items, "text", "item_id").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = -(-size // GROUP_BYTES)
+    docs = with_text(docs, "text", "doc_id")
+    arrow = to_arrow_schema(T._parse_datatype_string(schema))
     out = docs.sparkSession.createDataFrame([], schema)
-    for k in range(groups):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == k).toArrow()
-        found = _Items(part["item_id"].to_pylist(), pa.array(part["text"].to_pylist(), pa.string()))
-        out = out.unionByName(_group_leaks(docs, found, least, schema)) if k else _group_leaks(docs, found, least, schema)
+    for group in _item_groups(items):
+
+        def search(batches, group=group):
+            for batch in batches:
+                for piece in blocks(batch):
+                    ids, known = piece.column("doc_id"), group.value
+                    rows = [(ids[d].as_py(), known.ids[i], *passage) for d, i, *passage in _leaks(known, least, piece)]
+                    if rows:
+                        yield pa.RecordBatch.from_pylist([dict(zip(arrow.names, row, strict=True)) for row in rows], arrow)
+
+        out = out.unionByName(docs.mapInArrow(search, schema))
     return out
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
-    """The documents without a passage of a benchmark item, with all their columns."""
-    return docs.join(find_leaks(docs, items, least).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without a passage of a benchmark item, with all their columns.
+
+    Each row is judged by its own text, so ``doc_id`` may be missing or repeat.
+    """
+    for group in _item_groups(items):
+
+        def clean(piece, group=group):
+            kept = np.ones(len(piece), bool)
+            kept[[d for d, *_ in _leaks(group.value, least, piece)]] = False
+            return kept
+
+        docs = filter_texts(docs, "text", clean)
+    return docs
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

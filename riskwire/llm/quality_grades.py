@@ -99,7 +99,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE, steps:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rated = with_text(docs, "text", "doc_id").join(F.broadcast(chosen), "doc_id")
     table = map_texts(rated, ["doc_id", "grade"], "x array<int>",
-                      lambda b: [pa.array(features(b), pa.list_(pa.int32()))]).toArrow().sort_by("doc_id")
+                      lambda b: [pa.array(features(b), pa.list_(pa.int32()))]).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     grades = np.asarray(table["grade"], np.int64)
     if not len(grades) or grades.min() == grades.max():
         return GradeModel(np.zeros(1 << BITS, np.float32), np.full(max(1, grades.max(initial=1)), -30.0))

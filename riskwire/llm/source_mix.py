@@ -27,6 +27,8 @@ WORD = r"[^\\x20\\x09-\\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_BLOCKS = 1 << 20
 SOURCE_BLOCKS = 4096
+# Words that one task of the shuffled mix takes, some 100 MB.
+TASK_WORDS = 16_000_000
 
 
 def weighted_targets(sizes: list[int], share: float = 1.5, most_repeats: float = 2.0, weights=WEIGHTS) -> list[float]:
@@ -76,8 +78,8 @@ def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -
     return np.concatenate([split_quotas(drawn, left, random), split_quotas(quotas - drawn, shards - left, random)])
 
 
-def _planned(docs: DataFrame, columns: list[str], targets: Callable[[list[int]], list[float]], shards: int, seed: int) -> DataFrame:
-    """``row``, a struct of ``columns``, and what ``plan_mix`` adds.
+def _planned(docs: DataFrame, columns: list[str], targets: Callable[[list[int]], list[float]], shards: int, seed: int) -> tuple[DataFrame, int]:
+    """``row``, a struct of ``columns``, and what ``plan_mix`` adds; and the words of the whole mix.
 
     Each row goes with its own block, so ids may be missing or repeat.
     """
@@ -105,7 +107,7 @@ def _planned(docs: DataFrame, columns: list[str], targets: Callable[[list[int]],
             rows += [(names[k], block, sizes[k], goals[k], to) for block, to in where.items()]
     plan = spark.createDataFrame(rows, "to_source string, to_block int, source_size long, target double, shards array<int>")
     return (sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("to_source")) & (F.col("block") == F.col("to_block")))
-            .select("row", "size", "source_size", "target", "shards"))
+            .select("row", "size", "source_size", "target", "shards")), int(sum(goals))
 
 
 def plan_mix(docs: DataFrame, targets: Callable[[list[int]], list[float]] = weighted_targets, shards: int = 64,
@@ -117,23 +119,26 @@ def plan_mix(docs: DataFrame, targets: Callable[[list[int]], list[float]] = weig
     order; a null text has no words. ``targets`` gets the sources' sizes in code
     point order.
     """
-    return _planned(docs, ["doc_id"], targets, shards, seed).select("row.doc_id", "size", "source_size", "target", "shards")
+    return _planned(docs, ["doc_id"], targets, shards, seed)[0].select("row.doc_id", "size", "source_size", "target", "shards")
 
 
 def mix_sources(docs: DataFrame, targets: Callable[[list[int]], list[float]] = weighted_targets, shards: int = 64,
                 seed: int = 11) -> DataFrame:
     """The mixed corpus: every copy taken of every row, with its ``mix_shard``.
 
-    Rows come grouped by shard, in random order within it.
+    Rows come grouped by shard, in random order within it. A column ``mix_shard`` of the
+    documents gives way to the new one.
     """
-    plan = _planned(docs, docs.columns, targets, shards, seed).select("row", F.posexplode("shards").alias("mix_copy", "mix_shard"))
-    mixed = plan.select(*[F.col("row")[c].alias(c) for c in docs.columns], "mix_copy", "mix_shard")
-    order = F.xxhash64("doc_id", "text", "mix_copy", F.lit(seed))
-    # Large shards are spread over several tasks.
-    return mixed.repartition("mix_shard", F.pmod(order, F.lit(8))).sortWithinPartitions("mix_shard", order)
+    plan, words = _planned(docs, docs.columns, targets, shards, seed)
+    plan = plan.select("row", F.posexplode("shards").alias("copy", "shard"))
+    order = F.xxhash64("row.doc_id", "row.text", "copy", F.lit(seed))
+    # Shards are spread over as many tasks as their size needs.
+    parts = max(1, -(-words // (shards * TASK_WORDS)))
+    mixed = plan.repartition(shards * parts, "shard", F.pmod(order, F.lit(parts))).sortWithinPartitions("shard", order)
+    return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "mix_shard"], F.col("shard").alias("mix_shard"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the default mixture takes of each document."""
     docs = read_table(spark, tables_dir, "documents")
-    return plan_mix(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+    return plan_mix(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
