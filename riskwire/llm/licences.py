@@ -4,7 +4,8 @@ A multinomial logistic regression over word n-grams gives each paragraph a licen
 family or "unknown". It learns from the notices below, varied by leaving words out,
 and from ordinary paragraphs of the corpus. The probability that a family needs is set
 on ordinary paragraphs that took no part in training, and a prediction only stands
-if the paragraph also shares enough n-grams with a notice of that family.
+if the paragraph shares enough n-grams with a notice of that family, and one that only
+this family has, such as its name.
 
 Paragraphs are lines. Everything runs in Spark's built-in functions and its own
 machine learning library.
@@ -27,19 +28,40 @@ MOST_FALSE = 0.001
 
 # Usual wordings of licence notices, by family.
 NOTICES = {
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3.",
+             "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+             "SPDX-License-Identifier: AGPL-3.0-or-later"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "you may not use this file except in compliance with the License.",
                    "SPDX-License-Identifier: Apache-2.0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted.",
-            "Released under the BSD License.", "SPDX-License-Identifier: BSD-3-Clause"],
-    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+            "Released under the BSD License.", "SPDX-License-Identifier: BSD-3-Clause", "SPDX-License-Identifier: BSD-2-Clause"],
+    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+              "SPDX-License-Identifier: CC-BY-4.0"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+                 "SPDX-License-Identifier: CC-BY-NC-4.0"],
+    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+                 "SPDX-License-Identifier: CC-BY-SA-4.0"],
+    "CC0": ["Released under CC0 1.0.", "dedicated to the public domain under the Creative Commons CC0 1.0 Universal dedication",
+            "SPDX-License-Identifier: CC0-1.0"],
+    "EUPL": ["Licensed under the European Union Public Licence, Version 1.2.", "Licensed under the European Union Public License.",
+             "Licensed under the EUPL.", "SPDX-License-Identifier: EUPL-1.2"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
-            "SPDX-License-Identifier: GPL-3.0-or-later"],
+            "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-2.0-only"],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "SPDX-License-Identifier: ISC"],
+    "LGPL": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+             "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+             "SPDX-License-Identifier: LGPL-2.1-or-later"],
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
             "SPDX-License-Identifier: MIT"],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense"],
     "reserved": ["All rights reserved.", "Copyright by the author. All rights reserved."],
 }
 
@@ -69,6 +91,15 @@ def _notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "family string, notice string")
 
 
+def _templates(spark: SparkSession) -> DataFrame:
+    """The notices with ``all`` their n-grams and those of their ``own`` that no other family has."""
+    notices = _notices(spark).withColumn("all", F.array_distinct(F.expr(_grams("notice"))))
+    grams = notices.select("notice", "family", F.explode("all").alias("gram"))
+    own = grams.groupBy("gram").agg(F.min("family").alias("family"), F.max("family").alias("last")).where("family = last").select("gram", "family")
+    own = grams.join(own, ["gram", "family"]).groupBy("notice").agg(F.collect_set("gram").alias("own"))
+    return notices.join(own, "notice")
+
+
 def fit_licences(docs: DataFrame, sample: int = SAMPLE) -> LicenceModel:
     """Fit on the notices and on paragraphs of up to ``sample`` documents.
 
@@ -80,12 +111,12 @@ def fit_licences(docs: DataFrame, sample: int = SAMPLE) -> LicenceModel:
 
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    notices = _notices(spark)
-    whole = notices.select("family", F.split("notice", " ").alias("w"))
-    # Each notice counts whole and with any one word left out.
-    varied = whole.select("family", "w", F.explode(F.expr("sequence(0, size(w))")).alias("i"))
-    varied = varied.select("family", F.expr("array_join(if(i = 0, w, filter(w, (x, k) -> k <> i - 1)), ' ')").alias("line"))
-    known = varied.select("family", F.expr(_grams("line")).alias("grams"))
+    notices = _templates(spark)
+    whole = notices.select("family", "own", F.split("notice", " ").alias("w"))
+    # Each notice counts whole and with any one word left out, unless that leaves another family's notice.
+    varied = whole.select("family", "own", "w", F.explode(F.expr("sequence(0, size(w))")).alias("i"))
+    varied = varied.select("family", "own", F.expr("array_join(if(i = 0, w, filter(w, (x, k) -> k <> i - 1)), ' ')").alias("line"))
+    known = varied.select("family", "own", F.expr(_grams("line")).alias("grams")).where(F.arrays_overlap("own", "grams")).drop("own")
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     pairs = notices.select(F.explode(F.expr(f"filter({_grams('notice')}, g -> contains(g, ' '))")).alias("g")).distinct()
     telling = F.array(*[F.lit(r.g) for r in pairs.collect()])
@@ -95,7 +126,7 @@ def fit_licences(docs: DataFrame, sample: int = SAMPLE) -> LicenceModel:
     families = [UNKNOWN, *sorted(NOTICES)]
     table = known.unionByName(plain.where("not held").drop("held")).withColumn(
         "label", F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1)
-    words = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=3.0, vocabSize=1 << 14).fit(table)
+    words = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=2.0, vocabSize=1 << 14).fit(table)
     fitted = LogisticRegression(maxIter=40, regParam=1e-4, elasticNetParam=0.5, family="multinomial").fit(words.transform(table))
     pipeline = PipelineModel([words, fitted])
     scored = _probabilities(pipeline.transform(plain.where("held")))
@@ -120,11 +151,10 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     found = _probabilities(model.pipeline.transform(paragraphs(docs))).where(F.col("probability") >= model.least_probability)
     names = F.array(*map(F.lit, model.families[1:]))
     found = found.withColumn("family", F.element_at(names, F.col("family_number").cast("int")))
-    notices = _notices(docs.sparkSession).select("family", F.expr(_grams("notice")).alias("notice")).groupBy("family").agg(
-        F.collect_list("notice").alias("notices"))
-    shared = F.expr("array_max(transform(notices, n -> size(array_intersect(n, grams)) / size(array_distinct(n))))")
-    return (found.join(F.broadcast(notices), "family").withColumn("shared", shared).where(F.col("shared") >= LEAST_SHARED)
-            .select("doc_id", "paragraph", "family", "probability", "shared"))
+    notices = _templates(docs.sparkSession).groupBy("family").agg(F.collect_list(F.struct("all", "own")).alias("notices"))
+    return (found.join(F.broadcast(notices), "family")
+            .withColumn("shared", F.expr("array_max(transform(notices, n -> if(arrays_overlap(n.own, grams), size(array_intersect(n.all, grams)) / size(n.all), 0)))"))
+            .where(F.col("shared") >= LEAST_SHARED).select("doc_id", "paragraph", "family", "probability", "shared"))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

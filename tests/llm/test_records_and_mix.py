@@ -118,14 +118,19 @@ def test_rare_kinds_get_a_threshold(spark):
 
 def test_licence_notices_are_told_apart(spark):
     r = rng(10)
-    notices = {"MIT": "Released under the MIT License.", "GPL": "This text is licensed under the GNU General Public License, version 3",
-               "CC-BY-NC": "licensed under CC BY-NC 4.0"}
-    texts = [f"{sentence(r, 30)}\n{sentence(r, 12)}" for _ in range(200)] + [f"{sentence(r, 20)}\n{n}\n{sentence(r, 9)}" for n in notices.values()] + [None, ""]
-    docs = table(spark, texts)
-    model = fit_licences(docs)
-    assert [(x.doc_id, x.paragraph, x.family) for x in find_licences(docs, model).orderBy("doc_id").collect()] == [
-        (200 + i, 1, family) for i, family in enumerate(notices)]
-    assert find_licences(docs.limit(0), model).count() == 0
+    notices = [("MIT", "Released under the MIT License."), ("GPL", "This text is licensed under the GNU General Public License, version 3"),
+               ("CC-BY-NC", "licensed under CC BY-NC 4.0"), ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"), ("LGPL", "SPDX-License-Identifier: LGPL-2.1"),
+               ("MPL-2.0", "Mozilla Public License, Version 2.0"), ("EUPL", "European Union Public License"), ("CC-BY-SA", "Licensed under CC BY-SA 4.0"),
+               ("CC-BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+               ("LGPL", "This library is licensed under the GNU Lesser General Public License"), ("AGPL", "licensed under the GNU Affero General Public License, version 3"),
+               ("ISC", "Released under the ISC License"), ("Apache-2.0", "Licensed under the Apache License, Version 2.0")]
+    # Made-up licences: worded like the others, with a name of their own.
+    strange = ["Licensed under the Quux Licence, Version 2.0.", "SPDX-License-Identifier: Quux-2.0", "Released under the Quux License."]
+    texts = [f"{sentence(r, 30)}\n{sentence(r, 12)}" for _ in range(200)] + [f"{sentence(r, 20)}\n{n}\n{sentence(r, 9)}" for _, n in notices]
+    docs = table(spark, [*texts, None, "", *strange])
+    found = find_licences(docs, fit_licences(docs)).orderBy("doc_id").collect()
+    assert [(x.doc_id, x.paragraph, x.family) for x in found] == [(200 + i, 1, family) for i, (family, _) in enumerate(notices)]
+    assert find_licences(docs.limit(0), fit_licences(docs.limit(0))).count() == 0
 
 
 def test_leaks_survive_edits_and_common_passages(spark):
@@ -141,6 +146,15 @@ def test_leaks_survive_edits_and_common_passages(spark):
     assert find_leaks(docs, bench.limit(0)).count() == 0 and find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_leaking_rows_go_whatever_their_ids(spark):
+    r = rng(19)
+    item = sentence(r, 30)
+    texts = [(None, item), (None, sentence(r, 30)), (7, item), (7, sentence(r, 40)), (7, None), (8, f"x {item} y")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("score", F.lit("own"))
+    kept = drop_leaking(docs, spark.createDataFrame([(0, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns and sorted(map(str, ((x.doc_id, x.text) for x in kept.collect()))) == sorted(map(str, (texts[i] for i in (1, 3, 4))))
+
+
 def test_an_edited_copy_is_found_beside_exact_ones(spark):
     r = rng(13)
     item = sentence(r, 40)
