@@ -36,6 +36,7 @@ from ..streaming.pipeline import alert_records as alert_json
 from ..streaming.pipeline import enriched_records as enriched_json
 from ..streaming.pipeline import read_output, run_pipeline, use_rocksdb_state
 from ..streaming.topics import TopicWriter
+from ..streaming.totals import running_totals
 from ..sources.records import RecordSource
 from ..streaming.forwarding import forward_alerts, forwarded_alerts
 from . import jobs, repairs
@@ -250,7 +251,7 @@ def _run_stream(spark: SparkSession, d: str, label: str, keep_offsets: bool = Fa
 def score_stream(spark: SparkSession, d: str) -> DataFrame:
     """The raw topic scored as a stream; one row per valid record."""
     paths = _run_stream(spark, d, "score_stream", keep_offsets=True)
-    return read_output(spark, paths.scored_records)
+    return read_output(spark, paths.scored_records).drop("value_bytes")
 
 
 def score_stream_job(spark: SparkSession, d: str) -> DataFrame:
@@ -264,7 +265,13 @@ def warm_start_scoring_job(spark: SparkSession, d: str) -> DataFrame:
     source = RecordSource(fmt="parquet", path=posixpath.join(d, "txn_records.parquet"))
     history = account_history(prepare_table(_txns(spark, d)))
     paths = run_pipeline(spark, source, run_dir(spark, "warm_start"), keep_offsets=True, history=history)
-    return read_output(spark, paths.scored_records)
+    return read_output(spark, paths.scored_records).drop("value_bytes")
+
+
+def running_totals_job(spark: SparkSession, d: str) -> DataFrame:
+    """Totals that the streaming scorer kept while it read the raw topic."""
+    source = RecordSource(fmt="parquet", path=posixpath.join(d, "txn_records.parquet"))
+    return running_totals(spark, run_pipeline(spark, source, run_dir(spark, "running_totals"), totals=True).totals)
 
 
 def deliver_topics_job(spark: SparkSession, d: str) -> DataFrame:

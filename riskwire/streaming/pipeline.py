@@ -27,6 +27,7 @@ from ..sources.catalog import append_scores
 from ..sources.records import RecordSource, read_raw, typed_fields, with_validation
 from .chunks import chunk_starts, score_chunks
 from .scorer import score_stream, with_watermark
+from .totals import dead_letter_totals, scored_totals
 from .topics import TopicWriter, dead_letter_messages, scored_messages
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,7 +42,7 @@ class PipelinePaths:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("scores", "enriched", "alerts", "dead_letters", "scored_records", "checkpoints", "history"):
+        if name in ("scores", "enriched", "alerts", "dead_letters", "scored_records", "checkpoints", "history", "totals"):
             return posixpath.join(self.root, name)
         raise AttributeError(name)
 
@@ -69,7 +70,8 @@ def _batch_dir(base: str, batch_id: int) -> str:
     return posixpath.join(base, f"batch_id={batch_id}")
 
 
-def fan_out(paths: PipelinePaths, keep_offsets: bool = False, topics: TopicWriter | None = None, table: str | None = None):
+def fan_out(paths: PipelinePaths, keep_offsets: bool = False, topics: TopicWriter | None = None, table: str | None = None,
+            totals: bool = False):
     """``foreachBatch`` writer for one scored micro-batch (idempotent per batch).
 
     The scored batch is written once to the scores table (with partition and
@@ -78,11 +80,11 @@ def fan_out(paths: PipelinePaths, keep_offsets: bool = False, topics: TopicWrite
     caching the batch in executor memory. With ``topics``, they go there instead of to
     files; with ``table``, the batch is also appended to that catalog table.
     """
-    keep_offsets = keep_offsets or topics is not None
+    keep_source = keep_offsets or totals or topics is not None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if keep_offsets:
+        if keep_source:
             target = _batch_dir(paths.scored_records, batch_id)
             batch.write.mode("overwrite").parquet(target)
             written = spark.read.parquet(target)
@@ -90,6 +92,8 @@ def fan_out(paths: PipelinePaths, keep_offsets: bool = False, topics: TopicWrite
         else:
             batch.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(_batch_dir(paths.scores, batch_id))
         scores = spark.read.parquet(_batch_dir(paths.scores, batch_id))
+        if totals:
+            _write_totals(paths, scored_totals(written), "scores", batch_id)
         if table is not None:
             append_scores(scores, table, f"{paths.root}/{batch_id}")
         if topics is not None:
@@ -101,12 +105,19 @@ def fan_out(paths: PipelinePaths, keep_offsets: bool = False, topics: TopicWrite
     return write
 
 
-def dead_letter_writer(paths: PipelinePaths, topics: TopicWriter | None = None):
+def _write_totals(paths: PipelinePaths, totals: DataFrame, name: str, batch_id: int) -> None:
+    totals.write.mode("overwrite").parquet(_batch_dir(posixpath.join(paths.totals, name), batch_id))
+
+
+def dead_letter_writer(paths: PipelinePaths, topics: TopicWriter | None = None, totals: bool = False):
     def write(batch: DataFrame, batch_id: int) -> None:
         target = _batch_dir(paths.dead_letters, batch_id)
         batch.write.mode("overwrite").parquet(target)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(target)
+        if totals:
+            _write_totals(paths, dead_letter_totals(written), "dead_letters", batch_id)
         if topics is not None:
-            topics.write(dead_letter_messages(batch.sparkSession.read.schema(batch.schema).parquet(target)), batch_id, "dead_letters")
+            topics.write(dead_letter_messages(written), batch_id, "dead_letters")
 
     return write
 
@@ -128,7 +139,8 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
                  cfg: RuleConfig = DEFAULT_CONFIG, trigger: str = "availableNow",
                  watermark_delay: str = "10 seconds", idle_ttl_ms: int | None = None,
                  timeout_s: float | None = None, keep_offsets: bool = False, history: DataFrame | None = None,
-                 topics: TopicWriter | None = None, table: str | None = None, chunk_offsets: int | None = None) -> PipelinePaths:
+                 topics: TopicWriter | None = None, table: str | None = None, chunk_offsets: int | None = None,
+                 totals: bool = False) -> PipelinePaths:
     """Run (or resume) the streaming scorer.
 
     ``trigger`` is ``"availableNow"`` to process everything present and stop,
@@ -143,15 +155,17 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
     message broker; ``table`` names a catalog table (``create_scores_table``) that scores are appended to.
     With ``chunk_offsets``, an account's records are split over tasks by so many offsets, for topics
     where one account may fill a micro-batch; a stream must keep this setting.
+    With ``totals``, every micro-batch also adds to the totals that ``running_totals`` reads.
     """
     use_rocksdb_state(spark)
     paths = PipelinePaths(out_root)
     raw = read_raw(spark, source, streaming=True)
     checked = with_validation(raw)
-    valid = checked.where(F.col("error_kind").isNull()).select("partition", "offset", *typed_fields(F.col("_f")))
+    valid = checked.where(F.col("error_kind").isNull()).select(
+        "partition", "offset", F.octet_length("value").cast("long").alias("value_bytes"), *typed_fields(F.col("_f")))
     valid = with_watermark(valid, watermark_delay)
     known = history_stream(spark, paths, history)
-    write_scored = fan_out(paths, keep_offsets, topics, table)
+    write_scored = fan_out(paths, keep_offsets, topics, table, totals)
     if chunk_offsets is None:
         scored = score_stream(valid, cfg, idle_ttl_ms=idle_ttl_ms, history=known)
     else:
@@ -183,7 +197,7 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
             spark.conf.set(NO_DATA_BATCHES, before)
 
     queries = [start(scored, write_scored, "scores"),
-               start(dead, dead_letter_writer(paths, topics), "dead_letters")]
+               start(dead, dead_letter_writer(paths, topics, totals), "dead_letters")]
     if trigger == "availableNow":
         for q in queries:
             q.awaitTermination(timeout_s)

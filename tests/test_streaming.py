@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from riskwire.schemas import SCORED_COLUMNS
 from riskwire.session import read_table
 from riskwire.sources.records import RecordSource, dead_letters, parse_transactions
 from riskwire.streaming.pipeline import read_output, run_pipeline
+from riskwire.streaming.totals import running_totals
 
 from .conftest import data_dir
 
@@ -38,10 +40,10 @@ def test_stream_equals_batch_across_batches_and_restart(spark):
     _write_slices(raw, src, list(zip(cuts[:2], cuts[1:3])))
     source = RecordSource(fmt="parquet", path=src, max_files_per_trigger=1)
     out = os.path.join(work, "out")
-    run_pipeline(spark, source, out, keep_offsets=True)
+    run_pipeline(spark, source, out, keep_offsets=True, totals=True)
     # A restart from the same checkpoint after more records arrive.
     _write_slices(raw, src, [(cuts[i], cuts[i + 1]) for i in range(2, len(cuts) - 1)])
-    run_pipeline(spark, RecordSource(fmt="parquet", path=src, max_files_per_trigger=2), out, keep_offsets=True)
+    run_pipeline(spark, RecordSource(fmt="parquet", path=src, max_files_per_trigger=2), out, keep_offsets=True, totals=True)
 
     streamed = read_output(spark, os.path.join(out, "scored_records"))
     batch = score_records(parse_transactions(raw), clock=F.lit(0).cast("long"))
@@ -59,6 +61,43 @@ def test_stream_equals_batch_across_batches_and_restart(spark):
     dead = read_output(spark, os.path.join(out, "dead_letters"))
     assert dead.count() == dead.select("partition", "offset").distinct().count() == dead_letters(raw).count()
 
+    totals = running_totals(spark, os.path.join(out, "totals")).first()
+    sizes = {(r.partition, r.offset): len((r.value or "").encode()) for r in raw.collect()}
+    labels = Counter(r.fraud_pattern for r in table.where("is_fraud").collect())
+    assert totals.asDict() == {
+        "records": len(sizes), "value_bytes": sum(sizes.values()), "dead_letters": dead.count(), "scored": len(want),
+        "alerts": alerts.count(), "fraud": labels.total(), "normal": len(want) - labels.total(), "fraud_pct": 100 * labels.total() / len(want),
+        "patterns": sorted(labels.items())}
+
+
+def test_totals_of_a_stream_without_records(spark):
+    totals = running_totals(spark, tempfile.mkdtemp(prefix="riskwire-totals-") + "/none").first()
+    assert tuple(totals) == (0, 0, 0, 0, 0, 0, 0, 0.0, [])
+
+
+def test_a_timed_trigger_commits_every_interval(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "txn_records")
+    work = tempfile.mkdtemp(prefix="riskwire-timed-")
+    src, out = os.path.join(work, "in"), os.path.join(work, "out")
+    os.makedirs(src)
+    half = raw.agg(F.max("offset")).first()[0] // 2
+    _write_slices(raw, src, [(0, half)])
+    before = {q.id for q in spark.streams.active}
+    run_pipeline(spark, RecordSource(fmt="parquet", path=src), out, trigger="1 second", keep_offsets=True)
+    queries = [q for q in spark.streams.active if q.id not in before]
+    try:
+        for bounds in (None, (half, 1 << 62)):
+            if bounds:
+                _write_slices(raw, src, [bounds])
+            for q in queries:
+                q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = read_output(spark, os.path.join(out, "scored_records"))
+    assert len(queries) == 2 and len([d for d in os.listdir(os.path.join(out, "scores")) if d.startswith("batch_id")]) >= 2
+    assert sorted(map(tuple, got.select(*COMPARE).collect())) == sorted(map(tuple, score_records(parse_transactions(raw)).select(*COMPARE).collect()))
+
 
 def test_rerun_adds_nothing(spark):
     raw = read_table(spark, data_dir("sf0.001"), "txn_records")
