@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..session import ensure_checkpoint_dir, read_table, run_dir
 from .hashing import Words, blocks, hash_words, mix, shingle_hashes
-from .texts import map_texts, with_text
+from .texts import map_texts, stored, with_text
 
 # Shingle counts are kept in 2 ** COUNT_BITS buckets, whatever the input size.
 COUNT_BITS = 18
@@ -129,12 +129,6 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
                      compute)
 
 
-def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write rows and read them back, so that later steps read only the columns they use."""
-    rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-
 def _linked(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole shingle sets are similar enough.
 
@@ -172,17 +166,17 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "
     ensure_checkpoint_dir(docs.sparkSession)
     folder = run_dir(docs.sparkSession, "shingles")
     docs = with_text(docs, text, "doc_id").where("doc_id is not null")
-    sets = _stored(_prefixes(docs, n, percent), folder, "sets")
+    sets = stored(_prefixes(docs, n, percent), folder, "sets")
     alike = ["mark_a", "mark_b", "n_shingles"]
-    first = _stored(sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("id"), *[
+    first = stored(sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("id"), *[
         F.first(c).alias(c) for c in ("prefix", "matches", "rare", "outline")]), folder, "first")
     # Most shingles are in one set only. Only a shingle and its set's id move to find that out.
     repeated = first.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1").select("shingle")
     entries = first.select(F.posexplode("prefix").alias("position", "shingle"), "id").join(repeated, "shingle")
-    entries = _stored(entries, folder, "entries").join(first.select("id", F.col("n_shingles").alias("size"), "matches", "rare"), "id")
+    entries = stored(entries, folder, "entries").join(first.select("id", F.col("n_shingles").alias("size"), "matches", "rare"), "id")
     # A shingle in no other prefix can't be shared with a document that shares a later one.
     earlier = F.row_number().over(Window.partitionBy("id").orderBy("position")) - 1
-    entries = _stored(entries.withColumn("earlier", earlier), folder, "repeated")
+    entries = stored(entries.withColumn("earlier", earlier), folder, "repeated")
     # The document with the fewest rare shingles is the likeliest original of its copies.
     centres = entries.groupBy("shingle").agg(F.min(F.struct("rare", "id", "size")).alias("centre"))
     near = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
@@ -196,7 +190,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "
     entries = (entries.join(labels.withColumnRenamed("a", "id"), "id", "left")
                .select("shingle", "id", "size", "matches", "position", "earlier", F.coalesce("label", "id").alias("label")))
     mixed = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
-    entries = _stored(entries.join(mixed, "shingle"), folder, "mixed")
+    entries = stored(entries.join(mixed, "shingle"), folder, "mixed")
     main = entries.groupBy("shingle", "label").agg(F.count("*").alias("docs")).groupBy("shingle").agg(
         F.max_by("label", F.struct("docs", "label")).alias("main"))
     entries = entries.join(main, "shingle").withColumn("other", F.col("label") != F.col("main"))

@@ -18,6 +18,12 @@ def with_text(docs: DataFrame, text: str, *columns: str) -> DataFrame:
     return docs.select(*columns, F.col(text).cast("string").alias("text"))
 
 
+def stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write rows and read them back: lineage ends, and later steps read only the columns they use."""
+    rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+
 def map_texts(docs: DataFrame, columns: list[str], fields: str | T.StructType,
               compute: Callable[[pa.RecordBatch], Iterable]) -> DataFrame:
     """Add columns computed from texts to ``columns``; the text itself is dropped.

@@ -107,6 +107,29 @@ def test_every_source_of_a_passage_is_a_partner(spark):
     assert sorted((x.doc_id, x.partner_id) for x in found) == [(3, 0), (3, 1), (3, 2)]
 
 
+def test_documents_that_share_a_passage_are_in_one_group(spark):
+    r = rng(20)
+    texts = []
+    for _ in range(12):
+        # Other documents hold overlapping parts of a passage, before and after those that hold it whole.
+        whole = sentence(r, 60).split()
+        parts = [whole[:45], whole[15:]] + [whole] * r.randrange(2, 5) + [whole[:45], whole[15:]]
+        texts += [f"{sentence(r, r.randrange(5, 40))} {' '.join(p)} {sentence(r, r.randrange(5, 40))}" for p in parts]
+    texts += [f"{texts[3]} {texts[40]}", texts[50], sentence(r, 200)]
+    windows = {}
+    for i, text in enumerate(texts):
+        w = words(text)
+        for at in range(len(w) - 49):
+            windows.setdefault(" ".join(w[at:at + 50]), set()).add(i)
+    found = repeated_passages(table(spark, texts)).collect()
+    groups = {}
+    for x in found:
+        groups.setdefault(x.doc_id, set()).add(x.group_id)
+    shared = [docs for docs in windows.values() if len(docs) > 1]
+    assert shared and all(set.intersection(*(groups.get(i, set()) for i in docs)) for docs in shared)
+    assert len(texts) - 1 not in groups
+
+
 def test_chains_equal_a_search_over_all_pairs():
     r = np.random.default_rng(3)
     for _ in range(50):
