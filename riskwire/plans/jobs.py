@@ -14,8 +14,9 @@ from ..operators.offsets import consumer_lag
 from ..operators.reports import grade, pattern_counts, traffic_summary
 from ..operators.scoring import alerts, score_records, score_transactions_arrival
 from ..schemas import ALERT_COLUMNS, SCORED_COLUMNS
+from ..session import run_dir
 from ..sources.catalog import append_scores, create_scores_table
-from ..sources.records import distinct_records, parse_transactions, with_validation
+from ..sources.records import parse_transactions
 from ..sources.tables import rejected_transactions
 
 # Header values written with every published record.
@@ -121,31 +122,29 @@ def load_scores_table_job(spark: SparkSession, scores: DataFrame, table: str, re
     return spark.table(table)
 
 
-def stage_counts(raw: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG) -> DataFrame:
+def parse_once(raw: DataFrame) -> DataFrame:
+    """The valid records of ``parse_transactions``, written so that several reports can read them without parsing again."""
+    path = run_dir(raw.sparkSession, "parsed")
+    parse_transactions(raw).write.parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def stage_counts(raw: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, parsed: DataFrame | None = None) -> DataFrame:
     """Rows per stage of the flow; an empty stage warns, except dead letters.
 
-    raw, enriched (valid, scored) and dead letters come from one validation
-    pass; alerts from scoring the valid records in offset order.
+    ``parsed`` are the valid records (``parse_once``); what they lack of all records are dead letters.
     """
-    checked = with_validation(distinct_records(raw))
-    counts = checked.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(F.col("error_kind").isNull()).alias("enriched"),
-        F.count_if(F.col("error_kind").isNotNull()).alias("dead_letters"),
-    )
-    flagged = score_records(parse_transactions(raw), cfg, F.lit(0).cast("long")).agg(
-        F.count_if(F.col("fraud_detected")).alias("alerts")
-    )
-    stages = counts.unionByName(flagged, allowMissingColumns=True).agg(
-        F.max("raw").alias("raw"), F.max("enriched").alias("enriched"),
-        F.max("alerts").alias("alerts"), F.max("dead_letters").alias("dead_letters"),
-    )
-    rows = stages.select(F.explode(F.array(*[
-        F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("long").alias("rows"))
-        for s in ("raw", "enriched", "alerts", "dead_letters")
-    ])).alias("s")).select("s.stage", "s.rows")
-    status = F.when(F.col("rows") > 0, F.lit("PASS")).when(F.col("stage") == "dead_letters", F.lit("PASS")).otherwise(F.lit("WARN"))
-    return rows.withColumn("status", status)
+    parsed = parse_once(raw) if parsed is None else parsed
+
+    def rows(counted: DataFrame, **signs: int) -> DataFrame:
+        n = counted.agg(F.count(F.lit(1)).alias("n"))
+        return n.select(F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), (F.col("n") * sign).alias("rows")) for s, sign in signs.items()])).alias("s"))
+
+    alerted = score_records(parsed, cfg, F.lit(0).cast("long")).where("fraud_detected")
+    parts = (rows(raw.select("partition", "offset").distinct(), raw=1, dead_letters=1)
+             .unionByName(rows(parsed, enriched=1, dead_letters=-1)).unionByName(rows(alerted, alerts=1)))
+    status = F.when((F.col("rows") > 0) | (F.col("stage") == "dead_letters"), F.lit("PASS")).otherwise(F.lit("WARN"))
+    return parts.groupBy("s.stage").agg(F.sum("s.rows").alias("rows")).withColumn("status", status)
 
 
 def scoring_backlog(parsed: DataFrame, scores: DataFrame) -> DataFrame:
@@ -170,8 +169,8 @@ def e2e_health_check(spark: SparkSession, raw: DataFrame, scores: DataFrame, com
     the canary: a known-fraud payment added to the transactions must come
     out flagged with score 0.55.
     """
-    parsed = parse_transactions(raw)
-    stages = stage_counts(raw, cfg).select(
+    parsed = parse_once(raw)
+    stages = stage_counts(raw, cfg, parsed).select(
         F.concat(F.lit("stage:"), F.col("stage")).alias("check"), F.col("rows").cast("double").alias("value"), "status"
     )
     backlog = scoring_backlog(parsed, scores).select(

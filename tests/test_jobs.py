@@ -2,14 +2,20 @@
 
 import json
 import posixpath
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riskwire.operators.scoring import score_records
-from riskwire.plans.jobs import publish_records_job
-from riskwire.session import read_table
+from riskwire.operators.reports import sample_fraud
+from riskwire.operators.scoring import conform_scored, score_records
+from riskwire.plans.jobs import e2e_health_check, publish_records_job, stage_counts
+from riskwire.schemas import SCORED_FIELDS
+from riskwire.session import read_stream_files, read_table
 from riskwire.sources.records import RecordSource, parse_transactions
 from riskwire.streaming.pipeline import read_output, run_pipeline
+from riskwire.streaming.scorer import with_watermark
 
 from .conftest import data_dir
 
@@ -32,6 +38,51 @@ def test_split_accounts_score_like_whole_ones(spark):
     assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
 
 
+def test_stages_and_health_of_a_run(spark):
+    folder = data_dir("sf0.001")
+    raw, scores = read_table(spark, folder, "txn_records"), read_table(spark, folder, "risk_scores")
+    records = {(r.partition, r.offset) for r in raw.collect()}
+    scored = score_records(parse_transactions(raw)).select("transaction_id", "fraud_detected").collect()
+    flagged = sum(r.fraud_detected for r in scored)
+    want = {"raw": len(records), "enriched": len(scored), "alerts": flagged, "dead_letters": len(records) - len(scored)}
+    assert {r.stage: (r.rows, r.status) for r in stage_counts(raw).collect()} == {k: (n, "PASS") for k, n in want.items()}
+    assert {r.stage: (r.rows, r.status) for r in stage_counts(raw.limit(0)).collect()} == {
+        "raw": (0, "WARN"), "enriched": (0, "WARN"), "alerts": (0, "WARN"), "dead_letters": (0, "PASS")}
+    checks = {r.check: (r.value, r.status) for r in e2e_health_check(
+        spark, raw, scores, read_table(spark, folder, "offset_commits"), read_table(spark, folder, "card_txns")).collect()}
+    stored = {r.transaction_id for r in scores.collect()}
+    assert {k.removeprefix("stage:"): v[0] for k, v in checks.items() if k.startswith("stage:")} == want
+    assert checks["scoring_backlog"][0] == sum(r.transaction_id not in stored for r in scored)
+    assert checks["canary_flagged"] == (0.55, "PASS")
+    assert checks["alerts_present"] == (scores.where("fraud_detected").count(), "PASS")
+
+
+def test_conformed_rows_have_defaults_and_no_other_columns(spark):
+    row = conform_scored(spark.createDataFrame([(None, "x", 2.5)], "account_id string, merchant_id string, amount double")).first()
+    defaults = {T.StringType: "", T.DoubleType: 0.0, T.LongType: 0, T.BooleanType: False, T.ArrayType: []}
+    assert row.asDict() == {n: defaults[type(t)] for n, t in SCORED_FIELDS} | {"amount": 2.5}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fraud_samples_are_stored_rows(spark, scale):
+    scores = read_table(spark, data_dir(scale), "risk_scores")
+    flagged = Counter(map(str, scores.where("fraud_detected").collect()))
+    sample = Counter(map(str, sample_fraud(scores).collect()))
+    assert sample.total() == min(20, flagged.total()) and sample <= flagged
+    assert sample_fraud(scores.where("fraud_detected").limit(3)).count() == 3 and sample_fraud(scores.limit(0)).count() == 0
+
+
+def test_a_watermark_drops_no_late_row(spark, tmp_path):
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([100_000_000, 5, 99_000_000, 5])], "seq long, timestamp_ms long")
+    for part in ("seq < 2", "seq >= 2"):
+        rows.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = with_watermark(read_stream_files(spark, str(tmp_path / "in"), rows.schema, maxFilesPerTrigger=1), "1 second")
+    stream.writeStream.format("parquet").option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "check")).trigger(
+        availableNow=True).start().awaitTermination()
+    kept = spark.read.parquet(str(tmp_path / "out")).select("seq", "timestamp_ms", F.unix_millis("event_ts").alias("at")).collect()
+    assert sorted(map(tuple, kept)) == [(0, 100_000_000, 100_000_000), (1, 5, 5), (2, 99_000_000, 99_000_000), (3, 5, 5)]
+
+
 def test_bounded_stream_with_idle_expiry_ends(spark, tmp_path):
     folder = data_dir("sf0.001")
     source = RecordSource(path=posixpath.join(folder, "txn_records.parquet"))
