@@ -294,41 +294,22 @@ def rescore_drift(stored: DataFrame, rescored: DataFrame) -> DataFrame:
 
 
 CANARY_ACCOUNT = "ACC_TEST_VALIDATION"
+CANARY_ID = "canary"
 
 
 def canary_row(txns: DataFrame) -> DataFrame:
     """One known-fraud payment for a fresh account, after everything in ``txns``.
 
     4999.99 USD online in Lagos, NG; stamped 1 ms after the table's latest
-    event and given a ``seq`` above all others. Its expected score is 0.55,
+    event and given a ``seq`` above all others. Columns that no rule reads are null. Its expected score is 0.55,
     flagged, with reasons HIGH_AMOUNT:4999.99 and HIGH_RISK_COUNTRY:NG.
     """
-    bounds = txns.agg(F.max("timestamp_ms").alias("ts"), F.max("seq").alias("seq"))
-    values = {
-        "transaction_id": F.lit("CANARY-VALIDATION"),
-        "account_id": F.lit(CANARY_ACCOUNT),
-        "card_id": F.lit("CARD_TEST_VALIDATION"),
-        "amount": F.lit(4999.99),
-        "currency": F.lit("USD"),
-        "transaction_type": F.lit("purchase"),
-        "merchant_id": F.lit("M_VALIDATION"),
-        "merchant_name": F.lit("Validation Merchant"),
-        "merchant_category": F.lit("online_retail"),
-        "location": F.struct(
-            F.lit("NG").alias("country"), F.lit("Lagos").alias("city"),
-            F.lit(6.5244).alias("latitude"), F.lit(3.3792).alias("longitude"),
-        ),
-        "timestamp_ms": F.col("ts") + F.lit(1),
-        "event_time": F.lit(None).cast("string"),
-        "is_fraud": F.lit(True),
-        "fraud_pattern": F.lit("validation_test"),
-        "device_id": F.lit("DEV_VALIDATION"),
-        "ip_address": F.lit("0.0.0.0"),
-        "session_id": F.lit("SES_VALIDATION"),
-        "seq": F.col("seq") + F.lit(1),
-    }
-    schema = dict((f.name, f.dataType) for f in txns.schema.fields)
-    return bounds.select(*[values[c].cast(schema[c]).alias(c) for c in txns.columns])
+    bounds = txns.agg((F.max("timestamp_ms") + 1).alias("timestamp_ms"), (F.max("seq") + 1).alias("seq"))
+    place = F.struct(F.lit("NG").alias("country"), F.lit("Lagos").alias("city"), F.lit(6.5244).alias("latitude"), F.lit(3.3792).alias("longitude"))
+    values = {"transaction_id": F.lit(CANARY_ID), "account_id": F.lit(CANARY_ACCOUNT), "amount": F.lit(4999.99), "currency": F.lit("USD"),
+              "merchant_category": F.lit("online_retail"), "location": place, "is_fraud": F.lit(True), "fraud_pattern": F.lit("validation_test"),
+              "timestamp_ms": F.col("timestamp_ms"), "seq": F.col("seq")}
+    return bounds.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in txns.schema])
 
 
 def canary_check(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, clock: Column | None = None) -> DataFrame:
@@ -341,6 +322,6 @@ def canary_check(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, clock: Colum
     rows = scoreable(flatten_location(own.unionByName(canary)))
     feats = skew_aware_arrival_features(rows, cfg)
     scored = conform_scored(score_features(feats, cfg, clock), keep=["seq"])
-    last = scored.where(F.col("transaction_id") == F.lit("CANARY-VALIDATION"))
+    last = scored.where(F.col("transaction_id") == F.lit(CANARY_ID))
     return last.select("account_id", "risk_score", "fraud_detected", "fraud_reasons",
                        "txn_count_lifetime", "avg_amount_lifetime")

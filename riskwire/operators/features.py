@@ -162,11 +162,3 @@ def arrival_features(txns: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG,
         txns = drop_stored_copies(txns, order, copy_key)
     feats = _derived(_lifetime_and_previous(txns, order))
     return arrival_fold(feats, [cfg.fold_key, *extra_settings], order)
-
-
-def features_for(txns: DataFrame, cfg: RuleConfig, mode: str, **kw) -> DataFrame:
-    if mode == "event_time":
-        return event_time_features(txns, cfg, **kw)
-    if mode == "arrival":
-        return arrival_features(txns, cfg, **kw)
-    raise ValueError(f"unknown order mode {mode!r}; use 'event_time' or 'arrival'")

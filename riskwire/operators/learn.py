@@ -71,8 +71,8 @@ def retrain_fraud_model(spark: SparkSession, scored: DataFrame, max_iter: int =
     One row per transaction (its latest written score) is featurised from
     the rule reasons it carries, its amount, its amount relative to the
     account's average and its history length; MLlib fits a regularised
-    logistic regression across the cluster. Output: one row per model term
-    (coefficients, intercept) plus the training AUC.
+    logistic regression across the cluster. Every fifth account, by a hash, takes no part in
+    training. Output: one row per model term (coefficients, intercept) plus the AUC on those accounts.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -91,11 +91,12 @@ def retrain_fraud_model(spark: SparkSession, scored: DataFrame, max_iter: int =
         F.log1p(F.try_divide(F.col("amount"), F.col("avg_amount_lifetime"))).alias("log_amount_ratio"),
         F.log1p(F.col("txn_count_lifetime").cast("double")).alias("log_history"),
         F.col("is_fraud").cast("double").alias("label"),
+        (F.pmod(F.xxhash64("account_id"), F.lit(5)) == 0).alias("held_out"),
     ).na.fill(0.0)
-    names = [c for c in feats.columns if c != "label"]
+    names = [c for c in feats.columns if c not in ("label", "held_out")]
     data = VectorAssembler(inputCols=names, outputCol="features").transform(feats)
-    model = LogisticRegression(maxIter=max_iter, regParam=0.01, elasticNetParam=0.0).fit(data)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(data))
+    model = LogisticRegression(maxIter=max_iter, regParam=0.01, elasticNetParam=0.0).fit(data.where("not held_out"))
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(data.where("held_out")))
     rows = [(n, float(v)) for n, v in zip(names, model.coefficients.toArray())]
-    rows += [("intercept", float(model.intercept)), ("training_auc", float(auc))]
+    rows += [("intercept", float(model.intercept)), ("held_out_auc", float(auc))]
     return spark.createDataFrame(rows, "term string, value double")

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from .reports import grade
 
+RAW_TOPIC = "card-txn-raw"
+
 # Offsets per chunk when a running value is carried along a topic partition.
 # A topic has few partitions, so a window over a whole partition would be a
 # handful of enormous tasks; chunks bound each task instead.
 OFFSET_CHUNK = 1 << 20
 
 
-def committed_positions(commits: DataFrame, group_id: str | None = None) -> DataFrame:
-    """Each group's position per partition: its latest commit by ``commit_ts``.
+def committed_positions(commits: DataFrame, group_id: str | None = None, topic: str = RAW_TOPIC) -> DataFrame:
+    """Each group's position per partition of ``topic``: its latest commit by ``commit_ts``.
 
     Ties on ``commit_ts`` take the larger offset. Duplicate log lines do not
     matter to a max.
     """
+    if "topic" in commits.columns:
+        commits = commits.where(F.col("topic") == F.lit(topic))
     if group_id is not None:
         commits = commits.where(F.col("group_id") == F.lit(group_id))
     latest = F.max_by(F.col("committed_offset"), F.struct(F.col("commit_ts"), F.col("committed_offset")))

@@ -34,7 +34,7 @@ from ..sources import records as rec
 from ..sources import tables
 from ..streaming.pipeline import alert_records as alert_json
 from ..streaming.pipeline import enriched_records as enriched_json
-from ..streaming.pipeline import read_output, run_pipeline, use_rocksdb_state
+from ..streaming.pipeline import read_output, run_pipeline
 from ..streaming.topics import TopicWriter
 from ..streaming.totals import running_totals
 from ..sources.records import RecordSource
@@ -520,8 +520,3 @@ def approx_distinct_cards_by_country(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_amount_quantiles_by_category(spark: SparkSession, d: str) -> DataFrame:
     return reports.approx_amount_quantiles_by_category(_txns(spark, d))
-
-
-def stream_state_store(spark: SparkSession) -> None:
-    """Configure the session's state store for the streaming queries."""
-    use_rocksdb_state(spark)

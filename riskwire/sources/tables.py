@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,13 +75,17 @@ def dedupe_transactions(txns: DataFrame, key: str = "transaction_id", order: str
     return first.select(*[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
-def dedupe_stream(txns: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Streaming form: keep the first arrival of each id, however late a copy comes.
+def dedupe_stream(rows: DataFrame, keys: Sequence[str], time: str | None = None, retention: str | None = None) -> DataFrame:
+    """Streaming form: keep the first arrival for each value of ``keys``.
 
-    No watermark, so state keeps every id seen; that is what "no time limit"
-    costs. Bound it upstream with a watermark only if late copies may pass.
+    Without ``retention`` the state keeps every key ever seen, so a copy is caught however late
+    it comes. With it, for example the time that a topic keeps its records, keys are forgotten once
+    the stream's ``time`` column has moved on by that much. Spark drops rows that come later still,
+    which a topic can't hold any more.
     """
-    return txns.dropDuplicates([key])
+    if retention is None:
+        return rows.dropDuplicates(list(keys))
+    return rows.withWatermark(time, retention).dropDuplicatesWithinWatermark(list(keys))
 
 
 def read_scores(spark: SparkSession, target: str, fmt: str = "parquet", **options) -> DataFrame:

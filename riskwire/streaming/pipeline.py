@@ -25,6 +25,7 @@ from ..schemas import ALERT_COLUMNS, SCORED_COLUMNS
 from ..session import path_exists, read_stream_files
 from ..sources.catalog import append_scores
 from ..sources.records import RecordSource, read_raw, typed_fields, with_validation
+from ..sources.tables import dedupe_stream
 from .chunks import chunk_starts, score_chunks
 from .scorer import score_stream, with_watermark
 from .totals import dead_letter_totals, scored_totals
@@ -140,7 +141,7 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
                  watermark_delay: str = "10 seconds", idle_ttl_ms: int | None = None,
                  timeout_s: float | None = None, keep_offsets: bool = False, history: DataFrame | None = None,
                  topics: TopicWriter | None = None, table: str | None = None, chunk_offsets: int | None = None,
-                 totals: bool = False) -> PipelinePaths:
+                 totals: bool = False, retention: str | None = None) -> PipelinePaths:
     """Run (or resume) the streaming scorer.
 
     ``trigger`` is ``"availableNow"`` to process everything present and stop,
@@ -155,6 +156,7 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
     message broker; ``table`` names a catalog table (``create_scores_table``) that scores are appended to.
     With ``chunk_offsets``, an account's records are split over tasks by so many offsets, for topics
     where one account may fill a micro-batch; a stream must keep this setting.
+    ``retention`` is how long the topic keeps records, for example ``"7 days"``; the keys of dead letters are forgotten after it.
     With ``totals``, every micro-batch also adds to the totals that ``running_totals`` reads.
     """
     use_rocksdb_state(spark)
@@ -177,9 +179,8 @@ def run_pipeline(spark: SparkSession, source: RecordSource, out_root: str,
 
     # Copies of a bad record are set aside once, across micro-batches and
     # restarts; the state holds only the keys of bad records.
-    dead = (checked.where(F.col("error_kind").isNotNull())
-            .select("partition", "offset", "key", "value", "error")
-            .dropDuplicates(["partition", "offset"]))
+    dead = checked.where(F.col("error_kind").isNotNull()).select("partition", "offset", "key", "value", "error", "timestamp")
+    dead = dedupe_stream(dead, ["partition", "offset"], "timestamp", retention).drop("timestamp")
 
     def start(df: DataFrame, writer, name: str):
         w = df.writeStream.foreachBatch(writer).option(

@@ -14,6 +14,7 @@ from riskwire.plans.jobs import e2e_health_check, publish_records_job, stage_cou
 from riskwire.schemas import SCORED_FIELDS
 from riskwire.session import read_stream_files, read_table
 from riskwire.sources.records import RecordSource, parse_transactions
+from riskwire.sources.tables import dedupe_stream
 from riskwire.streaming.pipeline import read_output, run_pipeline
 from riskwire.streaming.scorer import with_watermark
 
@@ -83,6 +84,19 @@ def test_a_watermark_drops_no_late_row(spark, tmp_path):
     assert sorted(map(tuple, kept)) == [(0, 100_000_000, 100_000_000), (1, 5, 5), (2, 99_000_000, 99_000_000), (3, 5, 5)]
 
 
+def test_copies_are_dropped_until_they_can_no_longer_come(spark, tmp_path):
+    hours = [0, 1, 0, 1, 30, 60, 60]
+    rows = spark.createDataFrame([(h, i) for i, h in enumerate(hours)], "hour long, n long").withColumn("at", F.timestamp_seconds(F.col("hour") * 3600 + 1_700_000_000))
+    for i in range(len(hours)):
+        rows.where(F.col("n") == i).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = read_stream_files(spark, str(tmp_path / "in"), rows.schema, maxFilesPerTrigger=1)
+    for retention in (None, "24 hours"):
+        out = tmp_path / str(retention)
+        dedupe_stream(stream, ["hour"], "at", retention).writeStream.format("parquet").option("path", str(out / "rows")).option(
+            "checkpointLocation", str(out / "check")).trigger(availableNow=True).start().awaitTermination()
+        assert sorted(r.hour for r in spark.read.parquet(str(out / "rows")).collect()) == [0, 1, 30, 60]
+
+
 def test_bounded_stream_with_idle_expiry_ends(spark, tmp_path):
     folder = data_dir("sf0.001")
     source = RecordSource(path=posixpath.join(folder, "txn_records.parquet"))
