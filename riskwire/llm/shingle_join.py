@@ -214,20 +214,26 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "
 def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each group of similar texts, that with the smallest ``doc_id``.
 
-    Every row counts by itself, so ``doc_id`` may be missing or repeat. The rows are
-    numbered and written first, since numbers given anew at each read could differ.
+    Every row counts by itself, so ``doc_id`` may be missing or repeat. Rows are told apart by a 64-bit hash
+    of their columns (but maps and variants), so no copy of the texts is written; rows that are equal in these are one.
     """
-    path = run_dir(docs.sparkSession, "numbered-rows")
-    docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number")).write.option("compression", "zstd").parquet(path)
-    rows = docs.sparkSession.read.parquet(path)
-    groups = similar_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), n, percent).select(F.col("doc_id").alias("number"), "component_id")
+    folder = run_dir(docs.sparkSession, "groups")
+    plain = [f.name for f in docs.schema if not any(t in f.dataType.simpleString() for t in ("map<", "variant"))]
+    keyed = docs.withColumn("row key", F.xxhash64(*plain))
+    rows = stored(keyed.groupBy("row key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), folder, "rows")
+    groups = similar_groups(keyed.select(F.col("row key").alias("doc_id"), "text"), n, percent).select(F.col("doc_id").alias("row key"), "component_id").distinct()
+    groups = stored(groups, folder, "groups")
     # Groups of one row need no choice.
-    shared = groups.where("component_id <> number").select("component_id").distinct()
-    members = groups.join(shared, "component_id").join(rows.select("number", "row.doc_id"), "number").checkpoint()
-    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "number")).alias("kept"))
-    dropped = members.join(kept, "component_id").where("number <> kept.number").select("number").checkpoint()
-    dropped = F.broadcast(dropped) if dropped.count() <= MOST_BROADCAST_IDS else dropped
-    return rows.join(dropped, "number", "left_anti").select(*[F.col("row")[c].alias(c) for c in docs.columns])
+    shared = groups.where("component_id <> `row key`").select("component_id").distinct()
+    members = groups.join(shared, "component_id").join(rows, "row key")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row key")).alias("kept"))
+    dropped = members.join(kept, "component_id").where("`row key` <> kept.`row key`").select("row key", F.lit(True).alias("drop"))
+    # Of equal rows one is needed; they are few or come in few groups, so only they are moved.
+    chosen = stored(dropped.unionByName(rows.where("copies > 1").select("row key", F.lit(False).alias("drop"))).groupBy("row key").agg(F.max("drop").alias("drop")), folder, "chosen")
+    chosen = F.broadcast(chosen) if chosen.count() <= MOST_BROADCAST_IDS else chosen
+    single = keyed.join(chosen, "row key", "left_anti")
+    equal = keyed.join(chosen.where("not drop"), "row key", "left_semi").dropDuplicates(["row key"])
+    return single.unionByName(equal).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,6 +66,9 @@ def test_copies_without_an_id_of_their_own_are_dropped(spark):
     rows = [(1, copied)] * 5 + [(None, copied)] * 3 + [(None, other)] * 4 + [(None, sentence(r, 30)), (1, sentence(r, 30))]
     kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {tuple(x) for x in kept} == {rows[0], rows[8], *rows[12:]} and len(kept) == 4
+    # Texts without words are in no group, but equal rows are one; a map doesn't tell rows apart.
+    blank = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (1, None, "b"), (None, "", "a")], "doc_id long, text string, source string")
+    assert keep_one_of_each_group(blank.withColumn("tags", F.create_map(F.lit("k"), "source"))).count() == 3
 
 
 def test_components_of_a_path_and_a_star(spark):
