@@ -37,6 +37,17 @@ FROM (SELECT account_id, max(risk_score) AS peak_risk,
 ORDER BY rank LIMIT 20
 """
 
+# Cards count at a merchant if they paid there before their first fraud.
+COMPROMISED_MERCHANTS_SQL = """
+WITH firsts AS (SELECT card_id, min(timestamp_ms) AS first_fraud FROM card_txns WHERE is_fraud GROUP BY card_id),
+visits AS (SELECT DISTINCT merchant_id, t.card_id, first_fraud FROM card_txns t LEFT JOIN firsts f ON t.card_id = f.card_id
+           WHERE NOT is_fraud AND (first_fraud IS NULL OR timestamp_ms < first_fraud)),
+everywhere AS (SELECT count(DISTINCT card_id) FILTER (WHERE first_fraud IS NOT NULL) / count(DISTINCT card_id) AS overall_share FROM visits)
+SELECT merchant_id, count(*) AS cards, count(first_fraud) AS later_defrauded, count(first_fraud) / count(*) AS share,
+       any_value(overall_share) AS overall_share, count(first_fraud) / count(*) / nullif(any_value(overall_share), 0) AS lift
+FROM visits, everywhere GROUP BY merchant_id
+"""
+
 # A pause of more than half an hour between an account's alerts starts a case.
 ALERT_CASES_SQL = """
 WITH flagged AS (
@@ -482,6 +493,8 @@ ORACLE_SQL: dict[str, str] = {
     "country_pair_flags": COUNTRY_PAIR_FLAGS_SQL,
     "alert_threshold_curve": ALERT_THRESHOLD_CURVE_SQL,
     "merge_scores_table": MERGE_SCORES_TABLE_SQL,
+    "compromised_merchants": COMPROMISED_MERCHANTS_SQL,
+    "load_scores_table_job": READ_SCORES_SNAPSHOT_SQL,
     "dedupe_transactions": DEDUPE_TRANSACTIONS_SQL,
     "flatten_location": FLATTEN_LOCATION_SQL,
     "with_event_time": WITH_EVENT_TIME_SQL,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG
 from ..functions.timefmt import event_ts
-from ..operators import backtest, cases, exact_totals, learn, offsets, reports, rings, rules, scores_table, topic_schema
+from ..operators import backtest, cases, exact_totals, learn, merchants, offsets, reports, rings, rules, scores_table, topic_schema
 from ..operators.account_state import account_history
 from ..operators.hot_arrival import skew_aware_arrival_features
 from ..operators.hot_accounts import skew_aware_features
@@ -489,6 +489,11 @@ def fraud_rings(spark: SparkSession, d: str) -> DataFrame:
     return rings.fraud_rings(_scores(spark, d))
 
 
+def compromised_merchants(spark: SparkSession, d: str) -> DataFrame:
+    """Merchants whose cards were defrauded later more often than others."""
+    return merchants.compromised_merchants(_txns(spark, d))
+
+
 def topic_schema_report(spark: SparkSession, d: str) -> DataFrame:
     """Fields and JSON types of the raw values against the transaction schema."""
     return topic_schema.topic_schema_report(_raw(spark, d))
