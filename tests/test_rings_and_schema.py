@@ -4,6 +4,7 @@ import json
 import os
 import random
 import tempfile
+import time
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
@@ -96,6 +97,17 @@ def test_topic_schema_of_odd_objects(spark):
     assert {tuple(r) for r in topic_schema_report(raw).collect()} == schema_of(records)
 
 
+def test_topic_schema_parses_a_value_once_however_many_fields_it_has(spark):
+    # Made-up values of 400 fields each; parsing them again for every field takes minutes.
+    wide = F.to_json(F.map_from_arrays(*[F.transform(F.sequence(F.lit(1), F.lit(400)), f) for f in (
+        lambda i: F.concat(F.lit("f"), i), lambda i: i + F.col("id"))]))
+    raw = spark.range(2_000).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), wide.alias("value"), F.timestamp_seconds("id").alias("timestamp"))
+    start = time.monotonic()
+    rows = topic_schema_report(raw).collect()
+    assert time.monotonic() - start < 60
+    assert Counter((r.json_type, r.known, r.records) for r in rows) == {("integer", False, 2_000): 400, ("missing", True, 2_000): len(PARSED_ORDER)}
+
+
 def totals(rows, key):
     """Per row: the earlier amounts' sum as doubles, exactly, and the exact mean in cents."""
     out, before = {}, defaultdict(lambda: [0, 0.0, Decimal(0)])
