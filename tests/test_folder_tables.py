@@ -35,3 +35,8 @@ def tables(spark, tmp_path_factory):
 def test_alerts_are_counted_per_minute(spark, tables):
     rows = q.alert_counts_per_minute(spark, tables).selectExpr("unix_millis(window_start)", "scored", "alerts").collect()
     assert sorted(map(tuple, rows)) == [((i + 1) * MINUTE, 1, int(i % 3 == 0)) for i in range(30)]
+
+
+def test_messages_reach_their_topics(spark, tables):
+    rows = q.deliver_topics_job(spark, tables).where("topic <> 'fraud-alerts'").select("topic", "offset").collect()
+    assert sorted(map(tuple, rows)) == [("dead-letter", 28), ("dead-letter", 29)] + [("enriched-transactions", i) for i in range(28)]
