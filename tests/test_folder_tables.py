@@ -40,3 +40,8 @@ def test_alerts_are_counted_per_minute(spark, tables):
 def test_messages_reach_their_topics(spark, tables):
     rows = q.deliver_topics_job(spark, tables).where("topic <> 'fraud-alerts'").select("topic", "offset").collect()
     assert sorted(map(tuple, rows)) == [("dead-letter", 28), ("dead-letter", 29)] + [("enriched-transactions", i) for i in range(28)]
+
+
+def test_alerts_are_forwarded(spark, tables):
+    rows = q.forward_alerts_job(spark, tables).select("transaction_id").collect()
+    assert sorted(r[0] for r in rows) == sorted(f"t{i}" for i in range(0, 30, 3))
