@@ -50,3 +50,8 @@ def test_alerts_are_forwarded(spark, tables):
 def test_the_topic_is_scored(spark, tables):
     rows = q.score_stream(spark, tables).select("offset", "transaction_id", "txn_count_lifetime").collect()
     assert sorted(map(tuple, rows)) == [(i, f"t{i}", 1) for i in range(28)]
+
+
+def test_scores_are_written(spark, tables):
+    rows = q.score_stream_job(spark, tables).select("transaction_id").collect()
+    assert sorted(r[0] for r in rows) == sorted(f"t{i}" for i in range(28))
