@@ -55,3 +55,8 @@ def test_the_topic_is_scored(spark, tables):
 def test_scores_are_written(spark, tables):
     rows = q.score_stream_job(spark, tables).select("transaction_id").collect()
     assert sorted(r[0] for r in rows) == sorted(f"t{i}" for i in range(28))
+
+
+def test_a_watermark_drops_no_row(spark, tables):
+    rows = q.with_watermark(spark, tables).selectExpr("seq", "unix_millis(event_ts)").collect()
+    assert sorted(map(tuple, rows)) == [(i, (i + 1) * MINUTE) for i in range(30)]
