@@ -15,9 +15,11 @@ from ..config import DEFAULT_CONFIG, RuleConfig
 from ..operators.hot_arrival import skew_aware_arrival_features
 from ..operators.scoring import OFFSET_BITS, conform_scored, score_features
 from ..schemas import SCORED_COLUMNS
+from ..session import run_dir
 from ..sources.catalog import append_scores
-from ..sources.records import distinct_records, parse_transactions, typed_fields, with_repaired_numbers, with_validation
+from ..sources.records import distinct_records, typed_fields, with_repaired_numbers, with_validation
 from ..streaming.pipeline import alert_records
+from .jobs import parse_once
 
 # Above the bits of partition and offset in an arrival number: repaired records come after all others.
 _LATE_BIT = 62
@@ -62,7 +64,7 @@ def replay_dead_letters(spark: SparkSession, raw: DataFrame, out_root: str, tabl
     remaining = posixpath.join(out_root, "dead_letters")
     checked.where("error_kind is not null").select("partition", "offset", "key", "value", "error").write.mode("overwrite").parquet(remaining)
     repaired = checked.where("error_kind is null").select("partition", "offset", *typed_fields(F.col("_f")), F.lit(True).alias("late"))
-    records = parse_transactions(raw).withColumn("late", F.lit(False)).unionByName(repaired)
+    records = parse_once(raw).withColumn("late", F.lit(False)).unionByName(repaired)
     scored = _deliver(_score_asked(records.withColumn("asked", F.col("late")), cfg, clock), out_root, table, f"replay {out_root}")
     return scored, spark.read.parquet(remaining)
 
@@ -76,13 +78,16 @@ def backfill_scores(spark: SparkSession, raw: DataFrame, scores: DataFrame, out_
     ``set_aside`` under ``out_root``, beside the new scores and their alert records. With ``table``,
     the new rows are appended to that catalog table, after which a second run finds nothing missing.
     """
-    parsed = parse_transactions(raw)
+    parsed = parse_once(raw)
     known = F.coalesce(F.col("transaction_id"), F.lit("")) != ""
     parsed.where(~known).write.mode("overwrite").parquet(posixpath.join(out_root, "set_aside"))
     missing = (parsed.where(known).select("transaction_id", "partition", "offset")
                .join(scores.select("transaction_id").distinct(), "transaction_id", "left_anti")
                .groupBy("transaction_id").agg(F.min(F.struct("partition", "offset")).alias("first")))
-    first = missing.select("first.partition", "first.offset", F.lit(True).alias("asked"))
+    # Written, so that Spark knows how few they are and leaves all other records in place.
+    path = run_dir(spark, "missing")
+    missing.select("first.partition", "first.offset", F.lit(True).alias("asked")).write.parquet(path)
+    first = spark.read.parquet(path)
     records = parsed.join(first, ["partition", "offset"], "left").withColumns(
         {"asked": F.coalesce("asked", F.lit(False)), "late": F.lit(False)})
     return _deliver(_score_asked(records, cfg, clock), out_root, table, f"backfill {out_root}").select(*SCORED_COLUMNS)

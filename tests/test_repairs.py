@@ -89,3 +89,22 @@ def test_backfill_closes_the_gaps_once(spark):
     assert backfill_scores(spark, raw, table_now, run_dir(spark, "backfill-test"), table).count() == 0
     aside = spark.read.parquet(out + "/set_aside").count()
     assert scoring_backlog(parse_transactions(raw), spark.table(table)).first().backlog == aside
+
+
+def test_backfill_reads_the_topic_once(spark):
+    # Made-up payments, of which the scores table holds every second one.
+    values = [json.dumps({"transaction_id": f"t{i}", "account_id": f"a{i % 5}", "country": "DE", "amount": 1.5, "latitude": 1.0, "longitude": 2.0,
+                          "timestamp_ms": 1700000000000 + i}) for i in range(40)]
+    raw = spark.createDataFrame([(0, i, "t", "k", v, None, []) for i, v in enumerate(values)],
+                                "partition int, offset long, topic string, key string, value string, timestamp timestamp, headers array<struct<key:string,value:string>>")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    scores = spark.createDataFrame([(f"t{i}",) for i in range(0, 40, 2)], "transaction_id string")
+    added = backfill_scores(spark, raw.mapInArrow(count, raw.schema), scores, run_dir(spark, "backfill-test"))
+    assert sorted((r.transaction_id, r.txn_count_lifetime) for r in added.collect()) == sorted((f"t{i}", i // 5 + 1) for i in range(1, 40, 2))
+    assert read.value == 40
