@@ -1,8 +1,9 @@
 """Forward each fraud alert once, although alerts arrive at least once and the stream never ends.
 
-State holds, per transaction, when it was last forwarded. It is forgotten as soon as the
+State holds, per transaction, when it was last forwarded. It is forgotten once the
 stream's event time has passed the window in which a repeat counts as one, so the state holds
-some days of alerts and not all there ever were.
+some days of alerts and not all there ever were. Transactions share a fixed number of state
+entries, since a call per transaction would cost far more than its few rows.
 """
 
 from __future__ import annotations
@@ -18,23 +19,29 @@ from ..operators.rings import MISSING
 from ..schemas import ALERT_COLUMNS, SCORED_FIELDS
 
 WINDOW_MS = 86_400_000
+# State entries that transactions are dealt to by hash; a running stream must keep this number.
+BUCKETS = 1024
 
 
 def _forward_fn(window_ms: int):
     def forward(key, frames, state):
-        if state.hasTimedOut:
+        watermark = state.getCurrentWatermarkMs()
+        last = dict(zip(*state.get, strict=True)) if state.exists else {}
+        if not state.hasTimedOut:
+            rows = pd.concat(list(frames), ignore_index=True).sort_values(["detection_ts", "risk_score"], ascending=[True, False], kind="stable")
+            sent = []
+            for i, name, at in zip(rows.index, rows["transaction_id"].tolist(), rows["detection_ts"].tolist(), strict=True):
+                if name not in last or at - last[name] > window_ms:
+                    last[name] = at
+                    sent.append(i)
+            if sent:
+                yield rows.loc[sent, ALERT_COLUMNS]
+        last = {name: int(at) for name, at in last.items() if at + window_ms >= watermark}
+        if last:
+            state.update((list(last), list(last.values())))
+            state.setTimeoutTimestamp(max(max(last.values()) + window_ms + 1, watermark + 1))
+        else:
             state.remove()
-            return
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(["detection_ts", "risk_score"], ascending=[True, False], kind="stable")
-        last, sent = state.get[0] if state.exists else None, []
-        for i, at in zip(rows.index, rows["detection_ts"].tolist(), strict=True):
-            if last is None or at - last > window_ms:
-                last = at
-                sent.append(i)
-        state.update((last,))
-        state.setTimeoutTimestamp(max(last + window_ms + 1, state.getCurrentWatermarkMs() + 1))
-        if sent:
-            yield rows.loc[sent, ALERT_COLUMNS]
 
     return forward
 
@@ -49,8 +56,9 @@ def first_alerts(scored: DataFrame, window_ms: int = WINDOW_MS, lateness: str =
     flagged = scored.where("fraud_detected").select(*ALERT_COLUMNS)
     known = ~F.col("transaction_id").isin(*MISSING)
     timed = flagged.where(known).withColumn("at", F.timestamp_millis("detection_ts")).withWatermark("at", lateness)
-    once = timed.groupBy("transaction_id").applyInPandasWithState(
-        _forward_fn(window_ms), T.StructType([T.StructField(c, types[c]) for c in ALERT_COLUMNS]), "forwarded long", "append", "EventTimeTimeout")
+    once = timed.withColumn("bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(BUCKETS))).groupBy("bucket").applyInPandasWithState(
+        _forward_fn(window_ms), T.StructType([T.StructField(c, types[c]) for c in ALERT_COLUMNS]),
+        "transactions array<string>, forwarded array<long>", "append", "EventTimeTimeout")
     return once.unionByName(flagged.where(~known))
 
 

@@ -17,7 +17,7 @@ from riskwire.operators.scoring import conform_scored, prepare_table, score_tran
 from riskwire.operators.topic_schema import topic_schema_report
 from riskwire.schemas import ALERT_COLUMNS, PARSED_ORDER, scored_schema
 from riskwire.session import read_stream_files, read_table
-from riskwire.streaming.forwarding import forward_alerts, forwarded_alerts
+from riskwire.streaming.forwarding import BUCKETS, forward_alerts, forwarded_alerts
 
 from .conftest import data_dir
 
@@ -168,3 +168,14 @@ def test_alerts_are_forwarded_once_per_window_across_batches_and_restarts(spark)
         scored.where(part).coalesce(1).write.mode("append").parquet(source)
         forward_alerts(read_stream_files(spark, source, scored_schema()), out).awaitTermination()
     assert sorted(str(tuple(x)) for x in forwarded_alerts(spark, out).collect()) == forwarded_once(scored.where("fraud_detected").collect(), 86_400_000)
+
+
+def test_many_transactions_share_few_state_entries(spark):
+    ids = F.col("id") % 3000
+    scored = conform_scored(spark.range(6000).select(ids.cast("string").alias("transaction_id"), (F.col("id") + 1_700_000_000_000).alias("detection_ts"), F.lit(True).alias("fraud_detected")))
+    work = tempfile.mkdtemp(prefix="riskwire-forward-")
+    scored.coalesce(1).write.parquet(os.path.join(work, "in"))
+    query = forward_alerts(read_stream_files(spark, os.path.join(work, "in"), scored_schema()), os.path.join(work, "out"))
+    query.awaitTermination()
+    assert sorted(int(r.transaction_id) for r in forwarded_alerts(spark, os.path.join(work, "out")).collect()) == list(range(3000))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= BUCKETS
