@@ -134,25 +134,36 @@ def _linked(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, n: int, perc
 
     Sets share no more than their outlines do bin by bin, so only pairs with outlines
     that are similar enough get their whole sets compared. The set of ``a`` is made where its text is and moves
-    to that of ``b`` once.
+    to that of ``b`` once. Half of each hash moves first; that decides all pairs but those so close to the
+    threshold that a few equal halves of different hashes matter.
     """
 
-    def reaches(both: str, sizes: str) -> str:
+    def reaches(both: str, sizes: str = "sizes") -> str:
         return f"{100 + percent} * cast({both} as long) >= {percent} * cast({sizes} as long)"
 
-    def sets(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
-        return map_texts(rows, columns, f"{name} array<long>", lambda batch: [
-            pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), n)], pa.list_(pa.int64()))])
+    def compared(pairs: DataFrame, half: bool) -> DataFrame:
+        """The pairs with the number of hashes, or of halves of hashes, that both sets have."""
+        kind, own = (pa.int32(), np.uint32) if half else (pa.int64(), np.uint64)
 
+        def sets(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+            return map_texts(rows, columns, f"{name} array<{'int' if half else 'long'}>", lambda batch: [
+                pa.array([s.astype(own).view(kind.to_pandas_dtype()) for s in shingle_sets(batch.column("text"), n)], pa.list_(kind))])
+
+        asked, partners = pairs, pairs.select("b").distinct()
+        if pairs.count() <= MOST_BROADCAST_IDS:
+            asked, partners = F.broadcast(asked), F.broadcast(partners)
+        x = sets(docs.withColumnRenamed("doc_id", "a").join(asked, "a"), ["a", "b", "sizes", "slack"], "x")
+        y = sets(docs.withColumnRenamed("doc_id", "b").join(partners, "b", "left_semi"), ["b"], "y").dropDuplicates(["b"])
+        return x.join(y, "b").selectExpr("a", "b", "sizes", "slack", "size(array_intersect(x, y)) as shared")
+
+    # Some size_a * size_b / 2 ** 32 halves are equal by chance; many more than that never are.
     pairs = (pairs.join(outlines.toDF("a", "size_a", "bins_a"), "a").join(outlines.toDF("b", "size_b", "bins_b"), "b")
              .where(reaches("aggregate(zip_with(bins_a, bins_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)", "size_a + size_b"))
-             .select("a", "b").checkpoint())
-    asked, partners = pairs, pairs.select("b").distinct()
-    if pairs.count() <= MOST_BROADCAST_IDS:
-        asked, partners = F.broadcast(asked), F.broadcast(partners)
-    x = sets(docs.withColumnRenamed("doc_id", "a").join(asked, "a"), ["a", "b"], "x")
-    y = sets(docs.withColumnRenamed("doc_id", "b").join(partners, "b", "left_semi"), ["b"], "y").dropDuplicates(["b"])
-    return x.join(y, "b").where(reaches("size(array_intersect(x, y))", "size(x) + size(y)")).select("a", "b").distinct().checkpoint()
+             .selectExpr("a", "b", "size_a + size_b as sizes", "16 + cast(4D * size_a * size_b / 4294967296 as long) as slack").checkpoint())
+    near = compared(pairs, half=True).where(reaches("shared + slack")).distinct().checkpoint()
+    sure = reaches("shared - slack")
+    exact = compared(near.where(f"not ({sure})").drop("shared"), half=False).where(reaches("shared"))
+    return near.where(sure).unionByName(exact).select("a", "b").distinct().checkpoint()
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text") -> DataFrame:

@@ -47,6 +47,14 @@ def test_groups_equal_brute_force(spark, texts, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups(texts, n, percent)
 
 
+def test_groups_of_long_texts_equal_brute_force(spark):
+    r = rng(30)
+    originals = [sentence(r, 700) for _ in range(2)]
+    texts = [edited(r, originals[i % 2], n) for i, n in enumerate([0, 2, 5, 9, 13, 14, 15, 16, 17, 18, 20, 30, 60] * 3)]
+    got = similar_groups(table(spark, texts), 5, 80).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in got} == groups(texts, 5, 80)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark, texts):
     docs = table(spark, texts).withColumn("component_id", F.lit("own")).withColumn("a", F.lit(1))
     kept = keep_one_of_each_group(docs)
