@@ -123,10 +123,18 @@ def load_scores_table_job(spark: SparkSession, scores: DataFrame, table: str, re
 
 
 def parse_once(raw: DataFrame) -> DataFrame:
-    """The valid records of ``parse_transactions``, written so that several reports can read them without parsing again."""
-    path = run_dir(raw.sparkSession, "parsed")
-    parse_transactions(raw).write.parquet(path)
-    return raw.sparkSession.read.parquet(path)
+    """The valid records of ``parse_transactions``, written so that several reports can read them without parsing again.
+
+    Records stay where they are. Only their places in the topic move, to find those stored more than once, of which one is kept.
+    """
+    spark = raw.sparkSession
+    path, copied = run_dir(spark, "parsed"), run_dir(spark, "copied")
+    parse_transactions(raw, dedupe=False).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    parsed.groupBy(F.col("partition").alias("p"), F.col("offset").alias("o")).agg(F.count("*").alias("n")).where("n > 1").select("p", "o").write.parquet(copied)
+    places = spark.read.parquet(copied)
+    same = F.col("partition").eqNullSafe(F.col("p")) & F.col("offset").eqNullSafe(F.col("o"))
+    return parsed.join(places, same, "left_anti").unionByName(parsed.join(places, same, "left_semi").distinct())
 
 
 def stage_counts(raw: DataFrame, cfg: RuleConfig = DEFAULT_CONFIG, parsed: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskwire.operators.scoring import score_records
-from riskwire.plans.jobs import load_scores_table_job, scoring_backlog
+from riskwire.plans.jobs import load_scores_table_job, parse_once, scoring_backlog
 from riskwire.plans.repairs import backfill_scores, replay_dead_letters
 from riskwire.session import read_table, run_dir
 from riskwire.sources.records import dead_letters, parse_transactions
@@ -108,3 +108,13 @@ def test_backfill_reads_the_topic_once(spark):
     added = backfill_scores(spark, raw.mapInArrow(count, raw.schema), scores, run_dir(spark, "backfill-test"))
     assert sorted((r.transaction_id, r.txn_count_lifetime) for r in added.collect()) == sorted((f"t{i}", i // 5 + 1) for i in range(1, 40, 2))
     assert read.value == 40
+
+
+def test_records_stored_twice_are_kept_once(spark):
+    # Made-up payments; every fourth one is stored twice.
+    values = [json.dumps({"transaction_id": "t", "account_id": "a", "country": "DE", "amount": 1.5, "latitude": 1.0, "longitude": 2.0, "timestamp_ms": 1700000000000 + i}) for i in range(20)]
+    raw = spark.createDataFrame([(i % 2, i, "t", "k", values[i], None, []) for i in [*range(20), *range(0, 20, 4)]],
+                                "partition int, offset long, topic string, key string, value string, timestamp timestamp, headers array<struct<key:string,value:string>>")
+    parsed = parse_once(raw)
+    assert sorted(map(str, parsed.collect())) == sorted(map(str, parse_transactions(raw).collect()))
+    assert parsed.count() == 20
