@@ -2,10 +2,13 @@
 
 1. Seeds are k-word windows, thinned to the smallest hash of every ``WINDOW``
    neighbours, so two texts that share a long enough run share a seed there.
-2. Each seed is joined with its first document only. That keeps the work linear in
-   the number of seeds, however many documents share one. Runs of several
-   repeated seeds are joined in the same way, so a passage made of common phrases also
-   meets a document that shares more of it than a phrase.
+2. All pairs of places that share a seed are compared, up to ``MOST_PLACES`` places. A
+   more frequent seed is a common phrase or part of a passage with very many copies: each
+   place is compared with the seed's first document, and the seed is joined again together
+   with one and with two other repeated seeds near it, whichever of those between them
+   an edit has changed. So documents that share several common phrases in one passage meet
+   each other, or all meet one document that has the same phrases there. The work stays
+   linear in the number of seeds.
 3. For each pair of documents, seeds on one diagonal merge into segments. The
    best ordered chain of segments, with a cost for gaps, is found through a
    Fenwick tree over positions in the partner.
@@ -13,7 +16,7 @@
    longest common subsequence. Alignments with too many edits are dropped.
 5. Overlapping and touching alignments of a document join into passages. Passages that
    alignments connect form a group, so all documents that share a passage are in one
-   group, although most were compared with its first document only.
+   group, also where very many were compared with its first document only.
 
 Exact copies of a text go through steps 1 to 4 once; each copy is itself a
 passage.
@@ -35,9 +38,12 @@ from .texts import map_texts, stored, with_text
 
 SEED_WORDS = 5
 WINDOW = 12
+# Places of a seed, and of several frequent seeds together, that are compared in all pairs.
+MOST_PLACES = 32
+MOST_COMBINED = 8
 # Repeated seeds in a row that are also joined as one: some 18 and 37 words.
 RUNS = (3, 6)
-# A place and the distances from there to a run's middle and last seed share one number.
+# A place and the distances from there to the middle and last of several seeds share one number.
 PLACE = 1 << 16
 LEAST_WORDS = 50
 # A single alignment may be shorter: its neighbours may match other documents.
@@ -138,29 +144,70 @@ def _by_document(batches):
         yield rest
 
 
-def _runs(batches):
-    """Runs of neighbouring seeds from repeated seeds sorted by document.
+def _combined(batches):
+    """Frequent seeds joined with others near them, from repeated seeds sorted by document.
 
-    Seeds changed by an edit are in no other document and so are missing here; runs go
-    on over such a gap. ``at`` packs the places of a run's first, middle and last seed.
+    Within ``LEAST_WORDS`` words these are all pairs with any repeated seed and all threes of
+    frequent ones; runs of neighbours come on top. Seeds changed by an edit are in no other
+    document and so are missing here; runs go on over such a gap.
     """
     for table in _by_document(batches):
-        doc, seed, at = (np.asarray(table[c]) for c in ("id", "seed", "at"))
+        doc, seed, at, places = (np.asarray(table[c]) for c in ("id", "seed", "at", "places"))
         order = np.lexsort((at, doc))
-        doc, seed, at = doc[order], seed[order], at[order] // PLACE
+        doc, seed, at, often = doc[order], seed[order], at[order] // PLACE, places[order] > MOST_PLACES
+        before = np.concatenate([[0], np.cumsum(often)])
         fresh = np.flatnonzero((np.diff(doc) != 0) | (np.diff(at) > 2 * (WINDOW + SEED_WORDS))) + 1
         words = Words(seed.view(np.uint64), np.concatenate([[0], fresh, [len(seed)]]))
         for size in RUNS:
             runs, valid = shingle_hashes(words, size)
             first = np.flatnonzero(valid)
-            places = at[first] * PLACE + (at[first + size // 2] - at[first]) * 256 + at[first + size - 1] - at[first]
-            yield pa.RecordBatch.from_arrays([pa.array(runs[first].view(np.int64)), pa.array(doc[first]), pa.array(places)], ["seed", "id", "at"])
-
-
-def _with_first(seeds: DataFrame) -> DataFrame:
-    """Join seeds that several documents hold with the first of these."""
-    first = seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    return seeds.join(first.select("seed", F.col("first.id").alias("partner"), F.col("first.at").alias("there")), "seed")
+            first = first[before[first + size] > before[first]]
+            yield _joined(runs[first], doc, at, first, first + size // 2, first + size - 1)
+
+        # A phrase said over and over counts once here, or a text of one word would have very many pairs of seeds.
+        order = np.lexsort((at, seed, doc))
+        again = (np.diff(doc[order]) == 0) & (np.diff(seed[order]) == 0) & (np.diff(at[order]) <= LEAST_WORDS)
+        order = np.sort(order[np.concatenate([[True], ~again])])
+        doc, at, often, hashes = doc[order], at[order], often[order], mix(seed[order].view(np.uint64))
+        # Documents lie further apart than the words of a passage.
+        place = at + np.cumsum(np.diff(doc, prepend=doc[:1]) != 0) * (int(at.max()) + LEAST_WORDS + 1)
+        near = np.searchsorted(place, place + LEAST_WORDS, "right")
+        first = np.arange(len(doc))
+        for step in range(1, int((near - first).max())):
+            first = first[first + step < near[first]]
+            middle = first + step
+            two = mix(hashes[first] + np.uint64(3) * hashes[middle])
+            some = often[first] | often[middle]
+            yield _joined(two[some], doc, at, first[some], middle[some], middle[some])
+            both = often[first] & often[middle]
+            # Every seed from the middle one to the last near one, in one go.
+            a, b, two = first[both], middle[both], two[both]
+            size = near[a] - b - 1
+            a, b, two, start = (np.repeat(v, size) for v in (a, b, two, np.cumsum(size) - size))
+            last = b + 1 + np.arange(len(b)) - start
+            kept = often[last]
+            yield _joined(mix(two[kept] + np.uint64(5) * hashes[last[kept]]), doc, at, a[kept], b[kept], last[kept])
+
+
+def _joined(seeds, doc, at, first, middle, last):
+    """Joined seeds; ``at`` packs the places of the first, middle and last one."""
+    places = at[first] * PLACE + (at[middle] - at[first]) * 256 + at[last] - at[first]
+    return pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(doc[first]), pa.array(places)], ["seed", "id", "at"])
+
+
+def _repeated(seeds: DataFrame) -> DataFrame:
+    """Seeds that several documents hold, with the first of these and the number of places."""
+    seeds = seeds.repartition("seed")
+    held = seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"), F.count("*").alias("places")).where("first.id < last")
+    return seeds.join(held.select("seed", F.col("first.id").alias("partner"), F.col("first.at").alias("there"), "places"), "seed")
+
+
+def _matches(repeated: DataFrame, most: int) -> DataFrame:
+    """All pairs of places that share a seed; of seeds with over ``most`` places, each place with the first document."""
+    few = repeated.where(F.col("places") <= most).select("seed", "id", "at")
+    pairs = few.join(few.toDF("seed", "partner", "there"), "seed").where("partner < id")
+    many = repeated.where(F.col("places") > most).where("partner < id")
+    return pairs.unionByName(many.drop("places")).drop("seed")
 
 
 def _chain(batches):
@@ -171,7 +218,7 @@ def _chain(batches):
         at, there = (np.concatenate([p // PLACE, p // PLACE + p % PLACE // 256, p // PLACE + p % 256]) for p in (at, there))
         diagonal = at - there
         order = np.lexsort((at, diagonal, other, doc))
-        # Seeds matched alone and in runs count once.
+        # Seeds matched alone and with others count once.
         new = np.any([np.diff(c[order], prepend=-1) != 0 for c in (doc, other, diagonal, at)], axis=0)
         new[:1] = True
         order = order[new]
@@ -220,13 +267,17 @@ def _align(batches):
         rows = []
         for r in batch.to_pylist():
             a, b = np.frombuffer(r["words"], np.int32), np.frombuffer(r["other_words"], np.int32)
-            start, end = r["start"] - r["from"], r["end"] - r["from"]
-            other_start, other_end = r["other_start"] - r["other_from"], r["other_end"] - r["other_from"]
-            back = _growth(a[:start][::-1], b[:other_start][::-1])
-            ahead = _growth(a[end:], b[other_end:])
-            a, b = a[start - back:end + ahead], b[other_start - back:other_end + ahead]
-            if len(a) >= LEAST_ALIGNED and 2 * common_words(a, b) >= LEAST_IDENTITY * (len(a) + len(b)):
-                rows.append((r["id"], r["partner"], r["start"] - back, r["end"] + ahead, r["other_start"] - back, r["other_end"] + ahead))
+            spans = set()
+            for c in r["chains"]:
+                start, end = c["start"] - r["from"], c["end"] - r["from"]
+                other_start, other_end = c["other_start"] - r["other_from"], c["other_end"] - r["other_from"]
+                back = _growth(a[:start][::-1], b[:other_start][::-1])
+                ahead = _growth(a[end:], b[other_end:])
+                spans.add((start - back, end + ahead, other_start - back, other_end + ahead))
+            for start, end, other_start, other_end in spans:
+                own, other = a[start:end], b[other_start:other_end]
+                if len(own) >= LEAST_ALIGNED and 2 * common_words(own, other) >= LEAST_IDENTITY * (len(own) + len(other)):
+                    rows.append((r["id"], r["partner"], r["from"] + start, r["from"] + end, r["other_from"] + other_start, r["other_from"] + other_end))
         columns = np.array(rows, np.int64).reshape(-1, 6).T
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _ALIGNED)
 
@@ -259,6 +310,9 @@ def _aligned(chains: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     # Texts stay where they are as long as the list of stretches can go to every task.
     asked = F.broadcast(asked) if (asked.agg(F.sum(F.size("spans") + 2)).first()[0] or 0) <= MOST_BROADCAST_SPANS else asked
     words = stored(docs.join(asked, "doc_id").mapInArrow(_cut, "doc long, `from` long, to long, words binary").dropDuplicates(["doc", "from", "to"]), folder, "words")
+    # Chains between the same two stretches travel together, so the words are moved once for all of them.
+    chains = chains.repartition("id", "from", "to").groupBy("id", "from", "to", "partner", "other_from", "other_to").agg(
+        F.collect_list(F.struct(*_ALIGNED[2:])).alias("chains"))
     chains = chains.join(words.withColumnsRenamed({"doc": "id"}), ["id", "from", "to"])
     chains = chains.join(words.withColumnsRenamed({"doc": "partner", "from": "other_from", "to": "other_to", "words": "other_words"}),
                          ["partner", "other_from", "other_to"])
@@ -270,7 +324,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", least_words: int = LE
 
     Words are runs of characters other than ASCII whitespace, counted from 0;
     ``end_word`` is exclusive and case is ignored. Each ``partner_id`` is a document that holds the passage or a part of it;
-    of many documents that share the same words, each is a partner of the first only.
+    of very many documents that share the same words, each may be a partner of the first only.
     Passages with the same ``group_id`` are connected: each shares words with the next, over any number of
     steps. It is the smallest ``doc_id`` of the group, of which parts may be shorter than ``least_words``. ``doc_id`` must be a whole number and belong to
     one text. Null and short texts have no passages; rows without ``doc_id`` are
@@ -281,13 +335,14 @@ def repeated_passages(docs: DataFrame, text: str = "text", least_words: int = LE
     docs = with_text(docs, text, "doc_id").where("doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
     found = stored(map_texts(docs, ["doc_id"], "size long, mark_a long, mark_b long, seeds array<long>, places array<int>", _seeds), folder, "found")
     alike = ["mark_a", "mark_b", "size"]
-    texts = stored(found.where(f"size >= {SEED_WORDS}").groupBy(*alike).agg(
-        F.min("doc_id").alias("id"), F.max("doc_id").alias("last"), F.first("seeds").alias("seeds"), F.first("places").alias("places")), folder, "texts")
+    texts = found.where(f"size >= {SEED_WORDS}").groupBy(*alike).agg(
+        F.min("doc_id").alias("id"), F.max("doc_id").alias("last"), F.first("seeds").alias("seeds"), F.first("places").alias("places"))
     seeds = texts.select("id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         F.col("s.seeds").alias("seed"), "id", (F.col("s.places").cast("long") * PLACE).alias("at"))
-    repeated = stored(_with_first(seeds), folder, "repeated")
-    runs = repeated.select("id", "seed", "at").repartition("id").sortWithinPartitions("id").mapInArrow(_runs, "seed long, id long, at long")
-    matches = repeated.unionByName(_with_first(runs)).where("id <> partner").select("id", "partner", "at", "there")
+    repeated = stored(_repeated(seeds), folder, "repeated")
+    by_document = repeated.select("id", "seed", "at", "places").repartition("id").sortWithinPartitions("id")
+    combined = stored(_repeated(by_document.mapInArrow(_combined, "seed long, id long, at long")), folder, "combined")
+    matches = _matches(repeated, MOST_PLACES).unionByName(_matches(combined, MOST_COMBINED))
     chains = stored(matches.repartition("id").sortWithinPartitions("id").mapInArrow(_chain, _ALIGNED_TYPES), folder, "chains")
     size = F.col("size")
     copies = found.join(texts.where("id < last").select(*alike, "id"), alike).where("doc_id <> id").distinct().select(

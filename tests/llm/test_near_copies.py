@@ -110,6 +110,24 @@ def test_a_passage_of_common_phrases_is_found(spark):
     assert {(110, 111), (111, 110)} <= found
 
 
+@pytest.mark.parametrize("holders", [1, 40])
+def test_edited_passages_of_phrases_that_others_hold_are_found(spark, holders):
+    r = rng(8)
+    phrases, pairs = [], []
+    for _ in range(8):
+        passage = sentence(r, 120).split()
+        # Each phrase occurs first in documents that share no more than it. The two whole passages have edits in turn.
+        phrases += [f"{sentence(r, 20)} {' '.join(passage[i:i + 12])} {sentence(r, 20)}" for i in range(0, 109, 4) for _ in range(holders)]
+        for changed in (range(18, 120, 36), range(36, 120, 36)):
+            text = [f"x{r.randrange(10**9)}" if i in changed else w for i, w in enumerate(passage)]
+            pairs.append(f"{sentence(r, 20)} {' '.join(text)} {sentence(r, 20)}")
+    found = repeated_passages(table(spark, phrases + pairs)).collect()
+    n = len(phrases)
+    assert {(i, i ^ 1) for i in range(16)} <= {(x.doc_id - n, x.partner_id - n) for x in found}
+    for i in range(n, n + 16):
+        assert max(x.end_word - x.start_word for x in found if x.doc_id == i) >= 110
+
+
 def test_every_source_of_a_passage_is_a_partner(spark):
     r = rng(7)
     parts = [sentence(r, 35) for _ in range(3)]
