@@ -93,7 +93,8 @@ def _hash_block(data: np.ndarray, word: np.ndarray, cuts: np.ndarray) -> tuple[n
     return hashes, starts
 
 
-def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def value_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings or binary values in one array, and where each begins and the last ends."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data is not None else np.empty(0, np.uint8)
@@ -102,7 +103,7 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(texts: pa.Array, word: np.ndarray = PLAIN) -> Words:
     """Hash the words of each text, with A-Z as a-z; null counts as empty."""
-    data, offsets = _text_bytes(texts.fill_null("") if texts.null_count else texts)
+    data, offsets = value_bytes(texts.fill_null("") if texts.null_count else texts)
     hashes, starts, at = [], [], 0
     while at < len(data):
         end = min(len(data), at + 4 * BLOCK_BYTES)

@@ -13,7 +13,9 @@
    best ordered chain of segments, with a cost for gaps, is found through a
    Fenwick tree over positions in the partner.
 4. Chains grow outwards while words agree, and both sides are aligned by their
-   longest common subsequence. Alignments with too many edits are dropped.
+   longest common subsequence. Alignments with too many edits are dropped. Chains between
+   documents that share a passage are aligned in one group, so the words of each document
+   are moved there once and not once per pair.
 5. Overlapping and touching alignments of a document join into passages. Passages that
    alignments connect form a group, so all documents that share a passage are in one
    group, also where very many were compared with its first document only.
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..session import ensure_checkpoint_dir, read_table, run_dir
-from .hashing import Words, blocks, hash_words, mix, shingle_hashes
+from .hashing import Words, blocks, hash_words, mix, shingle_hashes, value_bytes
 from .texts import map_texts, stored, with_text
 
 SEED_WORDS = 5
@@ -51,14 +53,18 @@ LEAST_ALIGNED = 16
 LEAST_IDENTITY = 0.8
 GAP_COST = 0.25
 # Stretches of words to cut from texts go to every task up to this number (some 100 MB), and are joined beyond it.
-MOST_BROADCAST_SPANS = 3_000_000
+MOST_BROADCAST_SPANS = 2_000_000
 # Words around a chain that its alignment may grow into.
 MARGIN = WINDOW + 3 * SEED_WORDS
+# Larger groups of chains are divided, and so many words are aligned in one go.
+MOST_WORDS = 1_000_000
 
 
 # A stretch of one document and what it matches in another.
 _ALIGNED = ["id", "partner", "start", "end", "other_start", "other_end"]
 _ALIGNED_TYPES = ", ".join(f"{c} long" for c in _ALIGNED)
+# A chain, the stretches of words to align it on, and the group of chains it is aligned with.
+_CHAIN = [*_ALIGNED, "from", "to", "other_from", "other_to", "home"]
 
 
 def seed_positions(grams: np.ndarray) -> np.ndarray:
@@ -127,13 +133,13 @@ def best_chains(x: np.ndarray, y: np.ndarray, size: np.ndarray) -> list[list[int
     return chains
 
 
-def _by_document(batches):
-    """Whole documents from batches sorted by the column ``id``."""
+def _by_document(batches, column: str = "id"):
+    """Whole documents from batches sorted by the column ``id``, or whole groups by another ``column``."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = pa.concat_tables([rest, table]).combine_chunks() if rest is not None else table
-        ids = np.asarray(table["id"])
+        ids = np.asarray(table[column])
         if not len(ids):
             continue
         last = int(np.searchsorted(ids, ids[-1]))
@@ -238,7 +244,20 @@ def _chain(batches):
                 a, b = own[chain[0]], own[chain[-1]]
                 rows.append((doc[a], other[a], at[a], at[b] + sizes[chain[-1]], there[a], there[b] + sizes[chain[-1]]))
         columns = np.array(rows, np.int64).reshape(-1, 6).T
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _ALIGNED)
+        doc, other = columns[:2]
+        begin, to = _stretch(*columns[2:4])
+        # Documents that share a passage mostly have the same first partner there.
+        order = np.lexsort((other, to, begin, doc))
+        new = np.any([np.diff(c[order], prepend=-1) != 0 for c in (doc, begin, to)], axis=0)
+        new[:1] = True
+        home = np.empty_like(doc)
+        home[order] = other[order][new][np.cumsum(new) - 1]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, begin, to, *_stretch(*columns[4:]), home)], _CHAIN)
+
+
+def _stretch(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words a chain may grow into. They begin and end on multiples of 32, so that many chains share them."""
+    return np.maximum(0, start - MARGIN) // 32 * 32, (end + MARGIN) // 32 * 32 + 32
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -255,31 +274,71 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _growth(a: np.ndarray, b: np.ndarray) -> int:
-    """Words by which two sequences go on alike, a different word counting -2."""
-    n = min(len(a), len(b))
-    total = np.cumsum(np.where(a[:n] == b[:n], 1, -2))
-    return int(total.argmax()) + 1 if n and total.max() > 0 else 0
+def _growth(words: np.ndarray, at: np.ndarray, there: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
+    """Words by which those from each of ``at`` and from ``there`` go on alike, a different word counting -2.
+
+    ``step`` is 1 or -1, the direction; ``most`` is the number of words to look at.
+    """
+    ahead = np.arange(max(1, most.max(initial=0)))
+    inside = ahead < most[:, None]
+    same = words[np.where(inside, at[:, None] + step * ahead, 0)] == words[np.where(inside, there[:, None] + step * ahead, 0)]
+    total = np.where(inside, np.cumsum(np.where(same, 1, -2), 1), 0)
+    return np.where(total.max(1) > 0, total.argmax(1) + 1, 0)
+
+
+def _common_at_least(words: np.ndarray, at: np.ndarray, size: np.ndarray, there: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+    """Words that pairs of stretches surely have in common, in order: equal places counted from the start, then from the end."""
+    n = np.minimum(size, other_size)
+    first = np.cumsum(n) - n
+    place = np.arange(n.sum()) - np.repeat(first, n)
+    from_start = words[np.repeat(at, n) + place] == words[np.repeat(there, n) + place]
+    from_end = words[np.repeat(at + size - n, n) + place] == words[np.repeat(there + other_size - n, n) + place]
+    gain = np.cumsum(from_start.astype(np.int64) - from_end)
+    before = np.concatenate([[0], gain])[first]
+    return np.add.reduceat(from_end, first, dtype=np.int64) + np.maximum(0, np.maximum.reduceat(gain, first) - before)
 
 
 def _align(batches):
-    for batch in batches:
-        rows = []
-        for r in batch.to_pylist():
-            a, b = np.frombuffer(r["words"], np.int32), np.frombuffer(r["other_words"], np.int32)
-            spans = set()
-            for c in r["chains"]:
-                start, end = c["start"] - r["from"], c["end"] - r["from"]
-                other_start, other_end = c["other_start"] - r["other_from"], c["other_end"] - r["other_from"]
-                back = _growth(a[:start][::-1], b[:other_start][::-1])
-                ahead = _growth(a[end:], b[other_end:])
-                spans.add((start - back, end + ahead, other_start - back, other_end + ahead))
-            for start, end, other_start, other_end in spans:
-                own, other = a[start:end], b[other_start:other_end]
-                if len(own) >= LEAST_ALIGNED and 2 * common_words(own, other) >= LEAST_IDENTITY * (len(own) + len(other)):
-                    rows.append((r["id"], r["partner"], r["from"] + start, r["from"] + end, r["other_from"] + other_start, r["other_from"] + other_end))
-        columns = np.array(rows, np.int64).reshape(-1, 6).T
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _ALIGNED)
+    """Alignments from chains and the stretches of words they need, sorted by group."""
+    for table in _by_document(batches, "home"):
+        held = np.asarray(table["words"].is_valid())
+        home, doc, partner, start, end, other_start, other_end = (np.asarray(table[c].fill_null(0)) for c in ("home", *_ALIGNED))
+        data, offsets = value_bytes(table["words"].combine_chunks().fill_null(b""))
+        words, offsets = data.view(np.int32), offsets // 4
+        # Stretches in order, to look up those of the chains.
+        stretches, chains = np.flatnonzero(held), np.flatnonzero(~held)
+        if not len(chains):
+            continue
+        keys = np.concatenate([np.stack([c[stretches] for c in (home, doc, start, end)]),
+                               np.stack([home[chains], doc[chains], *_stretch(start[chains], end[chains])]),
+                               np.stack([home[chains], partner[chains], *_stretch(other_start[chains], other_end[chains])])], 1)
+        order = np.lexsort(keys[::-1])
+        number = np.empty(len(order), np.int64)
+        number[order] = np.cumsum(np.any(np.diff(keys[:, order], prepend=keys[:, order[:1]]) != 0, axis=0))
+        found = np.empty(len(order), np.int64)
+        found[number[:len(stretches)]] = stretches
+        own, other = found[number[len(stretches):]].reshape(2, -1)
+        size = np.cumsum(end[chains] - start[chains])
+        for some in np.split(np.arange(len(chains)), np.flatnonzero(np.diff(size // MOST_WORDS)) + 1):
+            k, a, b = chains[some], own[some], other[some]
+            # Places in the words of all stretches.
+            shift, other_shift = offsets[a] - start[a], offsets[b] - start[b]
+            at, to, there, until = start[k] + shift, end[k] + shift, other_start[k] + other_shift, other_end[k] + other_shift
+            back = _growth(words, at - 1, there - 1, np.minimum(at - offsets[a], there - offsets[b]), -1)
+            ahead = _growth(words, to, until, np.minimum(offsets[a + 1] - to, offsets[b + 1] - until), 1)
+            spans = np.stack([at - back, to + ahead, there - back, until + ahead])
+            at, size_a, there, size_b = spans[0], spans[1] - spans[0], spans[2], spans[3] - spans[2]
+            least = LEAST_IDENTITY * (size_a + size_b)
+            alike = 2 * _common_at_least(words, at, size_a, there, size_b) >= least
+            for i in np.flatnonzero(~alike & (size_a >= LEAST_ALIGNED) & (2 * np.minimum(size_a, size_b) >= least)):
+                alike[i] = 2 * common_words(words[at[i]:at[i] + size_a[i]], words[there[i]:there[i] + size_b[i]]) >= least[i]
+            alike &= size_a >= LEAST_ALIGNED
+            spans -= np.stack([shift, shift, other_shift, other_shift])
+            # Chains that grow into the same stretches count once.
+            rows = np.stack([doc[k], partner[k], *spans])[:, alike]
+            rows = rows[:, np.lexsort(rows)]
+            rows = rows[:, np.any(np.diff(rows, prepend=-1) != 0, axis=0)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows], _ALIGNED)
 
 
 def _cut(batches):
@@ -288,35 +347,33 @@ def _cut(batches):
         for piece in blocks(batch):
             words = hash_words(piece.column("text"))
             short = words.hashes.astype(np.uint32).view(np.int32)
-            rows = [(doc, s["from"], s["to"], short[start + s["from"]:min(end, start + s["to"])].tobytes())
+            rows = [(s["home"], doc, s["from"], s["to"], short[start + s["from"]:min(end, start + s["to"])].tobytes())
                     for doc, spans, start, end in zip(piece.column("doc_id").to_pylist(), piece.column("spans").to_pylist(),
                                                       words.bounds[:-1], words.bounds[1:], strict=True) for s in spans]
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                             ["doc", "from", "to", "words"])
+                                             ["home", "id", "start", "end", "words"])
 
 
 def _aligned(chains: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
-    """Align every chain on the words of both documents."""
-    # Stretches begin and end on multiples of 32 words, so that many chains share them.
-    low, high = (lambda c: f"cast(greatest(0, {c} - {MARGIN}) div 32 * 32 as long)"), (lambda c: f"cast(({c} + {MARGIN}) div 32 * 32 + 32 as long)")
-    chains = chains.selectExpr("*", f"{low('start')} as `from`", f"{high('end')} as to",
-                               f"{low('other_start')} as other_from", f"{high('other_end')} as other_to")
-    asked = chains.select(F.explode(F.array(
+    """Align every chain on the words of both documents.
+
+    Chains with the same first partner are aligned in one group, and each stretch of words is sent there once,
+    not once per chain: documents that share a passage are all compared with each other. Large groups are divided.
+    """
+    parts = chains.groupBy("home").agg(F.ceil(F.sum(F.col("to") - F.col("from")) / MOST_WORDS).alias("parts")).where("parts > 1")
+    chains = chains.join(F.broadcast(parts), "home", "left").withColumn(
+        "home", F.expr("if(parts is null, home, xxhash64(home, pmod(xxhash64(id, `from`), parts)))")).drop("parts")
+    asked = chains.select("home", F.explode(F.array(
         F.struct(F.col("id").alias("doc_id"), "from", "to"),
         F.struct(F.col("partner").alias("doc_id"), F.col("other_from").alias("from"), F.col("other_to").alias("to")))).alias("s"))
-    asked = asked.select("s.*").distinct().groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    asked = asked.select("home", "s.*").distinct().groupBy("doc_id").agg(F.collect_list(F.struct("home", "from", "to")).alias("spans"))
     asked = stored(asked, folder, "asked")
     # Texts stay where they are as long as the list of stretches can go to every task.
     asked = F.broadcast(asked) if (asked.agg(F.sum(F.size("spans") + 2)).first()[0] or 0) <= MOST_BROADCAST_SPANS else asked
-    words = stored(docs.join(asked, "doc_id").mapInArrow(_cut, "doc long, `from` long, to long, words binary").dropDuplicates(["doc", "from", "to"]), folder, "words")
-    # Chains between the same two stretches travel together, so the words are moved once for all of them.
-    chains = chains.repartition("id", "from", "to").groupBy("id", "from", "to", "partner", "other_from", "other_to").agg(
-        F.collect_list(F.struct(*_ALIGNED[2:])).alias("chains"))
-    chains = chains.join(words.withColumnsRenamed({"doc": "id"}), ["id", "from", "to"])
-    chains = chains.join(words.withColumnsRenamed({"doc": "partner", "from": "other_from", "to": "other_to", "words": "other_words"}),
-                         ["partner", "other_from", "other_to"])
-    return chains.mapInArrow(_align, _ALIGNED_TYPES)
+    words = docs.join(asked, "doc_id").mapInArrow(_cut, "home long, id long, start long, end long, words binary")
+    rows = chains.select("home", *_ALIGNED).unionByName(words, allowMissingColumns=True)
+    return rows.repartition("home").sortWithinPartitions("home").mapInArrow(_align, _ALIGNED_TYPES)
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -343,10 +400,10 @@ def repeated_passages(docs: DataFrame, text: str = "text", least_words: int = LE
     by_document = repeated.select("id", "seed", "at", "places").repartition("id").sortWithinPartitions("id")
     combined = stored(_repeated(by_document.mapInArrow(_combined, "seed long, id long, at long")), folder, "combined")
     matches = _matches(repeated, MOST_PLACES).unionByName(_matches(combined, MOST_COMBINED))
-    chains = stored(matches.repartition("id").sortWithinPartitions("id").mapInArrow(_chain, _ALIGNED_TYPES), folder, "chains")
+    chains = stored(matches.repartition("id").sortWithinPartitions("id").mapInArrow(_chain, ", ".join(f"`{c}` long" for c in _CHAIN)), folder, "chains")
     size = F.col("size")
-    copies = found.join(texts.where("id < last").select(*alike, "id"), alike).where("doc_id <> id").distinct().select(
-        F.col("doc_id").alias("id"), F.col("id").alias("partner"), *[v.cast("long").alias(c) for c, v in zip(_ALIGNED[2:], (F.lit(0), size, F.lit(0), size), strict=True)])
+    copies = found.join(texts.where("id < last").select(*alike, "id"), alike).where("doc_id <> id").select(
+        F.col("doc_id").alias("id"), F.col("id").alias("partner"), *[v.cast("long").alias(c) for c, v in zip(_ALIGNED[2:], (F.lit(0), size, F.lit(0), size), strict=True)]).distinct()
     aligned = stored(_aligned(chains, docs, folder).unionByName(copies), folder, "aligned")
 
     # Both sides of an alignment are passages. Of those that begin at one word the longest matters, so a document

@@ -1,9 +1,12 @@
 """Shingle groups, components and repeated passages against brute force."""
 
 import numpy as np
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from riskwire.llm import repeated_passages as passages
 from riskwire.llm.repeated_passages import best_chains, common_words, repeated_passages
 from riskwire.llm.shingle_join import keep_one_of_each_group, similar_groups
 from riskwire.operators.components import connected_components
@@ -159,6 +162,32 @@ def test_documents_that_share_a_passage_are_in_one_group(spark):
     assert len(texts) - 1 not in groups
 
 
+def test_working_files_are_smaller_than_the_texts(spark):
+    r = rng(9)
+    originals = [sentence(r, 3000, 10**6) for _ in range(100)]
+    texts = originals + [edited(r, t, 60) for t in originals]
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")) / "riskwire"
+    before = set(folder.glob("passages-*"))
+    found = repeated_passages(table(spark, texts)).collect()
+    assert {(i, (i + 100) % 200) for i in range(200)} <= {(x.doc_id, x.partner_id) for x in found}
+    written = sum(f.stat().st_size for run in set(folder.glob("passages-*")) - before for f in run.rglob("*") if f.is_file())
+    assert 0 < written < 0.5 * sum(map(len, texts))
+
+
+def test_divided_groups_of_chains_give_the_same_passages(spark, monkeypatch):
+    r = rng(10)
+    passage = sentence(r, 90)
+    texts = [f"{sentence(r, i)} {edited(r, passage, i % 7)} {sentence(r, 30)}" for i in range(50)]
+    # Words left out and added on one side only.
+    texts += [" ".join(w for i, w in enumerate(passage.split()) if i % 20 != k) for k in range(10)] + [passage.replace(" ", " and ", k) for k in range(10)]
+    docs = table(spark, texts)
+    whole = sorted(repeated_passages(docs).collect())
+    monkeypatch.setattr(passages, "MOST_WORDS", 500)
+    monkeypatch.setattr(passages, "MOST_BROADCAST_SPANS", 0)
+    assert {x.doc_id for x in whole} == set(range(70))
+    assert sorted(repeated_passages(docs.union(docs)).collect()) == whole
+
+
 def test_chains_equal_a_search_over_all_pairs():
     r = np.random.default_rng(3)
     for _ in range(50):
